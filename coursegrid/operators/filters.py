@@ -1,14 +1,15 @@
 """Validity rules of the five schedule analyses.
 
 Each analysis trusts different fields, so each has its own rule; one shared "clean" table would
-give wrong answers. Every rule also needs a year read from the term. The rules add derived
-columns (``year`` and, where used, ``building``, ``day_part``, ``enrolled_n``, ``capacity_n``)
-and filter; Catalyst pushes the part of each predicate it can into the scan.
+give wrong answers. Every rule also needs a year read from the term. ``with_parsed`` adds the
+derived columns (``year``, ``building``, ``day_part``, ``enrolled_n``, ``capacity_n``) and each
+rule is a predicate over them; Catalyst drops the derived columns a query does not use and pushes
+what it can of each predicate into the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursegrid.functions.text import building, day_part, digits_as_long, is_digits, nz, term_year
@@ -19,71 +20,55 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", term_year("term"))
 
 
-def with_building(df: DataFrame) -> DataFrame:
-    """Adds ``building``: the location before its first space, or all of it."""
-    return df.withColumn("building", building("location"))
-
+def with_parsed(schedule: DataFrame) -> DataFrame:
+    """Adds ``year``, ``building``, ``day_part``, ``enrolled_n`` and ``capacity_n``."""
+    return schedule.withColumns(
+        {
+            "year": term_year("term"),
+            "building": building("location"),
+            "day_part": day_part("time_slot"),
+            "enrolled_n": digits_as_long("enrolled"),
+            "capacity_n": digits_as_long("capacity"),
+        }
+    )
 
-def with_day_part(df: DataFrame) -> DataFrame:
-    """Adds ``day_part`` (Morning, AfterNoon, Evening or NULL) from the time slot."""
-    return df.withColumn("day_part", day_part("time_slot"))
 
+def has_year() -> Column:
+    return F.col("year").isNotNull()
 
-def utilization_rows(schedule: DataFrame) -> DataFrame:
-    """Rows for seat utilization: digit course id, enrollment and capacity; capacity above 0.
 
-    Adds ``year``, ``enrolled_n``, ``capacity_n`` and the per-row ``utilization`` ratio, which is
-    not capped at 1 and not rounded.
-    """
-    df = (
-        with_year(schedule)
-        .withColumn("enrolled_n", digits_as_long("enrolled"))
-        .withColumn("capacity_n", digits_as_long("capacity"))
-    )
-    df = df.filter(
-        F.col("year").isNotNull()
+def utilization_ok() -> Column:
+    """Digit course id, enrollment and capacity, and a capacity above zero (``00`` is zero)."""
+    return (
+        has_year()
         & is_digits("course_id")
         & F.col("enrolled_n").isNotNull()
         & (F.col("capacity_n") > 0)
     )
-    return df.withColumn(
-        "utilization", F.try_divide(F.col("enrolled_n").cast("double"), F.col("capacity_n"))
-    )
 
 
-def enrollment_rows(schedule: DataFrame) -> DataFrame:
-    """Rows for course enrollment: digit enrollment and a non-empty course name."""
-    df = with_year(schedule).withColumn("enrolled_n", digits_as_long("enrolled"))
-    return df.filter(
-        F.col("year").isNotNull() & F.col("enrolled_n").isNotNull() & (nz("course_name") != "")
-    )
+def enrollment_ok() -> Column:
+    """Digit enrollment and a non-empty course name."""
+    return has_year() & F.col("enrolled_n").isNotNull() & (nz("course_name") != "")
 
 
-def meeting_rows(schedule: DataFrame) -> DataFrame:
-    """Rows for weekday meetings: days not ``UNKWN``, location not ``Unknown``, building not ``Arr``.
-
-    A row is kept whether or not its days yield a meeting.
-    """
-    df = with_building(with_year(schedule))
-    return df.filter(
-        F.col("year").isNotNull()
+def meeting_ok() -> Column:
+    """Days not ``UNKWN``, location not ``Unknown`` and building not ``Arr``."""
+    return (
+        has_year()
         & (nz("days") != "UNKWN")
         & (nz("location") != "Unknown")
         & (F.col("building") != "Arr")
     )
 
 
-def timed_rows(schedule: DataFrame) -> DataFrame:
-    """Rows for day-part enrollment: digit enrollment, a time slot with a day part, not ``Arr``.
+def timed_ok() -> Column:
+    """Digit enrollment, a time with a day part that is not ``Unknown``, building not ``Arr``.
 
-    A time of ``Unknown`` is dropped, but a location of ``Unknown`` is kept as building
-    ``Unknown``.
+    A location of ``Unknown`` is kept, as building ``Unknown``.
     """
-    df = with_day_part(with_building(with_year(schedule))).withColumn(
-        "enrolled_n", digits_as_long("enrolled")
-    )
-    return df.filter(
-        F.col("year").isNotNull()
+    return (
+        has_year()
         & F.col("enrolled_n").isNotNull()
         & (nz("time_slot") != "Unknown")
         & (F.col("building") != "Arr")
@@ -91,6 +76,43 @@ def timed_rows(schedule: DataFrame) -> DataFrame:
     )
 
 
+def department_ok() -> Column:
+    """A non-empty department."""
+    return has_year() & (nz("department") != "")
+
+
+RULES = {
+    "seat_utilization": utilization_ok,
+    "course_enrollment": enrollment_ok,
+    "weekday_meetings": meeting_ok,
+    "day_part_enrollment": timed_ok,
+    "department_offerings": department_ok,
+}
+
+
+def utilization_rows(schedule: DataFrame) -> DataFrame:
+    """Rows for seat utilization, with the per-row ``utilization`` = enrolled / capacity.
+
+    The ratio is not capped at 1 and not rounded.
+    """
+    rows = with_parsed(schedule).filter(utilization_ok())
+    return rows.withColumn(
+        "utilization", F.try_divide(F.col("enrolled_n").cast("double"), F.col("capacity_n"))
+    )
+
+
+def enrollment_rows(schedule: DataFrame) -> DataFrame:
+    return with_parsed(schedule).filter(enrollment_ok())
+
+
+def meeting_rows(schedule: DataFrame) -> DataFrame:
+    """Rows for weekday meetings, kept whether or not their days yield a meeting."""
+    return with_parsed(schedule).filter(meeting_ok())
+
+
+def timed_rows(schedule: DataFrame) -> DataFrame:
+    return with_parsed(schedule).filter(timed_ok())
+
+
 def department_rows(schedule: DataFrame) -> DataFrame:
-    """Rows for department offerings: a non-empty department."""
-    return with_year(schedule).filter(F.col("year").isNotNull() & (nz("department") != ""))
+    return with_parsed(schedule).filter(department_ok())

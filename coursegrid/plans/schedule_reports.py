@@ -7,8 +7,18 @@ DataFrame. Nothing is collected: the caller decides whether to show, count or wr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from coursegrid.operators import analyses, trends
+from pyspark.sql import functions as F
+
+from coursegrid.functions.text import (
+    day_part,
+    nz,
+    term_pieces,
+    term_season,
+    term_year,
+    weekday_letters,
+    weekday_of_letter,
+)
+from coursegrid.operators import analyses, filters, ordering, trends
 from coursegrid.sources.tables import class_sections, schedule_of
 
 
@@ -77,3 +87,64 @@ def course_enrollment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paired.withColumnRenamed("value_from", "students_from").withColumnRenamed(
         "value_to", "students_to"
     )
+
+
+def validity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each analysis keeps and drops under its own validity rule, in one scan."""
+    parsed = filters.with_parsed(_schedule(spark, tables_dir))
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(rule()).alias(name) for name, rule in filters.RULES.items()],
+    )
+    pairs = ", ".join(f"'{name}', `{name}`" for name in filters.RULES)
+    stacked = counts.selectExpr("_total", f"stack({len(filters.RULES)}, {pairs}) AS (analysis, kept)")
+    return stacked.select("analysis", "kept", (F.col("_total") - F.col("kept")).alias("dropped"))
+
+
+def meeting_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per weekly class meeting of each row valid for the weekday analysis."""
+    rows = filters.meeting_rows(_schedule(spark, tables_dir))
+    letters = rows.select("col0", "year", "building", F.explode(weekday_letters("days")).alias("letter"))
+    return letters.select("col0", "year", weekday_of_letter("letter").alias("weekday"), "building")
+
+
+def day_part_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day part of every distinct time-slot text, with how many rows carry it."""
+    cs = class_sections(spark, tables_dir)
+    counted = cs.groupBy(nz("time_slot").alias("time_slot")).agg(F.count(F.lit(1)).alias("sections"))
+    return counted.select("time_slot", day_part("time_slot").alias("day_part"), "sections")
+
+
+def section_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-row seat utilization of each row valid for the utilization analysis."""
+    rows = filters.utilization_rows(_schedule(spark, tables_dir))
+    return rows.select(
+        "col0",
+        "year",
+        "course_id",
+        F.col("enrolled_n").alias("enrolled"),
+        F.col("capacity_n").alias("capacity"),
+        "utilization",
+    )
+
+
+def term_year_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season and year read from every distinct term text, with how many rows carry it."""
+    cs = class_sections(spark, tables_dir)
+    counted = cs.groupBy(nz("term").alias("term")).agg(F.count(F.lit(1)).alias("sections"))
+    return counted.select(
+        "term",
+        term_season("term").alias("season"),
+        term_year("term").alias("year"),
+        F.size(term_pieces("term")).cast("int").alias("pieces"),
+        "sections",
+    )
+
+
+def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every yearly and change row labelled with its report key and placed in key-byte order."""
+    from coursegrid.plans.jobs import all_report_rows
+
+    rows = all_report_rows(_schedule(spark, tables_dir))
+    placed = ordering.positions_within_groups(rows, "report", "key")
+    return placed.select("report", F.col("pos").cast("bigint").alias("pos"), "key", "value")

@@ -7,16 +7,40 @@ registered as views under their table names. Year pairs are formed by a self-joi
 
 from __future__ import annotations
 
-# Shared prefix: NULL read as '', the year, building, parsed numbers and the day part.
-SCHEDULE_ROWS_SQL = """
+# Each file's latest delivery, one trailing carriage return removed, split on every comma.
+SPLIT_LINES_CTES = """
+latest AS (
+  SELECT file_name, max(landed_at) AS landed_at FROM schedule_lines GROUP BY file_name
+), l AS (
+  SELECT s.file_name, s.line_no, regexp_replace(s.line, '\\r$', '') AS line
+  FROM schedule_lines AS s JOIN latest USING (file_name, landed_at)
+), p AS (
+  SELECT file_name, line_no, line, string_split(line, ',') AS pieces FROM l WHERE line <> ''
+)
+"""
+
+PARSED_LINES_SQL = f"""
+WITH {SPLIT_LINES_CTES}
+SELECT file_name, line_no,
+       pieces[1] AS col0, pieces[2] AS course_id, pieces[3] AS col2, pieces[4] AS term,
+       pieces[5] AS department, pieces[6] AS location, pieces[7] AS days, pieces[8] AS time_slot,
+       pieces[9] AS course_name, pieces[10] AS enrolled, pieces[11] AS capacity,
+       CAST(len(pieces) AS INTEGER) AS n_fields
+FROM p
+"""
+
+
+def _schedule_rows(source: str, extracted_at: str = "extracted_at") -> str:
+    """Shared prefix over ``source``: NULL read as '', year, building, numbers and day part."""
+    return f"""
 WITH cs AS (
   SELECT col0,
          coalesce(course_id, '') AS course_id, coalesce(term, '') AS term,
          coalesce(department, '') AS department, coalesce(location, '') AS location,
          coalesce(days, '') AS days, coalesce(time_slot, '') AS time_slot,
          coalesce(course_name, '') AS course_name, coalesce(enrolled, '') AS enrolled,
-         coalesce(capacity, '') AS capacity, extracted_at
-  FROM class_sections
+         coalesce(capacity, '') AS capacity, {extracted_at} AS extracted_at
+  FROM {source}
 ), s AS (
   SELECT *,
     CASE WHEN regexp_full_match(coalesce(string_split(term, ' ')[2], ''), '[0-9]+')
@@ -32,6 +56,10 @@ WITH cs AS (
 )
 """
 
+
+SCHEDULE_ROWS_SQL = _schedule_rows("class_sections")
+LANDED_ROWS_SQL = _schedule_rows(f"({PARSED_LINES_SQL}) AS parsed", "NULL")
+
 SEAT_UTILIZATION_YEARLY_BODY = """
 SELECT year, course_id, avg(enrolled_n / capacity_n) AS utilization
 FROM s
@@ -75,11 +103,11 @@ GROUP BY year, department
 """
 
 
-def _change_sql(body: str, dims: list[str], measure: str) -> str:
+def _change_sql(body: str, dims: list[str], measure: str, rows: str | None = None) -> str:
     on = " AND ".join([f"a.{d} = b.{d}" for d in dims] + ["b.year = a.year + 1"])
     cols = ", ".join(f"a.{d}" for d in dims)
     return (
-        SCHEDULE_ROWS_SQL
+        (rows or SCHEDULE_ROWS_SQL)
         + f", y AS ({body})\n"
         + f"SELECT a.year AS year_from, b.year AS year_to, {cols}, b.{measure} - a.{measure} AS delta\n"
         + f"FROM y AS a JOIN y AS b ON {on}\n"
@@ -111,3 +139,118 @@ COURSE_ENROLLMENT_PAIRS_SQL = (
     + "       a.students AS students_from, b.students AS students_to\n"
     + "FROM y AS a JOIN y AS b ON a.course_name = b.course_name AND b.year = a.year + 1\n"
 )
+
+RUN_SEAT_UTILIZATION_SQL = _change_sql(
+    SEAT_UTILIZATION_YEARLY_BODY, ["course_id"], "utilization", LANDED_ROWS_SQL
+)
+RUN_COURSE_ENROLLMENT_SQL = _change_sql(
+    COURSE_ENROLLMENT_YEARLY_BODY, ["course_name"], "students", LANDED_ROWS_SQL
+)
+RUN_WEEKDAY_MEETINGS_SQL = _change_sql(
+    WEEKDAY_MEETINGS_YEARLY_BODY, ["weekday", "building"], "meetings", LANDED_ROWS_SQL
+)
+RUN_DAY_PART_ENROLLMENT_SQL = _change_sql(
+    DAY_PART_ENROLLMENT_YEARLY_BODY, ["day_part", "building"], "students", LANDED_ROWS_SQL
+)
+RUN_DEPARTMENT_OFFERINGS_SQL = _change_sql(
+    DEPARTMENT_OFFERINGS_YEARLY_BODY, ["department"], "offerings", LANDED_ROWS_SQL
+)
+
+QUARANTINE_SCHEDULE_LINES_SQL = f"""
+WITH {SPLIT_LINES_CTES}
+SELECT file_name, line_no, reason, line
+FROM (SELECT file_name, line_no, line,
+        CASE WHEN len(pieces) < 11 THEN 'short'
+             WHEN len(pieces) > 11 THEN 'long'
+             WHEN pieces[4] = 'term' THEN 'header'
+             WHEN NOT coalesce(regexp_full_match(string_split(pieces[4], ' ')[2], '[0-9]+'), false)
+               THEN 'bad_term' END AS reason
+      FROM p) AS j
+WHERE reason IS NOT NULL
+"""
+
+VALIDITY_SUMMARY_SQL = SCHEDULE_ROWS_SQL + """
+, c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE year IS NOT NULL AND regexp_full_match(course_id, '[0-9]+')
+                     AND enrolled_n IS NOT NULL AND capacity_n > 0) AS seat_utilization,
+    count(*) FILTER (WHERE year IS NOT NULL AND enrolled_n IS NOT NULL AND course_name <> '')
+      AS course_enrollment,
+    count(*) FILTER (WHERE year IS NOT NULL AND days <> 'UNKWN' AND location <> 'Unknown'
+                     AND building <> 'Arr') AS weekday_meetings,
+    count(*) FILTER (WHERE year IS NOT NULL AND enrolled_n IS NOT NULL AND time_slot <> 'Unknown'
+                     AND building <> 'Arr' AND day_part IS NOT NULL) AS day_part_enrollment,
+    count(*) FILTER (WHERE year IS NOT NULL AND department <> '') AS department_offerings
+  FROM s
+)
+SELECT 'seat_utilization' AS analysis, seat_utilization AS kept, total - seat_utilization AS dropped FROM c
+UNION ALL SELECT 'course_enrollment', course_enrollment, total - course_enrollment FROM c
+UNION ALL SELECT 'weekday_meetings', weekday_meetings, total - weekday_meetings FROM c
+UNION ALL SELECT 'day_part_enrollment', day_part_enrollment, total - day_part_enrollment FROM c
+UNION ALL SELECT 'department_offerings', department_offerings, total - department_offerings FROM c
+"""
+
+MEETING_EXPANSION_SQL = SCHEDULE_ROWS_SQL + """
+SELECT col0, year,
+       CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
+                   WHEN 'H' THEN 'Thursday' WHEN 'R' THEN 'Thursday' WHEN 'F' THEN 'Friday'
+                   WHEN 'S' THEN 'Saturday' WHEN 'U' THEN 'Sunday' END AS weekday,
+       building
+FROM (SELECT col0, year, building, unnest(regexp_extract_all(days, '[MTWHRFSU]')) AS letter
+      FROM s
+      WHERE year IS NOT NULL AND days <> 'UNKWN' AND location <> 'Unknown' AND building <> 'Arr') AS m
+"""
+
+DAY_PART_LABELS_SQL = SCHEDULE_ROWS_SQL + """
+SELECT time_slot, any_value(day_part) AS day_part, count(*) AS sections FROM s GROUP BY time_slot
+"""
+
+SECTION_UTILIZATION_SQL = SCHEDULE_ROWS_SQL + """
+SELECT col0, year, course_id, enrolled_n AS enrolled, capacity_n AS capacity,
+       enrolled_n / capacity_n AS utilization
+FROM s
+WHERE year IS NOT NULL AND regexp_full_match(course_id, '[0-9]+')
+  AND enrolled_n IS NOT NULL AND capacity_n > 0
+"""
+
+TERM_YEAR_LABELS_SQL = SCHEDULE_ROWS_SQL + """
+SELECT term, string_split(term, ' ')[1] AS season, any_value(year) AS year,
+       CAST(len(string_split(term, ' ')) AS INTEGER) AS pieces, count(*) AS sections
+FROM s GROUP BY term
+"""
+
+_REPORT_ROWS_BODIES = [
+    ("seat_utilization", SEAT_UTILIZATION_YEARLY_BODY, ["course_id"], "utilization"),
+    ("course_enrollment", COURSE_ENROLLMENT_YEARLY_BODY, ["course_name"], "students"),
+    ("weekday_meetings", WEEKDAY_MEETINGS_YEARLY_BODY, ["weekday", "building"], "meetings"),
+    ("day_part_enrollment", DAY_PART_ENROLLMENT_YEARLY_BODY, ["day_part", "building"], "students"),
+    ("department_offerings", DEPARTMENT_OFFERINGS_YEARLY_BODY, ["department"], "offerings"),
+]
+
+
+def _all_report_rows_sql(rows: str) -> str:
+    ctes = []
+    selects = []
+    for name, body, dims, measure in _REPORT_ROWS_BODIES:
+        ctes.append(f"y_{name} AS ({body})")
+        ykey = " || '_' || ".join(["CAST(year AS VARCHAR)"] + dims)
+        selects.append(
+            f"SELECT '{name}_yearly' AS report, {ykey} AS key, CAST({measure} AS DOUBLE) AS value FROM y_{name}"
+        )
+        on = " AND ".join([f"a.{d} = b.{d}" for d in dims] + ["b.year = a.year + 1"])
+        ckey = " || '_' || ".join(
+            ["CAST(a.year AS VARCHAR) || '-' || CAST(b.year AS VARCHAR)"] + [f"a.{d}" for d in dims]
+        )
+        selects.append(
+            f"SELECT '{name}_change', {ckey}, CAST(b.{measure} - a.{measure} AS DOUBLE)"
+            f" FROM y_{name} AS a JOIN y_{name} AS b ON {on}"
+        )
+    return rows + ", " + ", ".join(ctes) + "\n, r AS (" + "\nUNION ALL ".join(selects) + ")\n"
+
+
+RUN_ALL_SCHEDULE_REPORTS_SQL = _all_report_rows_sql(LANDED_ROWS_SQL) + "SELECT report, key, value FROM r"
+
+ORDERED_REPORT_SQL = _all_report_rows_sql(SCHEDULE_ROWS_SQL) + """
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY encode(key)) AS pos, key, value
+FROM r
+"""
