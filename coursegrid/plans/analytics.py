@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursegrid.functions.text import WEEKDAYS, is_digits, nz, term_season
-from coursegrid.operators import analyses, filters, rankings, series
+from coursegrid.operators import analyses, filters, graph, rankings, series
 from coursegrid.operators.yearly import weekday_counts
 from coursegrid.sources.tables import class_sections, read_table, schedule_of
 
@@ -271,3 +271,21 @@ def department_offerings_rollup(spark: SparkSession, tables_dir: str) -> DataFra
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
     return rolled.select(level.cast("int").alias("level"), "year", "college", "dept_code", "offerings")
+
+
+def cross_listing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course ids linked through shared course names, grouped into connected clusters.
+
+    Each name links its course ids to the smallest of them (a star per name rather than every
+    pair), which keeps the edge count linear in the number of (name, course id) pairs.
+    """
+    rows = filters.with_year(_schedule(spark, tables_dir)).filter(
+        filters.has_year() & is_digits("course_id") & (nz("course_name") != "")
+    )
+    named = rows.select("course_name", "course_id").distinct()
+    hub = named.groupBy("course_name").agg(F.min("course_id").alias("_hub"))
+    edges = named.join(hub, "course_name").select(
+        F.col("course_id").alias("src"), F.col("_hub").alias("dst")
+    )
+    comps = graph.connected_components(edges)
+    return comps.select(F.col("node").alias("course_id"), F.col("component").alias("cluster"), "size")
