@@ -45,19 +45,13 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def _events(class_sections: DataFrame, changes: DataFrame, extraction_rank: int) -> DataFrame:
-    """Extractions and changes as one event table ``[col0, t, kind, tie, op, fields...]``.
+    return extraction_events(class_sections, extraction_rank).unionByName(change_events(changes))
 
-    ``kind`` orders events at equal times: extractions get ``extraction_rank`` and changes 1.
-    """
-    ext = class_sections.select(
-        "col0",
-        F.col("extracted_at").alias("t"),
-        F.lit(extraction_rank).alias("kind"),
-        _extraction_tiebreak().alias("tie"),
-        F.lit(EXTRACTION).alias("op"),
-        *RECORD_FIELDS,
-    )
-    chg = changes.select(
+
+def change_events(changes: DataFrame) -> DataFrame:
+    """Registrar changes as events ``[col0, t, kind, tie, op, fields...]`` (deletes carry no
+    fields)."""
+    return changes.select(
         "col0",
         F.col("changed_at").alias("t"),
         F.lit(1).alias("kind"),
@@ -65,20 +59,31 @@ def _events(class_sections: DataFrame, changes: DataFrame, extraction_rank: int)
         "op",
         *[F.when(F.col("op") != DELETE, F.col(c)).alias(c) for c in RECORD_FIELDS],
     )
-    return ext.unionByName(chg)
 
 
-def apply_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current state of every record after its latest extraction and the change feed.
+def extraction_events(class_sections: DataFrame, extraction_rank: int = 2) -> DataFrame:
+    """Extractions as reset events; ``extraction_rank`` orders them against changes at equal
+    times (2: after changes, 0: before)."""
+    return class_sections.select(
+        "col0",
+        F.col("extracted_at").alias("t"),
+        F.lit(extraction_rank).alias("kind"),
+        _extraction_tiebreak().alias("tie"),
+        F.lit(EXTRACTION).alias("op"),
+        *RECORD_FIELDS,
+    )
 
-    Only changes later than the latest extraction apply (all of them when a record was never
-    extracted), in ``changed_at`` then ``change_id`` order. Returns ``[col0, fields...,
-    updated_at]`` for records that exist at the end; ``updated_at`` is the time of the last
-    applied change, else of the extraction.
+
+STATE_COLUMNS = ["_reset", "_last", *[f"_{c}" for c in RECORD_FIELDS]]
+
+
+def record_state(events: DataFrame) -> DataFrame:
+    """Per-record summary of any set of events: ``[col0, _reset, _last, _<field>...]``.
+
+    Each summary column is a ``max`` of ``(t, kind, tie, value)`` structs, so summaries of
+    disjoint event sets merge with :func:`merge_states` into the summary of their union, in any
+    order. This is what lets a stream of changes be folded in batch by batch.
     """
-    # Extractions sort after changes at the same instant: a change at exactly the extraction
-    # time is not later than it, so it must not apply.
-    events = _events(class_sections, changes, extraction_rank=2)
     order = [F.col("t"), F.col("kind"), F.col("tie")]
     resets = F.col("op").isin(EXTRACTION, INSERT, DELETE)
     aggs = [
@@ -88,7 +93,16 @@ def apply_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     for c in RECORD_FIELDS:
         candidate = resets | F.col(c).isNotNull()
         aggs.append(F.max(F.when(candidate, F.struct(*order, F.col(c).alias("v")))).alias(f"_{c}"))
-    state = events.groupBy("col0").agg(*aggs)
+    return events.groupBy("col0").agg(*aggs)
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Merges several summaries of the same records into one per record."""
+    return states.groupBy("col0").agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
+
+
+def state_records(state: DataFrame) -> DataFrame:
+    """Records that exist according to their summary: ``[col0, fields..., updated_at]``."""
     live = state.filter(F.col("_reset.v").isin(EXTRACTION, INSERT))
     return live.select(
         "col0",
@@ -97,6 +111,20 @@ def apply_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
+    """Current state of every record after its latest extraction and the change feed.
+
+    Only changes later than the latest extraction apply (all of them when a record was never
+    extracted), in ``changed_at`` then ``change_id`` order. Returns ``[col0, fields...,
+    updated_at]`` for records that exist at the end; ``updated_at`` is the time of the last
+    applied change, else of the extraction.
+    """
+    # Extractions sort after changes at the same instant: a change at exactly the extraction
+    # time is not later than it, so it must not apply.
+    events = extraction_events(class_sections, 2).unionByName(change_events(changes))
+    return state_records(record_state(events))
+
+
 def record_history(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every record with its validity interval.
 
