@@ -7,13 +7,11 @@ registered as views under their table names. Year pairs are formed by a self-joi
 
 from __future__ import annotations
 
-# Each file's latest delivery, one trailing carriage return removed, split on every comma.
+# Each file's latest delivery (the latest copy of each of its lines), one trailing carriage return removed, split on every comma.
 SPLIT_LINES_CTES = """
-latest AS (
-  SELECT file_name, max(landed_at) AS landed_at FROM schedule_lines GROUP BY file_name
-), l AS (
-  SELECT s.file_name, s.line_no, regexp_replace(s.line, '\\r$', '') AS line
-  FROM schedule_lines AS s JOIN latest USING (file_name, landed_at)
+l AS (
+  SELECT file_name, line_no, regexp_replace(arg_max(line, landed_at), '\\r$', '') AS line
+  FROM schedule_lines GROUP BY file_name, line_no
 ), p AS (
   SELECT file_name, line_no, line, string_split(line, ',') AS pieces FROM l WHERE line <> ''
 )
@@ -254,3 +252,39 @@ ORDERED_REPORT_SQL = _all_report_rows_sql(SCHEDULE_ROWS_SQL) + """
 SELECT report, row_number() OVER (PARTITION BY report ORDER BY encode(key)) AS pos, key, value
 FROM r
 """
+
+# Each file's first delivery (the earliest copy of each line), split with its landing time.
+_FIRST_LINES_CTES = """
+l AS (
+  SELECT file_name, line_no, min(landed_at) AS landed_at,
+         regexp_replace(arg_min(line, landed_at), '\\r$', '') AS line
+  FROM schedule_lines GROUP BY file_name, line_no
+), p AS (
+  SELECT file_name, line_no, landed_at, line, string_split(line, ',') AS pieces FROM l WHERE line <> ''
+)
+"""
+
+INGEST_SCHEDULE_FILES_SQL = f"""
+WITH {_FIRST_LINES_CTES}
+SELECT file_name, line_no, landed_at,
+       pieces[1] AS col0, pieces[2] AS course_id, pieces[3] AS col2, pieces[4] AS term,
+       pieces[5] AS department, pieces[6] AS location, pieces[7] AS days, pieces[8] AS time_slot,
+       pieces[9] AS course_name, pieces[10] AS enrolled, pieces[11] AS capacity
+FROM p
+"""
+
+STREAM_QUARANTINE_LINES_SQL = f"""
+WITH {_FIRST_LINES_CTES}
+SELECT file_name, line_no, landed_at, reason, line
+FROM (SELECT file_name, line_no, landed_at, line,
+        CASE WHEN len(pieces) < 11 THEN 'short'
+             WHEN len(pieces) > 11 THEN 'long'
+             WHEN pieces[4] = 'term' THEN 'header'
+             WHEN NOT coalesce(regexp_full_match(string_split(pieces[4], ' ')[2], '[0-9]+'), false)
+               THEN 'bad_term' END AS reason
+      FROM p) AS j
+WHERE reason IS NOT NULL
+"""
+
+STREAM_DEPARTMENT_OFFERINGS_SQL = LANDED_ROWS_SQL + DEPARTMENT_OFFERINGS_YEARLY_BODY
+STREAM_WEEKDAY_MEETINGS_SQL = LANDED_ROWS_SQL + WEEKDAY_MEETINGS_YEARLY_BODY
