@@ -213,3 +213,47 @@ def orphan_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     return pending.join(known, "col0", "left_anti").select(
         "change_id", "col0", "op", "changed_at", "received_at"
     )
+
+
+def full_section_alerts(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
+    """``[col0, change_id, changed_at]``: the first applied change after which a record is full
+    (enrolled and capacity ASCII digits, capacity above zero, enrolled at least capacity) while
+    just before it the record was not full or did not exist.
+
+    States evolve as in :func:`apply_changes`: from each record's latest extraction, changes
+    later than it in ``changed_at`` then ``change_id`` order. A window over each record's events
+    carries the fields forward; record histories are short, one row per change.
+    """
+    from coursegrid.functions.text import digits_as_long
+
+    base = latest_extractions(class_sections)
+    base_events = base.select(
+        "col0", F.col("extracted_at").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("tie"),
+        F.lit(EXTRACTION).alias("op"), "enrolled", "capacity",
+    )
+    later = distinct_changes(changes).join(
+        base.select("col0", F.col("extracted_at").alias("_base_t")), "col0", "left"
+    ).filter(F.col("_base_t").isNull() | (F.col("changed_at") > F.col("_base_t")))
+    change_rows = later.select(
+        "col0", F.col("changed_at").alias("t"), F.lit(1).alias("kind"), F.col("change_id").alias("tie"),
+        "op", *[F.when(F.col("op") != DELETE, F.col(c)).alias(c) for c in ("enrolled", "capacity")],
+    )
+    events = base_events.unionByName(change_rows)
+    w = Window.partitionBy("col0").orderBy("t", "kind", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    resets = F.col("op").isin(EXTRACTION, INSERT, DELETE)
+    exists = F.coalesce(F.last(F.when(resets, F.col("op")), ignorenulls=True).over(w).isin(EXTRACTION, INSERT), F.lit(False))
+    carried = {
+        c: F.last(F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(w)
+        for c in ("enrolled", "capacity")
+    }
+    states = events.select("col0", "t", "kind", "tie", exists.alias("_exists"),
+                           carried["enrolled"]["v"].alias("_e"), carried["capacity"]["v"].alias("_c"))
+    enrolled, capacity = digits_as_long("_e"), digits_as_long("_c")
+    full = F.coalesce(F.col("_exists") & (capacity > 0) & (enrolled >= capacity), F.lit(False))
+    order = Window.partitionBy("col0").orderBy("t", "kind", "tie")
+    flagged = states.withColumn("_full", full).withColumn(
+        "_was", F.coalesce(F.lag("_full").over(order), F.lit(False))
+    )
+    alerts = flagged.filter((F.col("kind") == 1) & F.col("_full") & ~F.col("_was"))
+    first = alerts.groupBy("col0").agg(F.min(F.struct("t", "tie")).alias("_a"))
+    return first.select("col0", F.col("_a.tie").alias("change_id"), F.col("_a.t").alias("changed_at"))

@@ -62,3 +62,8 @@ def late_extractions_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("extracted_at") >= cutoff).alias("late_sections"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
+
+
+def full_section_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each record, the first change after which it became full."""
+    return changes.full_section_alerts(class_sections(spark, tables_dir), _changes(spark, tables_dir))

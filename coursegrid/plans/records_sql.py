@@ -135,3 +135,47 @@ SELECT year, count(*) AS sections,
        max(extracted_at) AS last_extracted_at
 FROM s WHERE year IS NOT NULL GROUP BY year
 """
+
+HOURLY_CHANGE_COUNTS_SQL = """
+SELECT date_trunc('hour', changed_at) AS window_start, op, count(DISTINCT change_id) AS changes
+FROM section_changes GROUP BY 1, 2
+"""
+
+FULL_SECTION_ALERTS_SQL = f"""
+WITH base AS ({CURRENT_SECTIONS_SQL}),
+ch AS (SELECT DISTINCT * FROM section_changes),
+ev AS (
+  SELECT col0, extracted_at AS t, 0 AS kind, CAST(0 AS BIGINT) AS cid, 'E' AS op, enrolled, capacity FROM base
+  UNION ALL
+  SELECT c.col0, c.changed_at, 1, c.change_id, c.op,
+         CASE WHEN c.op = 'D' THEN NULL ELSE c.enrolled END,
+         CASE WHEN c.op = 'D' THEN NULL ELSE c.capacity END
+  FROM ch AS c LEFT JOIN base AS b ON b.col0 = c.col0
+  WHERE b.col0 IS NULL OR c.changed_at > b.extracted_at
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY col0 ORDER BY t, kind, cid) AS rn,
+         sum(CASE WHEN op IN ('E', 'I', 'D') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY col0 ORDER BY t, kind, cid ROWS UNBOUNDED PRECEDING) AS seg
+  FROM ev
+),
+st AS (
+  SELECT *, first_value(op) OVER (PARTITION BY col0, seg ORDER BY rn) AS seg_op,
+    coalesce(last_value(CASE WHEN op = 'U' THEN enrolled END IGNORE NULLS)
+               OVER (PARTITION BY col0, seg ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(enrolled) OVER (PARTITION BY col0, seg ORDER BY rn)) AS e,
+    coalesce(last_value(CASE WHEN op = 'U' THEN capacity END IGNORE NULLS)
+               OVER (PARTITION BY col0, seg ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(capacity) OVER (PARTITION BY col0, seg ORDER BY rn)) AS c
+  FROM o
+),
+f AS (
+  SELECT *, coalesce(seg > 0 AND seg_op IN ('E', 'I') AND regexp_full_match(e, '[0-9]+')
+                     AND regexp_full_match(c, '[0-9]+') AND TRY_CAST(c AS BIGINT) > 0
+                     AND TRY_CAST(e AS BIGINT) >= TRY_CAST(c AS BIGINT), false) AS is_full
+  FROM st
+),
+g AS (SELECT *, coalesce(lag(is_full) OVER (PARTITION BY col0 ORDER BY rn), false) AS was FROM f)
+SELECT col0, arg_min(cid, rn) AS change_id, arg_min(t, rn) AS changed_at
+FROM g WHERE kind = 1 AND is_full AND NOT was GROUP BY col0
+"""

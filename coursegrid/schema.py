@@ -32,3 +32,14 @@ LINES_SCHEMA = T.StructType(
         T.StructField("landed_at", T.TimestampType(), False),
     ]
 )
+
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), False),
+        T.StructField("col0", T.StringType(), False),
+        T.StructField("op", T.StringType(), False),
+        *[T.StructField(c, T.StringType(), True) for c in RECORD_FIELDS],
+        T.StructField("changed_at", T.TimestampType(), False),
+        T.StructField("received_at", T.TimestampType(), False),
+    ]
+)

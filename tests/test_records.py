@@ -49,3 +49,12 @@ def test_current_seat_utilization(spark, sf_mid):
         records.current_seat_utilization_yearly(spark, sf_mid), sf_mid,
         sql.CURRENT_SEAT_UTILIZATION_YEARLY_SQL,
     )
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_full_section_alerts(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    tied = {r[0] for r in duckdb_rows(tables_dir, TIED_COL0)}
+    got = normalized(tuple(r) for r in records.full_section_alerts(spark, tables_dir).collect() if r[0] not in tied)
+    want = normalized(r for r in duckdb_rows(tables_dir, sql.FULL_SECTION_ALERTS_SQL) if r[0] not in tied)
+    assert got == want
