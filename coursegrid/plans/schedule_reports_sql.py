@@ -288,3 +288,19 @@ WHERE reason IS NOT NULL
 
 STREAM_DEPARTMENT_OFFERINGS_SQL = LANDED_ROWS_SQL + DEPARTMENT_OFFERINGS_YEARLY_BODY
 STREAM_WEEKDAY_MEETINGS_SQL = LANDED_ROWS_SQL + WEEKDAY_MEETINGS_YEARLY_BODY
+
+
+def _yearly_rows_sql(rows: str) -> str:
+    selects = []
+    ctes = []
+    for name, body, dims, measure in _REPORT_ROWS_BODIES:
+        ctes.append(f"y_{name} AS ({body})")
+        dim2 = dims[1] if len(dims) > 1 else "CAST(NULL AS VARCHAR)"
+        selects.append(
+            f"SELECT '{name}_yearly' AS report, year, {dims[0]} AS dim1, {dim2} AS dim2, "
+            f"CAST({measure} AS DOUBLE) AS value FROM y_{name}"
+        )
+    return rows + ", " + ", ".join(ctes) + "\n" + "\nUNION ALL ".join(selects)
+
+
+INCREMENTAL_YEARLY_REFRESH_SQL = _yearly_rows_sql(LANDED_ROWS_SQL)
