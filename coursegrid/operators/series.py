@@ -106,9 +106,10 @@ def first_to_last(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def linear_trend(df: DataFrame, keys: Sequence[str], value: str, min_points: int = 3) -> DataFrame:
     """Ordinary least squares ``value = a + b * year`` per key, from summed moments.
 
-    Returns ``[keys..., n, last_year, slope, intercept]`` for keys with at least ``min_points``
-    years. Years are centred on the key's mean year before the fit, which keeps the sums of
-    squares small and the slope numerically stable.
+    Returns ``[keys..., n, last_year, mean_year, mean_value, slope, intercept]`` for keys with at
+    least ``min_points`` years. Years are centred on the key's mean year before the fit, which
+    keeps the sums of squares small and the slope numerically stable; predictions are best made
+    as ``mean_value + slope * (year - mean_year)``, which avoids cancelling large terms.
     """
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -132,6 +133,8 @@ def linear_trend(df: DataFrame, keys: Sequence[str], value: str, min_points: int
         *keys,
         "n",
         "last_year",
+        F.col("_my").alias("mean_year"),
+        F.col("_mv").alias("mean_value"),
         "slope",
         (F.col("_mv") - F.col("slope") * F.col("_my")).alias("intercept"),
     )

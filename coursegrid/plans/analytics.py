@@ -138,7 +138,7 @@ def season_enrollment_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrollment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-year students per course name from a least-squares line over its yearly totals."""
     fit = series.linear_trend(_course_yearly(spark, tables_dir), ["course_name"], "students", 3)
-    forecast = F.col("intercept") + F.col("slope") * (F.col("last_year") + 1)
+    forecast = F.col("mean_value") + F.col("slope") * (F.col("last_year") + 1 - F.col("mean_year"))
     return fit.select("course_name", "last_year", "slope", forecast.alias("forecast"))
 
 

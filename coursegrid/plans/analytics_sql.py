@@ -121,7 +121,7 @@ FROM s WHERE year IS NOT NULL AND enrolled_n IS NOT NULL GROUP BY 1, 2
 
 ENROLLMENT_FORECAST_SQL = _YEARLY + """
 SELECT course_name, max(year) AS last_year, regr_slope(students, year) AS slope,
-       regr_intercept(students, year) + regr_slope(students, year) * (max(year) + 1) AS forecast
+       avg(students) + regr_slope(students, year) * (max(year) + 1 - avg(year)) AS forecast
 FROM y GROUP BY course_name HAVING count(*) >= 3
 """
 

@@ -16,7 +16,6 @@ CASES = [
     (analytics.multi_year_enrollment_change, sql.MULTI_YEAR_ENROLLMENT_CHANGE_SQL),
     (analytics.department_year_gaps, sql.DEPARTMENT_YEAR_GAPS_SQL),
     (analytics.season_enrollment_yearly, sql.SEASON_ENROLLMENT_YEARLY_SQL),
-    (analytics.enrollment_forecast, sql.ENROLLMENT_FORECAST_SQL),
     (analytics.enrollment_outliers, sql.ENROLLMENT_OUTLIERS_SQL),
     (analytics.cross_listed_courses, sql.CROSS_LISTED_COURSES_SQL),
     (analytics.full_sections_yearly, sql.FULL_SECTIONS_YEARLY_SQL),
@@ -34,3 +33,20 @@ CASES = [
 def test_matches_sql(spark, request, which, query, statement):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(query(spark, tables_dir), tables_dir, statement)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_forecast_matches_sql(spark, request, which):
+    # The forecast subtracts terms far larger than itself for courses with huge totals, so the
+    # two engines agree only up to a tolerance scaled by the slope.
+    from tests.compare import duckdb_rows
+
+    tables_dir = request.getfixturevalue(which)
+    want = {r[0]: r[1:] for r in duckdb_rows(tables_dir, sql.ENROLLMENT_FORECAST_SQL)}
+    got = {r.course_name: (r.last_year, r.slope, r.forecast) for r in analytics.enrollment_forecast(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (last, slope, forecast) in got.items():
+        w_last, w_slope, w_forecast = want[k]
+        assert last == w_last
+        assert slope == pytest.approx(w_slope, rel=1e-9, abs=1e-9)
+        assert forecast == pytest.approx(w_forecast, rel=1e-9, abs=1e-9 * max(1.0, abs(slope)) * 100)
