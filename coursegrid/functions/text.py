@@ -120,17 +120,20 @@ def weekday_of_letter(letter: str | Column) -> Column:
     return F.create_map(*pairs)[col_of(letter)]
 
 
+# A strict 12-hour slot, e.g. ``9:00AM - 10:15AM``: hours 1-12, minutes 00-59.
+_SLOT = r"\A(1[0-2]|[1-9]):[0-5][0-9][AP]M - (1[0-2]|[1-9]):[0-5][0-9][AP]M\z"
+
+
 def clock_minutes(text: Column) -> Column:
-    """Minutes after midnight of an ``H:MMXM`` clock text; NULL unless it matches exactly.
+    """Minutes after midnight of an ``H:MMXM`` text already known to be well formed.
 
-    H is 1 to 12 and MM 00 to 59; 12AM is midnight and 12PM noon.
+    12AM is midnight and 12PM noon. Only cheap string functions are used, so the expression
+    stays small when Catalyst copies it into several operators.
     """
-    m = F.regexp_extract(text, r"\A(1[0-2]|[1-9]):([0-5][0-9])(AM|PM)\z", 0)
-    hour = F.regexp_extract(text, r"\A(1[0-2]|[1-9]):", 1).try_cast("int")
-    minute = F.regexp_extract(text, r":([0-5][0-9])", 1).try_cast("int")
-    half = F.regexp_extract(text, r"(AM|PM)\z", 1)
-    h24 = (hour % 12) + F.when(half == "PM", 12).otherwise(0)
-    return F.when(m != "", h24 * 60 + minute)
+    hour = F.substring_index(text, ":", 1).try_cast("int")
+    minute = F.substring(text, -4, 2).try_cast("int")
+    pm = F.substring(text, -2, 2) == "PM"
+    return ((hour % 12) + F.when(pm, 12).otherwise(0)) * 60 + minute
 
 
 def slot_bounds(time_slot: str | Column) -> tuple[Column, Column]:
@@ -139,8 +142,7 @@ def slot_bounds(time_slot: str | Column) -> tuple[Column, Column]:
     Both are NULL when the text is not exactly in that form or the end is not after the start.
     """
     t = nz(time_slot)
-    shaped = t.rlike(r"\A[0-9]{1,2}:[0-9]{2}[AP]M - [0-9]{1,2}:[0-9]{2}[AP]M\z")
     start = clock_minutes(F.substring_index(t, " - ", 1))
     end = clock_minutes(F.substring_index(t, " - ", -1))
-    ok = shaped & start.isNotNull() & end.isNotNull() & (end > start)
+    ok = F.when(t.rlike(_SLOT), end > start).otherwise(F.lit(False))
     return F.when(ok, start), F.when(ok, end)
