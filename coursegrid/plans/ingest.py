@@ -25,9 +25,9 @@ def split_good_and_bad(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``quarantine`` is ``[file_name, line_no, reason, line]`` for structurally bad lines (too few
     or too many fields, a header, a term without a year); ``clean`` holds the good lines parsed.
     """
-    judged = raw_lines.judge_lines(raw_lines.split_lines(raw_lines.latest_deliveries(lines)))
-    bad = judged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    good = judged.filter(F.col("reason").isNull()).select("file_name", "line_no", *SCHEDULE_FIELDS)
+    flagged = raw_lines.flag_bad_lines(raw_lines.split_lines(raw_lines.latest_deliveries(lines)))
+    bad = flagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    good = flagged.filter(F.col("reason").isNull()).select("file_name", "line_no", *SCHEDULE_FIELDS)
     return good, bad
 
 
