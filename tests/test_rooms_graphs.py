@@ -86,3 +86,47 @@ def test_cross_listing_clusters(spark, request, which):
     want = {k: v for k, v in _union_find(edges).items() if v[1] >= 2}
     got = {r.course_id: (r.cluster, r.size) for r in analytics.cross_listing_clusters(spark, tables_dir).collect()}
     assert got == want
+
+
+def _minutes(text):
+    h, rest = text.split(":")
+    m, half = int(rest[:2]), rest[2:]
+    return (int(h) % 12 + (12 if half == "PM" else 0)) * 60 + m
+
+
+def test_reassignment_leaves_no_conflicts(spark, sf_mid):
+    from coursegrid.plans.schedule_reports_sql import SCHEDULE_ROWS_SQL
+
+    moves = rooms.timetable_reassignment(spark, sf_mid).collect()
+    assert moves
+    moved = {(m.col0, m.term): m for m in moves}
+    seats = {}
+    for r in duckdb_rows(sf_mid, "SELECT building || ' ' || room, max(seats) FROM rooms WHERE seats IS NOT NULL GROUP BY 1"):
+        seats[r[0]] = r[1]
+    timed = duckdb_rows(
+        sf_mid,
+        SCHEDULE_ROWS_SQL + "SELECT col0, term, location, days, time_slot, coalesce(enrolled_n, 0) FROM s "
+        "WHERE year IS NOT NULL AND location NOT IN ('', 'Unknown', 'Online') AND building <> 'Arr' "
+        "AND regexp_full_match(time_slot, '(1[0-2]|[1-9]):[0-5][0-9][AP]M - (1[0-2]|[1-9]):[0-5][0-9][AP]M')",
+    )
+    slots = {}
+    for col0, term, loc, days, slot, need in timed:
+        a, b = slot.split(" - ")
+        start, end = _minutes(a), _minutes(b)
+        if end <= start:
+            continue
+        m = moved.get((col0, term))
+        if m is not None and m.from_location == loc:
+            if m.room_id is None:
+                continue
+            loc = m.to_location
+            assert seats[loc] >= need
+        for d in set(days.replace("R", "H")) & set("MTWHFSU"):
+            slots.setdefault((term, loc, d), []).append((start, end, col0))
+    for items in slots.values():
+        items.sort()
+        for i, (s1, e1, c1) in enumerate(items):
+            for s2, e2, c2 in items[i + 1:]:
+                if s2 >= e1:
+                    break
+                assert c1 == c2, (c1, c2)
