@@ -15,9 +15,10 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursegrid.operators import ordering
 from coursegrid.schema import RECORD_FIELDS
 
 EXTRACTION, INSERT, UPDATE, DELETE = "E", "I", "U", "D"
@@ -131,33 +132,39 @@ def record_history(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     Events: each distinct extraction time of a record and each distinct change, by time, with
     extractions first at equal times and changes by id. An event acts when it is an extraction or
     insert, or an update or delete of an existing record; each acting event starts a version.
+    The ordered scans run through :func:`coursegrid.operators.ordering.scan_by_key`, so a record
+    with an extreme history is spread over many tasks.
     """
     ext = class_sections.groupBy("col0", "extracted_at").agg(
         F.max(F.struct(*RECORD_FIELDS)).alias("_r")
     )
     ext = ext.select("col0", "extracted_at", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
     events = _events(ext, distinct_changes(changes), extraction_rank=0)
-    w = Window.partitionBy("col0").orderBy("t", "kind", "tie")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = ["t", "kind", "tie"]
     resets = F.col("op").isin(EXTRACTION, INSERT, DELETE)
-    last_reset_before = F.last(F.when(resets, F.col("op")), ignorenulls=True).over(before)
-    exists_before = F.coalesce(last_reset_before.isin(EXTRACTION, INSERT), F.lit(False))
+    marked = events.select(
+        "col0", *order, "op",
+        F.when(resets, F.col("op")).alias("_reset_op"),
+        *[F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))).alias(f"_cand_{c}") for c in RECORD_FIELDS],
+    )
+    carried = ordering.scan_by_key(
+        marked, "col0", order,
+        last_before={"_prev_reset": "_reset_op"},
+        last_upto={f"_{c}": f"_cand_{c}" for c in RECORD_FIELDS},
+    )
+    exists_before = F.coalesce(F.col("_prev_reset").isin(EXTRACTION, INSERT), F.lit(False))
     acts = F.col("op").isin(EXTRACTION, INSERT) | exists_before
-    carried = [
-        F.last(F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))), ignorenulls=True)
-        .over(upto)
-        .alias(f"_{c}")
-        for c in RECORD_FIELDS
-    ]
-    versions = events.select("col0", "t", "kind", "tie", "op", acts.alias("_acts"), *carried).filter("_acts")
-    w2 = Window.partitionBy("col0").orderBy("t", "kind", "tie")
+    versions = carried.filter(acts).select("col0", *order, "op", *[f"_{c}" for c in RECORD_FIELDS])
+    numbered = ordering.scan_by_key(
+        versions.withColumns({"_one": F.lit(1), "_t": F.col("t")}), "col0", order,
+        running_sum={"_version": "_one"}, next_after={"_valid_to": "_t"},
+    )
     deleted = F.col("op") == DELETE
-    return versions.select(
+    return numbered.select(
         "col0",
-        F.row_number().over(w2).cast("int").alias("version"),
+        F.col("_version").cast("int").alias("version"),
         F.col("t").alias("valid_from"),
-        F.lead("t").over(w2).alias("valid_to"),
+        F.col("_valid_to").alias("valid_to"),
         deleted.alias("deleted"),
         *[F.when(~deleted, F.col(f"_{c}.v")).alias(c) for c in RECORD_FIELDS],
     )
@@ -167,7 +174,8 @@ def change_bases(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     """For each distinct change, the record as last extracted at or before the change.
 
     An as-of lookup: extractions and changes of a record are merged in time order (extractions
-    first at equal times) and each change takes the latest extraction seen so far.
+    first at equal times) and each change takes the latest extraction seen so far, by a
+    balanced keyed scan rather than one window per record.
     """
     ext = class_sections.select(
         "col0",
@@ -191,8 +199,9 @@ def change_bases(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
         "changed_at",
         F.col("enrolled").alias("new_enrolled"),
     )
-    w = Window.partitionBy("col0").orderBy("t", "kind", "tie").rowsBetween(Window.unboundedPreceding, -1)
-    merged = ext.unionByName(chg).withColumn("_prev", F.last("_base", ignorenulls=True).over(w))
+    merged = ordering.scan_by_key(
+        ext.unionByName(chg), "col0", ["t", "kind", "tie"], last_before={"_prev": "_base"}
+    )
     return merged.filter(F.col("kind") == 1).select(
         "change_id",
         "col0",
@@ -221,8 +230,8 @@ def full_section_alerts(class_sections: DataFrame, changes: DataFrame) -> DataFr
     just before it the record was not full or did not exist.
 
     States evolve as in :func:`apply_changes`: from each record's latest extraction, changes
-    later than it in ``changed_at`` then ``change_id`` order. A window over each record's events
-    carries the fields forward; record histories are short, one row per change.
+    later than it in ``changed_at`` then ``change_id`` order. A balanced keyed scan over each
+    record's events carries the fields forward.
     """
     from coursegrid.functions.text import digits_as_long
 
@@ -239,21 +248,23 @@ def full_section_alerts(class_sections: DataFrame, changes: DataFrame) -> DataFr
         "op", *[F.when(F.col("op") != DELETE, F.col(c)).alias(c) for c in ("enrolled", "capacity")],
     )
     events = base_events.unionByName(change_rows)
-    w = Window.partitionBy("col0").orderBy("t", "kind", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    order = ["t", "kind", "tie"]
     resets = F.col("op").isin(EXTRACTION, INSERT, DELETE)
-    exists = F.coalesce(F.last(F.when(resets, F.col("op")), ignorenulls=True).over(w).isin(EXTRACTION, INSERT), F.lit(False))
-    carried = {
-        c: F.last(F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(w)
-        for c in ("enrolled", "capacity")
-    }
-    states = events.select("col0", "t", "kind", "tie", exists.alias("_exists"),
-                           carried["enrolled"]["v"].alias("_e"), carried["capacity"]["v"].alias("_c"))
-    enrolled, capacity = digits_as_long("_e"), digits_as_long("_c")
-    full = F.coalesce(F.col("_exists") & (capacity > 0) & (enrolled >= capacity), F.lit(False))
-    order = Window.partitionBy("col0").orderBy("t", "kind", "tie")
-    flagged = states.withColumn("_full", full).withColumn(
-        "_was", F.coalesce(F.lag("_full").over(order), F.lit(False))
+    marked = events.select(
+        "col0", *order,
+        F.when(resets, F.col("op")).alias("_reset_op"),
+        *[F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))).alias(f"_cand_{c}") for c in ("enrolled", "capacity")],
+    )
+    states = ordering.scan_by_key(
+        marked, "col0", order,
+        last_upto={"_last_reset": "_reset_op", "_e": "_cand_enrolled", "_c": "_cand_capacity"},
     )
+    exists = F.coalesce(F.col("_last_reset").isin(EXTRACTION, INSERT), F.lit(False))
+    enrolled, capacity = digits_as_long(F.col("_e.v")), digits_as_long(F.col("_c.v"))
+    full = F.coalesce(exists & (capacity > 0) & (enrolled >= capacity), F.lit(False))
+    flagged = ordering.scan_by_key(
+        states.select("col0", *order, full.alias("_full")), "col0", order, last_before={"_was": "_full"}
+    ).withColumn("_was", F.coalesce(F.col("_was"), F.lit(False)))
     alerts = flagged.filter((F.col("kind") == 1) & F.col("_full") & ~F.col("_was"))
     first = alerts.groupBy("col0").agg(F.min(F.struct("t", "tie")).alias("_a"))
     return first.select("col0", F.col("_a.tie").alias("change_id"), F.col("_a.t").alias("changed_at"))

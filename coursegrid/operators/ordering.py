@@ -39,3 +39,68 @@ def positions_within_groups(df: DataFrame, group: str, key: str, pos: str = "pos
     return placed.withColumn(
         pos, F.col("_offset") + F.col("_local") - F.col("_first") + 1
     ).drop("_part", "_local", "_first", "_offset")
+
+
+def scan_by_key(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    last_before: dict[str, str] | None = None,
+    last_upto: dict[str, str] | None = None,
+    running_sum: dict[str, str] | None = None,
+    next_after: dict[str, str] | None = None,
+) -> DataFrame:
+    """Ordered scans within each ``key`` that stay balanced however many rows one key holds.
+
+    Adds, per row and in ``order`` within its key:
+    ``last_before[out] = col``: the last non-NULL ``col`` strictly before the row;
+    ``last_upto[out] = col``: the same, up to and including the row;
+    ``running_sum[out] = col``: the sum of ``col`` up to and including the row;
+    ``next_after[out] = col``: the first non-NULL ``col`` strictly after the row.
+
+    A window over ``key`` would sort all rows of a key in one task. Here the rows are
+    range-partitioned on ``(key, order...)``, which splits a large key across many tasks; each
+    task scans its own run of rows, and a small table of per-task summaries (one row per task a
+    key spans) supplies what the earlier (or later) tasks contribute.
+    """
+    last_before, last_upto = last_before or {}, last_upto or {}
+    running_sum, next_after = running_sum or {}, next_after or {}
+    storage.ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ordered = Window.partitionBy(key, "_part").orderBy(*order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    local = {}
+    summaries = []
+    for out, c in {**last_before, **last_upto}.items():
+        frame = before if out in last_before else upto
+        local[out] = F.last(c, ignorenulls=True).over(frame)
+        summaries.append(F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))).alias(f"_s_{out}"))
+    for out, c in running_sum.items():
+        local[out] = F.sum(c).over(upto)
+        summaries.append(F.sum(c).alias(f"_s_{out}"))
+    for out, c in next_after.items():
+        local[out] = F.first(c, ignorenulls=True).over(after)
+        summaries.append(F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))).alias(f"_s_{out}"))
+    scanned = tagged.withColumns({f"_l_{k}": v for k, v in local.items()})
+    spans = tagged.groupBy(key, "_part").agg(*summaries)
+    w_prev = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    w_next = Window.partitionBy(key).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    carried = {}
+    for out in {**last_before, **last_upto}:
+        carried[f"_c_{out}"] = F.last(f"_s_{out}", ignorenulls=True).over(w_prev)["v"]
+    for out in running_sum:
+        carried[f"_c_{out}"] = F.coalesce(F.sum(f"_s_{out}").over(w_prev), F.lit(0))
+    for out in next_after:
+        carried[f"_c_{out}"] = F.first(f"_s_{out}", ignorenulls=True).over(w_next)["v"]
+    spans = spans.select(key, "_part", *[v.alias(k) for k, v in carried.items()])
+    joined = scanned.join(spans, [key, "_part"])
+    final = {}
+    for out in {**last_before, **last_upto, **next_after}:
+        final[out] = F.coalesce(F.col(f"_l_{out}"), F.col(f"_c_{out}"))
+    for out in running_sum:
+        final[out] = F.col(f"_l_{out}") + F.col(f"_c_{out}")
+    result = joined.withColumns(final)
+    drop = ["_part", *[f"_l_{k}" for k in local], *[f"_c_{k}" for k in local]]
+    return result.drop(*drop)
