@@ -81,3 +81,11 @@ def publish(spark: SparkSession, staged: str, final_path: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staged} to {final_path}")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

@@ -77,3 +77,34 @@ def test_weekday_stream_equals_batch(spark):
         )
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_change_feed_upsert_with_compaction(spark):
+    from coursegrid.schema import CHANGES_SCHEMA, SCHEDULE_SCHEMA
+    from coursegrid.streaming import changes
+
+    root = tempfile.mkdtemp(prefix="changes-")
+    fields = ["101", "x", "Fall 2014", "CSE", "North 1", "M", "9:00AM - 9:50AM", "Logic", "10", "20"]
+    # Made-up records and changes for the test.
+    base = spark.createDataFrame([("R1", *fields), ("R2", *fields)], SCHEDULE_SCHEMA).withColumn(
+        "extracted_at", F.lit(T0).cast("timestamp")
+    )
+    nulls = [None] * 10
+
+    def change(cid, col0, op, values, at):
+        return (cid, col0, op, *values, at, at + dt.timedelta(days=1))
+
+    first = [change(1, "R1", "U", [None] * 8 + ["15", None], T0 + dt.timedelta(days=2)),
+             change(2, "R2", "D", nulls, T0 + dt.timedelta(days=3))]
+    late = [change(3, "R1", "U", [None] * 8 + ["12", None], T0 + dt.timedelta(days=1)),
+            change(1, "R1", "U", [None] * 8 + ["15", None], T0 + dt.timedelta(days=2)),
+            change(4, "R3", "I", fields, T0 + dt.timedelta(days=5))]
+    spark.createDataFrame(first, CHANGES_SCHEMA).write.parquet(f"{root}/landing/d1")
+    state = f"{root}/state"
+    changes.stream_section_changes_upsert(spark, base, f"{root}/landing/*", state)
+    changes.compact_current_sections(spark, state)
+    spark.createDataFrame(late, CHANGES_SCHEMA).write.parquet(f"{root}/landing/d2")
+    table = changes.stream_section_changes_upsert(spark, base, f"{root}/landing/*", state)
+    got = {r.col0: r.enrolled for r in table.collect()}
+    # The late, older update does not overwrite the newer one; the delete and insert hold.
+    assert got == {"R1": "15", "R3": "10"}
