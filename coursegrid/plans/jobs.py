@@ -166,6 +166,8 @@ def _write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None, ch
         name = a.change_name if change else a.yearly_name
         table = a.yearly(schedule)
         table = a.change(table) if change else table
+        # Written once, then read for both the text report and the list of unwritable keys.
+        table = _materialize(spark, table, f"{out_dir}/_work/{name}")
         value = "delta" if change else a.measure
         path = f"{out_dir}/{name}"
         reports.write_text_report(
