@@ -22,6 +22,11 @@ from coursegrid.sources import reports
 from coursegrid.sources.tables import class_sections, read_table, schedule_of
 
 
+def read_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schedule as the jobs read it from the landed files: eleven text fields per line."""
+    return landed_schedule(spark, tables_dir)
+
+
 def landed_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven schedule fields of every line of each file's latest delivery."""
     parsed = raw_lines.parse_lines(read_table(spark, tables_dir, "schedule_lines"))

@@ -19,6 +19,7 @@ from coursegrid.functions.text import (
     weekday_of_letter,
 )
 from coursegrid.operators import analyses, filters, ordering, trends
+from coursegrid.schema import SCHEDULE_FIELDS
 from coursegrid.sources.tables import class_sections, schedule_of
 
 
@@ -148,3 +149,33 @@ def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = all_report_rows(_schedule(spark, tables_dir))
     placed = ordering.positions_within_groups(rows, "report", "key")
     return placed.select("report", F.col("pos").cast("bigint").alias("pos"), "key", "value")
+
+
+def _kept_rows(spark: SparkSession, tables_dir: str, rule) -> DataFrame:
+    rows = filters.with_parsed(_schedule(spark, tables_dir)).filter(rule())
+    return rows.select(*SCHEDULE_FIELDS, "year")
+
+
+def utilization_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows the seat-utilization analysis keeps, with their year."""
+    return _kept_rows(spark, tables_dir, filters.utilization_ok)
+
+
+def enrollment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows the course-enrollment analysis keeps, with their year."""
+    return _kept_rows(spark, tables_dir, filters.enrollment_ok)
+
+
+def meeting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows the weekday-meetings analysis keeps, with their year."""
+    return _kept_rows(spark, tables_dir, filters.meeting_ok)
+
+
+def timed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows the day-part analysis keeps, with their year."""
+    return _kept_rows(spark, tables_dir, filters.timed_ok)
+
+
+def department_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows the department-offerings analysis keeps, with their year."""
+    return _kept_rows(spark, tables_dir, filters.department_ok)

@@ -304,3 +304,50 @@ def _yearly_rows_sql(rows: str) -> str:
 
 
 INCREMENTAL_YEARLY_REFRESH_SQL = _yearly_rows_sql(LANDED_ROWS_SQL)
+
+# Raw fields kept as they are, next to the values the rules read from them.
+_RAW_ROWS_SQL = """
+WITH r AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(coalesce(string_split(coalesce(term, ''), ' ')[2], ''), '[0-9]+')
+         THEN TRY_CAST(string_split(coalesce(term, ''), ' ')[2] AS INTEGER) END AS year,
+    split_part(coalesce(location, ''), ' ', 1) AS building,
+    CASE WHEN regexp_full_match(coalesce(enrolled, ''), '[0-9]+') THEN TRY_CAST(enrolled AS BIGINT) END AS enrolled_n,
+    CASE WHEN regexp_full_match(coalesce(capacity, ''), '[0-9]+') THEN TRY_CAST(capacity AS BIGINT) END AS capacity_n,
+    CASE WHEN lower(coalesce(time_slot, '')) LIKE '%before%' OR lower(coalesce(time_slot, '')) LIKE '%am%' THEN 'Morning'
+         WHEN lower(coalesce(time_slot, '')) IN ('', '1', '2', '3') THEN NULL
+         WHEN substr(lower(coalesce(time_slot, '')), 1, 2) IN ('12', '1:', '2:', '3:') THEN 'AfterNoon'
+         ELSE 'Evening' END AS day_part
+  FROM class_sections
+)
+"""
+
+
+def _kept_rows_sql(condition: str) -> str:
+    return _RAW_ROWS_SQL + f"""
+SELECT col0, course_id, col2, term, department, location, days, time_slot, course_name,
+       enrolled, capacity, year
+FROM r WHERE {condition}
+"""
+
+
+UTILIZATION_ROWS_SQL = _kept_rows_sql(
+    "year IS NOT NULL AND coalesce(regexp_full_match(course_id, '[0-9]+'), false) AND enrolled_n IS NOT NULL AND capacity_n > 0"
+)
+ENROLLMENT_ROWS_SQL = _kept_rows_sql("year IS NOT NULL AND enrolled_n IS NOT NULL AND coalesce(course_name, '') <> ''")
+MEETING_ROWS_SQL = _kept_rows_sql(
+    "year IS NOT NULL AND coalesce(days, '') <> 'UNKWN' AND coalesce(location, '') <> 'Unknown' AND building <> 'Arr'"
+)
+TIMED_ROWS_SQL = _kept_rows_sql(
+    "year IS NOT NULL AND enrolled_n IS NOT NULL AND coalesce(time_slot, '') <> 'Unknown' AND building <> 'Arr' "
+    "AND day_part IS NOT NULL"
+)
+DEPARTMENT_ROWS_SQL = _kept_rows_sql("year IS NOT NULL AND coalesce(department, '') <> ''")
+
+READ_SCHEDULE_SQL = f"""
+WITH {SPLIT_LINES_CTES}
+SELECT pieces[1] AS col0, pieces[2] AS course_id, pieces[3] AS col2, pieces[4] AS term,
+       pieces[5] AS department, pieces[6] AS location, pieces[7] AS days, pieces[8] AS time_slot,
+       pieces[9] AS course_name, pieces[10] AS enrolled, pieces[11] AS capacity
+FROM p
+"""

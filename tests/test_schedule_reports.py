@@ -54,6 +54,12 @@ ROW_CASES = [
     (schedule_reports.section_utilization, sql.SECTION_UTILIZATION_SQL),
     (schedule_reports.term_year_labels, sql.TERM_YEAR_LABELS_SQL),
     (jobs.run_all_schedule_reports, sql.RUN_ALL_SCHEDULE_REPORTS_SQL),
+    (jobs.read_schedule, sql.READ_SCHEDULE_SQL),
+    (schedule_reports.utilization_rows, sql.UTILIZATION_ROWS_SQL),
+    (schedule_reports.enrollment_rows, sql.ENROLLMENT_ROWS_SQL),
+    (schedule_reports.meeting_rows, sql.MEETING_ROWS_SQL),
+    (schedule_reports.timed_rows, sql.TIMED_ROWS_SQL),
+    (schedule_reports.department_rows, sql.DEPARTMENT_ROWS_SQL),
 ]
 
 
