@@ -57,7 +57,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.count() == current.count() and nxt.join(current, ["src", "dst"], "left_anti").isEmpty()
+        # One job decides convergence: an edge present on only one side means a change.
+        diff = nxt.withColumn("_n", F.lit(True)).join(
+            current.withColumn("_c", F.lit(True)), ["src", "dst"], "full_outer"
+        )
+        same = diff.filter(F.col("_n").isNull() | F.col("_c").isNull()).isEmpty()
         current = nxt
         if same:
             break
