@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from coursegrid.operators import graph
 from coursegrid.plans import analytics, rooms
