@@ -77,3 +77,28 @@ def test_change_report_lines(spark, odd_dir):
     # Lines in each written folder are in key-byte order.
     text = spark.read.text(out + "/department_offerings_change").collect()
     assert len(text) == len(want_lines)
+
+
+def test_ingestion_is_the_same_in_one_run_or_several(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from coursegrid.plans import ingest
+    from coursegrid.sources.tables import read_table
+
+    lines = read_table(spark, odd_dir, "schedule_lines")
+    starts = sorted(r[0] for r in lines.filter(F.col("line_no") == 1).select("landed_at").collect())
+    cuts = [starts[len(starts) // 3], starts[2 * len(starts) // 3]]
+    whole = tempfile.mkdtemp(prefix="ingest-")
+    split = tempfile.mkdtemp(prefix="ingest-")
+    once = ingest.ingest_landed_files(spark, lines, whole).collect()
+    parts = [
+        lines.filter(F.col("landed_at") < cuts[0]),
+        lines.filter((F.col("landed_at") >= cuts[0]) & (F.col("landed_at") < cuts[1])),
+        lines.filter(F.col("landed_at") >= cuts[1]),
+    ]
+    for part in parts:
+        result = ingest.ingest_landed_files(spark, part, split)
+    # Running the last part again (a restart after it committed) changes nothing.
+    again = ingest.ingest_landed_files(spark, parts[-1], split).collect()
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, once))
+    assert sorted(map(tuple, again)) == sorted(map(tuple, once))
