@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursegrid.llm import exact_copies, host_rules, packing, secret_scan
+from coursegrid.llm import exact_copies, host_rules, near_copies, packing, secret_scan
 from coursegrid.llm.tables import documents
 
 
@@ -13,6 +13,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_documents(documents(spark, tables_dir))
 
 
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the class of documents that share most of its word sequences."""
+    return near_copies.near_copy_classes(documents(spark, tables_dir))
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
     return exact_copies.copy_groups(documents(spark, tables_dir))
