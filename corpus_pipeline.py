@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursegrid.llm import exact_copies, host_rules, packing, secret_scan
+from coursegrid.llm import exact_copies, host_rules, near_copies, packing, secret_scan
 from coursegrid.llm.tables import documents, stored
 
 
@@ -22,6 +22,11 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return exact_copies.without_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return near_copies.without_near_copies(docs)
+
+
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked."""
     return secret_scan.without_secrets(docs)
@@ -35,6 +40,7 @@ def packed_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str)
 STAGES = [
     ("quality rules", passing_quality_rules),
     ("exact copies", without_exact_copies),
+    ("near copies", without_near_copies),
     ("secrets", without_secrets),
     ("packing", packed_into_sequences),
 ]
