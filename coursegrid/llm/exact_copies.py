@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from coursegrid.llm.tables import stored, texts
+from coursegrid.llm.tables import slices, stored, texts
 
 COUNTERS = 1000
 
@@ -30,7 +30,7 @@ def with_digest(docs: DataFrame, name: str = "digest", keep_text: bool = True) -
     schema = StructType([*(docs.schema[i] for i in columns), StructField(name, BinaryType())])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [hashlib.sha256(t.encode().lower() if t else b"").digest() for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in columns), pa.array(found, pa.binary())], schema.names)
 

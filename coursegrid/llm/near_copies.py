@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursegrid.llm.hashing import BASE, mixed, shingle_sets
-from coursegrid.llm.tables import stored, texts
+from coursegrid.llm.tables import slices, stored, texts
 from coursegrid.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -46,29 +46,39 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].astype(np.int64))
 
 
+def counted(known: np.ndarray, times: np.ndarray, seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts with those in ``seen`` added; the rarest are forgotten when there are too many."""
+    values = np.concatenate([known, *seen])
+    weights = np.ones(len(values), np.int64)
+    weights[: len(known)] = times
+    if not len(values):
+        return known, times
+    order = np.argsort(values)
+    values, weights = values[order], weights[order]
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]) != 0)
+    values, weights = values[first], np.add.reduceat(weights, first)
+    if len(values) > 10 * FREQUENT:
+        more = weights >= max(2, np.partition(weights, -5 * FREQUENT)[-5 * FREQUENT])
+        values, weights = values[more], weights[more]
+    return values, weights
+
+
 def surveyed(docs: DataFrame) -> DataFrame:
     """A row per document with its set, and rows with the shingles that repeat within a partition."""
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            ids, sizes, keys, seen = batch.column(0), [], [], [known]
+        known, times, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        for batch in slices(batches):
+            ids, sizes, keys = batch.column(0), [], []
             for shingles in shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles))
                 seen.append(shingles)
-            values = np.concatenate(seen)
-            weights = np.ones(len(values), np.int64)
-            weights[: len(known)] = times
-            order = np.argsort(values)
-            values, weights = values[order], weights[order]
-            first = np.flatnonzero(np.diff(values, prepend=~values[:1]) != 0)
-            known, times = values[first], np.add.reduceat(weights, first) if len(first) else weights
-            if len(known) > 10 * FREQUENT:
-                more = times > max(1, np.partition(times, -FREQUENT)[-FREQUENT] - 1)
-                known, times = known[more], times[more]
+            if sum(map(len, seen)) > 5 * FREQUENT:
+                known, times, seen = *counted(known, times, seen), []
             none = pa.nulls(len(ids), pa.int64())
             yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none], names)
+        known, times = counted(known, times, seen)
         best = np.argsort(-times, kind="stable")[:FREQUENT]
         best = best[times[best] > 1]
         none = pa.nulls(len(best), pa.int64())
@@ -84,7 +94,7 @@ def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) ->
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             parts: list[tuple[np.ndarray, ...]] = []
             for shingles in shingle_sets(batch.column(0).to_pylist(), SHINGLE_WORDS):
                 size = len(shingles)
@@ -161,25 +171,30 @@ def pairs_between_classes(hot: DataFrame, classes: DataFrame) -> DataFrame:
     return both.select(*ordered_pair(F.col("x.set_key"), F.col("y.set_key"))).distinct()
 
 
-def verified(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough, as edges."""
-    pairs = stored(pairs, "pairs")
+def candidate_sets(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The whole set of every group in ``pairs``, computed again from one of its texts."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.astype(np.int64) for s in shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_key", "shingles"])
+        for batch in slices(batches):
+            keys, found = batch.column(0).to_pylist(), list(shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS))
+            # Another text may bear the same doc_id.
+            own = [(k, s.astype(np.int64)) for k, s in zip(keys, found, strict=True) if k == set_key(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int64()), pa.array([s for _, s in own], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = members.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(used, "set_key")
-    known = texts(docs).join(wanted, "doc_id").dropDuplicates(["set_key"]).select("set_key", "text")
-    known = stored(known.mapInArrow(sets, "set_key long, shingles array<long>"), "candidate-sets")
-    first = known.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
-    second = known.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
+    known = texts(docs).join(wanted, "doc_id").select("set_key", "text")
+    return stored(known.mapInArrow(sets, "set_key long, shingles array<long>"), "candidate-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough, as edges."""
+    first = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
+    second = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     similar = 100 * common >= PERCENT * (F.size("x") + F.size("y") - common)
     edges = pairs.join(first, "a").join(second, "b").where(similar)
-    return stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+    return stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -201,11 +216,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     common = F.broadcast(stored(common, "frequent-shingles"))
     hot = stored(postings.join(common, "shingle").distinct(), "frequent-prefixes")
     pairs = pairs_in_lists(postings.join(common, "shingle", "left_anti")).union(pairs_with_leaders(hot)).distinct()
-    edges = verified(pairs, docs, members)
+    pairs = stored(pairs, "pairs")
+    sets = candidate_sets(pairs, docs, members)
+    edges = verified(pairs, sets)
     classes = stored(connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class")), "classes")
     more = stored(pairs_between_classes(hot, classes).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
-        edges = edges.union(verified(more, docs, members))
+        # Every group with a frequent shingle was paired with a leader, so its set is there already.
+        edges = edges.union(verified(more, sets))
         classes = connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class"))
 
     placed = members.where("n_shingles > 0").join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from coursegrid.llm.tables import texts
+from coursegrid.llm.tables import slices, texts
 
 KINDS = ("assign", "access", "hex", "novel")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -102,7 +102,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "base_sha256", "spans")}
             for text in batch.column(1).to_pylist():
                 known = known_spans(text)
@@ -133,7 +133,7 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with their secrets masked; all rows and columns stay, and ``n_chars`` follows the text."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             clean = [text and masked(text) for text in batch.column("text").to_pylist()]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(clean, pa.string()))
 
