@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursegrid.llm import exact_copies, host_rules, near_copies, packing, secret_scan
+from coursegrid.llm import exact_copies, host_rules, languages, near_copies, packing, quality_model, repeated_passages, secret_scan
 from coursegrid.llm.tables import documents
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how much of it repeats elsewhere, and a digest of what does not."""
+    left = repeated_passages.without_repeats(documents(spark, tables_dir))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     return packing.packed_documents(documents(spark, tables_dir))
@@ -18,6 +31,16 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.near_copy_classes(documents(spark, tables_dir))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the chance that it is of good quality, learned from the labels table."""
+    return quality_model.quality_scores(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its likeliest language."""
+    return languages.predicted_languages(documents(spark, tables_dir))
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
     return exact_copies.copy_groups(documents(spark, tables_dir))
