@@ -88,9 +88,12 @@ def surveyed(docs: DataFrame) -> DataFrame:
     return stored(texts(docs).mapInArrow(survey, SURVEY), "shingle-survey")
 
 
-def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each document's prefix, a row per shingle with its place in the order, rare ones first."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], hot: bool) -> DataFrame:
+    """Each document's prefix, a row per shingle with its place in the order, rare ones first.
+
+    ``hot`` chooses between the shingles that ``HOT`` or more documents are known to have, and the others.
+    """
+    shared, least = docs.sparkSession.sparkContext.broadcast(frequent), HOT
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = shared.value
@@ -105,8 +108,10 @@ def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) ->
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     count = np.where(known[at] == shingles, times[at], 0)
                 length = size - -(-PERCENT * size // 100) + 1
-                chosen = shingles[np.lexsort((shingles, count))[:length]]
-                parts.append((chosen.astype(np.int64), np.full(length, set_key(shingles)), np.full(length, size, np.int32), np.arange(length, dtype=np.int32)))
+                order = np.lexsort((shingles, count))[:length]
+                place = np.flatnonzero((count[order] >= least) == hot).astype(np.int32)
+                chosen = shingles[order[place]].astype(np.int64)
+                parts.append((chosen, np.full(len(place), set_key(shingles)), np.full(len(place), size, np.int32), place))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], ["shingle", "set_key", "size", "place"])
 
@@ -154,10 +159,12 @@ def ordered_pair(a: Column, b: Column) -> list[Column]:
 
 def pairs_with_leaders(hot: DataFrame) -> DataFrame:
     """Each group that has a frequent shingle in its prefix, with a few leaders among those that share it."""
-    chosen = [F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("h"), "set_key"))["set_key"] for i in range(LEADERS)]
-    leaders = hot.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
-    pairs = hot.join(leaders, "shingle").select("set_key", F.explode("leaders").alias("leader")).where("set_key != leader")
-    return pairs.select(*ordered_pair(F.col("set_key"), F.col("leader"))).distinct()
+    chosen = [F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("h"), "set_key", "size", "place")) for i in range(LEADERS)]
+    leaders = hot.groupBy("shingle").agg(F.array(*chosen).alias("leaders"))
+    pairs = hot.join(leaders, "shingle").select("set_key", "size", "place", F.explode("leaders").alias("leader"))
+    fit = may_link(F.col("size"), F.col("place"), F.col("leader.size"), F.col("leader.place"))
+    pairs = pairs.where(fit & (F.col("set_key") != F.col("leader.set_key")))
+    return pairs.select(*ordered_pair(F.col("set_key"), F.col("leader.set_key"))).distinct()
 
 
 def pairs_between_classes(hot: DataFrame, classes: DataFrame) -> DataFrame:
@@ -211,19 +218,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     order = np.argsort(table["shingle"].to_numpy(np.int64).astype(np.uint64))
     frequent = (table["shingle"].to_numpy(np.int64).astype(np.uint64)[order], table["times"].to_numpy(np.int64)[order])
 
-    postings = stored(prefix_postings(docs, frequent), "prefixes")
-    common = counts.where(F.col("times") >= HOT).orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle")
-    common = F.broadcast(stored(common, "frequent-shingles"))
-    hot = stored(postings.join(common, "shingle").distinct(), "frequent-prefixes")
-    pairs = pairs_in_lists(postings.join(common, "shingle", "left_anti")).union(pairs_with_leaders(hot)).distinct()
+    hot = stored(prefix_postings(docs, frequent, hot=True).distinct(), "frequent-prefixes")
+    pairs = pairs_in_lists(prefix_postings(docs, frequent, hot=False)).union(pairs_with_leaders(hot)).distinct()
     pairs = stored(pairs, "pairs")
     sets = candidate_sets(pairs, docs, members)
     edges = verified(pairs, sets)
     classes = stored(connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class")), "classes")
     more = stored(pairs_between_classes(hot, classes).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
-        # Every group with a frequent shingle was paired with a leader, so its set is there already.
-        edges = edges.union(verified(more, sets))
+        edges = edges.union(verified(more, candidate_sets(more, docs, members)))
         classes = connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class"))
 
     placed = members.where("n_shingles > 0").join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
