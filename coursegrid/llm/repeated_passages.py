@@ -169,14 +169,16 @@ def counted_parts(cuts: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Parts of each text covered by 200-byte strings that start anywhere else too; they may overlap."""
     every = stored(document_stretches(docs), "stretches")
+    again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    every = stored(every.join(again, "anchor"), "shared-stretches")
     kinds = every.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.min(F.struct("row_key", "first", "last", "at")).alias("one"))
     kinds = stored(kinds, "stretch-kinds")
-    anchors = kinds.groupBy("anchor").agg(F.sum("times").alias("uses"), F.count("*").alias("kinds")).where("uses > 1")
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     again = kinds.where("times > 1").select("anchor", "whole")
     whole = every.join(again, ["anchor", "whole"]).select("row_key", F.col("first").cast("long").alias("start"), (F.col("last") + LENGTH).cast("long").alias("end"))
 
-    mixed_ = kinds.join(anchors.where("kinds > 1").select("anchor", "kinds"), "anchor")
-    wanted = mixed_.select("one.*", "anchor", "kinds", (F.col("times") == 1).alias("open"))
+    varied = kinds.join(anchors, "anchor")
+    wanted = varied.select("one.*", "anchor", "kinds", (F.col("times") == 1).alias("open"))
     held = docs.select("row_key", F.encode("text", "UTF-8").alias("data")).join(wanted, "row_key")
     text = F.substring("data", F.col("first") + 1, F.col("last") - F.col("first") + LENGTH)
     cuts = stored(held.select("anchor", "row_key", "first", "at", "open", "kinds", text.alias("text")).distinct(), "open-stretches")
