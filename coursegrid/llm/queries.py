@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegrid.llm import exact_copies, host_rules, languages, near_copies, packing, quality_model, repeated_passages, secret_scan
+from coursegrid.llm import exact_copies, host_rules, languages, near_copies, ngram_model, packing, quality_model, repeated_passages, sampled_pieces, secret_scan
 from coursegrid.llm.tables import documents
 
 
@@ -31,6 +33,19 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.near_copy_classes(documents(spark, tables_dir))
 
 
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, two sampled segmentations, with their ids as length and checksum."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sampled_pieces.sampled_segmentations(documents(spark, tables_dir), model_file)
+    ids = F.crc32(F.array_join("ids", ",").cast("binary")).alias("ids_crc32")
+    return found.select("doc_id", "sample", F.size("ids").cast("long").alias("n_ids"), ids, "log_probability", "inclusion", "restored")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how likely its text is under a model of the others."""
+    return ngram_model.text_scores(documents(spark, tables_dir))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the chance that it is of good quality, learned from the labels table."""
     return quality_model.quality_scores(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
