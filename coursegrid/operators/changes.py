@@ -25,8 +25,11 @@ EXTRACTION, INSERT, UPDATE, DELETE = "E", "I", "U", "D"
 
 
 def _extraction_tiebreak() -> Column:
-    """A stable per-row number so that tied extractions of one record pick one whole row."""
-    return F.xxhash64(*[F.col(c) for c in RECORD_FIELDS])
+    """A stable per-row number so that tied extractions of one record pick one whole row.
+
+    Hashes skip NULLs, so each field is marked, which keeps rows apart whose values sit in other fields.
+    """
+    return F.xxhash64(*[F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in RECORD_FIELDS])
 
 
 def latest_extractions(class_sections: DataFrame) -> DataFrame:

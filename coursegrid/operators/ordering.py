@@ -70,7 +70,9 @@ def scan_by_key(
     ordered = Window.partitionBy(key, "_part").orderBy(*order)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, what follows a row is what came before it; such a frame is kept up as it grows.
+    backwards = Window.partitionBy(key, "_part").orderBy(*[F.desc(c) for c in order])
+    after = backwards.rowsBetween(Window.unboundedPreceding, -1)
     local = {}
     summaries = []
     for out, c in {**last_before, **last_upto}.items():
@@ -81,7 +83,7 @@ def scan_by_key(
         local[out] = F.sum(c).over(upto)
         summaries.append(F.sum(c).alias(f"_s_{out}"))
     for out, c in next_after.items():
-        local[out] = F.first(c, ignorenulls=True).over(after)
+        local[out] = F.last(c, ignorenulls=True).over(after)
         summaries.append(F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))).alias(f"_s_{out}"))
     scanned = tagged.withColumns({f"_l_{k}": v for k, v in local.items()})
     spans = tagged.groupBy(key, "_part").agg(*summaries)

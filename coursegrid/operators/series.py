@@ -13,14 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_within(df: DataFrame, group: Sequence[str], value: str, top: int, descending: bool = True) -> DataFrame:
-    """Rows whose ``rank`` (1 + number of rows of the group with a strictly better value) is at
-    most ``top``; ties share a rank, so more than ``top`` rows can return."""
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy(*group).orderBy(order)
-    return df.withColumn("rank", F.rank().over(w).cast("int")).filter(F.col("rank") <= top)
-
-
 def running_total(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the key's years up to and including this one."""
     w = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)

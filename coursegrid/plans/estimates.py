@@ -42,7 +42,7 @@ def approx_utilization_percentiles(spark: SparkSession, tables_dir: str) -> Data
     return q.select("year", "building", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_top_course_names(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+def approx_top_course_names(spark: SparkSession, tables_dir: str, share: float = 0.0075) -> DataFrame:
     """Course names holding at least ``share`` of all students across all years.
 
     Per-name totals are combined map-side before the shuffle; the grand total arrives as a

@@ -61,10 +61,10 @@ def ingested_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/runs/run=*/data").select(*INGESTED_COLUMNS)
 
 
-def _ingested_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _ingested_lines(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not storage.path_exists(spark, f"{table_dir}/runs"):
         return None
-    return spark.read.parquet(f"{table_dir}/runs/run=*/files")
+    return spark.read.parquet(f"{table_dir}/runs/run=*/data").select("file_name", "line_no")
 
 
 def _ingested_schema(spark: SparkSession):
@@ -81,15 +81,16 @@ def _ingested_schema(spark: SparkSession):
 
 
 def ingest_landed_files(spark: SparkSession, landed: DataFrame, table_dir: str) -> DataFrame:
-    """Appends every file name not yet ingested, from its first delivery, to the table.
+    """Appends every line not yet ingested, from its first delivery, to the table.
 
     Each run writes its parsed lines and the list of file names it took into one staging folder
     and commits both with a single rename into ``<table_dir>/runs``. A run that stops before the
     rename leaves nothing visible, so rerunning it neither loses nor repeats a file; a committed
-    run's file names keep later runs from taking a redelivery. Returns the whole table.
+    run's lines keep later runs from taking a redelivery, while further lines of the same file are
+    still taken. Returns the whole table.
     """
-    done = _ingested_files(spark, table_dir)
-    fresh = landed if done is None else landed.join(done.select("file_name"), "file_name", "left_anti")
+    done = _ingested_lines(spark, table_dir)
+    fresh = landed if done is None else raw_lines.untaken_lines(landed, done)
     first = raw_lines.first_deliveries(fresh)
     parsed = raw_lines.split_lines(first, keep=["file_name", "line_no", "landed_at"])
     data = parsed.select(*INGESTED_COLUMNS)

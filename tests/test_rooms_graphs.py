@@ -129,3 +129,17 @@ def test_reassignment_leaves_no_conflicts(spark, sf_mid):
                 if s2 >= e1:
                     break
                 assert c1 == c2, (c1, c2)
+
+
+def test_a_record_that_leaves_two_rooms_is_placed_twice(spark):
+    from coursegrid.operators.rooms import reassign_double_bookings
+
+    rows = [("R1", "A 1"), ("R9", "A 1"), ("R2", "B 1"), ("R9", "B 1")]
+    rows = [(record, "Fall 2014", place, "M", 540, 600, 10) for record, place in rows]
+    sections = spark.createDataFrame(rows, "col0 string, term string, location string, days string, start_min int, end_min int, need long")
+    for free in (1, 2, 5):
+        room_list = spark.createDataFrame([(i, f"C {i}", 20) for i in range(free)], "room_id long, location string, seats int")
+        moves = reassign_double_bookings(sections, room_list).collect()
+        assert sorted((m.col0, m.from_location) for m in moves) == [("R9", "A 1"), ("R9", "B 1")]
+        places = [m.to_location for m in moves if m.to_location]
+        assert len(places) == len(set(places)) == min(free, 2)

@@ -52,6 +52,27 @@ def test_restart_and_redelivery(spark):
     assert final == [(2014, "CSE", 2), (2015, "CSE", 1), (2015, "MTH", 1)]
 
 
+def test_one_file_landing_in_parts(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    landing, state = f"{root}/landing", f"{root}/state"
+    rows = [("a.csv", i + 1, text, T0) for i, text in enumerate(FILE_A)]
+    for part in range(len(rows)):
+        # Every part repeats what landed before it.
+        spark.createDataFrame(rows[: part + 1], LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/part{part}")
+        got = _offerings(reports.stream_department_offerings(spark, f"{landing}/*", state))
+        assert got == [(2014, "CSE", part + 1)]
+
+
+def test_ingestion_cut_inside_a_file(spark):
+    from coursegrid.plans.ingest import ingest_landed_files
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    rows = [(name, i + 1, text, T0) for name, lines in (("a.csv", FILE_A), ("c.csv", FILE_C)) for i, text in enumerate(lines)]
+    for upto in range(1, len(rows) + 1):
+        table = ingest_landed_files(spark, spark.createDataFrame(rows[:upto], LINES_SCHEMA), f"{root}/table")
+        assert sorted((r.file_name, r.line_no) for r in table.collect()) == [r[:2] for r in rows[:upto]]
+
+
 def test_quarantine_stream(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     landing, state = f"{root}/landing", f"{root}/state"
