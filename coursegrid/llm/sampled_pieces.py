@@ -6,19 +6,17 @@ after the other without putting any back. They are found without listing paths:
 of a whole branch has a known distribution, so an A-star search draws it for branches first, and
 opens only the branches that can still hold one of the k best.
 
-The pieces never cross a space, so the lattice is a row of small ones, one for each word.
+The pieces never cross a space, so the lattice is a row of small ones, one for each word. Those of
+all different words in a slice of documents are built together, as one graph in a few arrays.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import random
-import re
 import zlib
-from bisect import bisect
 from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,96 +27,160 @@ from pyspark.sql import DataFrame
 from coursegrid.llm.tables import slices, texts
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}")
-LONGEST = 32
-#: Words whose lattice is remembered; a bound on memory, not on the result.
-REMEMBERED = 100_000
-
-Path = tuple[int, ...]
+#: Bits that hold a code point.
+CODE = 21
 
 
 class Vocabulary:
-    """Pieces with log probabilities. A BPE file only ranks them, so they are taken to follow Zipf's law."""
+    """Pieces with log probabilities. A BPE file only ranks them, so they are taken to follow Zipf's law.
+
+    A character that is no piece is spelled in bytes; its number is ``size`` plus its code point.
+    """
 
     def __init__(self, model: bytes):
         file = sentencepiece.SentencePieceProcessor(model_proto=model)
-        n = file.get_piece_size()
-        total = math.log(sum(1 / (i + 1) for i in range(n)))
-        self.weights = [-math.log(i + 1) - total for i in range(n)]
+        self.size = n = file.get_piece_size()
+        self.weights = -np.log(np.arange(1, n + 1)) - math.log(sum(1 / (i + 1) for i in range(n)))
         self.bytes = {int(file.id_to_piece(i)[3:5], 16): i for i in range(n) if file.is_byte(i)}
-        self.pieces = {file.id_to_piece(i): i for i in range(n) if not (file.is_byte(i) or file.is_control(i) or file.is_unknown(i))}
-        self.data = {i: p.encode() for p, i in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        pieces = {file.id_to_piece(i): i for i in range(n) if not (file.is_byte(i) or file.is_control(i) or file.is_unknown(i))}
+        self.data = [b""] * n
+        for data, i in [(p.encode(), i) for p, i in pieces.items()] + [(bytes([b]), i) for b, i in self.bytes.items()]:
+            self.data[i] = data
+        # A prefix tree: from a node and a character to the next node, and the piece that ends there.
+        steps: dict[int, int] = {}
+        ending = [-1]
+        for piece, i in pieces.items():
+            node = 0
+            for character in piece:
+                node = steps.setdefault(node << CODE | ord(character), len(ending))
+                if node == len(ending):
+                    ending.append(-1)
+            ending[node] = i
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[s] for s in self.steps.tolist()], np.int64)
+        self.ending = np.array(ending, np.int64)
+
+    def spelled(self, number: int) -> list[int]:
+        """The byte pieces of a character that is no piece."""
+        return [self.bytes[b] for b in chr(number - self.size).encode()]
+
+    def weights_of(self, numbers: np.ndarray) -> np.ndarray:
+        found = self.weights[np.minimum(numbers, self.size - 1)]
+        others = np.flatnonzero(numbers >= self.size)
+        different, place = np.unique(numbers[others], return_inverse=True)
+        found[others] = np.array([self.weights[self.spelled(x)].sum() for x in different.tolist()])[place] if len(others) else 0
+        return found
+
+    def ids(self, numbers: np.ndarray) -> np.ndarray:
+        """``numbers`` with spelled characters as their bytes."""
+        if not len(numbers) or numbers.max() < self.size:
+            return numbers.astype(np.int32)
+        return np.array([i for x in numbers.tolist() for i in ([x] if x < self.size else self.spelled(x))], np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for, however it was cut."""
-        return b"".join([self.data[i] for i in ids]).decode().replace(SPACE, " ")[1:]
-
-
-class Lattice:
-    """All ways to cut one word, with the log of the total weight from each place to its end."""
-
-    def __init__(self, word: str, vocabulary: Vocabulary):
-        n = len(word)
-        self.size = n
-        self.arcs: list[list[tuple[int, Path, float]]] = [[] for _ in range(n)]
-        self.rest = [0.0] * (n + 1)
-        for i in range(n - 1, -1, -1):
-            arcs = self.arcs[i]
-            for j in range(i + 1, min(n, i + LONGEST) + 1):
-                piece = vocabulary.pieces.get(word[i:j])
-                if piece is not None:
-                    arcs.append((j, (piece,), vocabulary.weights[piece]))
-            if not arcs or arcs[0][0] > i + 1:
-                ids = tuple(vocabulary.bytes[b] for b in word[i].encode())
-                arcs.append((i + 1, ids, sum(vocabulary.weights[x] for x in ids)))
-            best = max(w + self.rest[j] for j, _, w in arcs)
-            self.rest[i] = best + math.log(sum(math.exp(w + self.rest[j] - best) for j, _, w in arcs))
-        self.steps: list[tuple[list[float], list[tuple[int, Path, float]]] | None] = [None] * n
-
-    def draw_any(self, uniform) -> tuple[tuple[Path, ...], float]:
-        """A path by its probability, and the log of that."""
-        at, path, weight, size, steps = 0, [], -self.rest[0], self.size, self.steps
-        while at < size:
-            step = steps[at]
-            if step is None:
-                shares = [math.exp(w + self.rest[j] - self.rest[at]) for j, _, w in self.arcs[at]]
-                step = steps[at] = (list(accumulate(shares))[:-1], self.arcs[at])
-            at, ids, w = step[1][bisect(step[0], uniform())]
-            path.append(ids)
-            weight += w
-        return tuple(path), weight
-
-    def draw(self, out: list[tuple[Path, ...]], uniform) -> tuple[tuple[Path, ...], float]:
-        """A path that is not in ``out``, by its share among those, and the log of its probability among all."""
-        at, path, weight = 0, (), 0.0
-        while at < self.size:
-            shares = []
-            for j, ids, w in self.arcs[at]:
-                share = math.exp(w + self.rest[j] - self.rest[at])
-                for other in out:
-                    if other[: len(path) + 1] == (*path, ids):
-                        share -= math.exp(self.weight(other[len(path) :], at) - self.rest[at])
-                shares.append(max(0.0, share))
-            pick = uniform() * sum(shares)
-            for (j, ids, w), share in zip(self.arcs[at], shares, strict=True):
-                pick -= share
-                if pick < 0:
-                    break
-            at, path, weight = j, (*path, ids), weight + w
-        return path, weight - self.rest[0]
-
-    def weight(self, path: tuple[Path, ...], at: int) -> float:
-        total = 0.0
-        for ids in path:
-            at, _, w = next(arc for arc in self.arcs[at] if arc[1] == ids)
-            total += w
-        return total
+        return b"".join(map(self.data.__getitem__, ids)).decode().replace(SPACE, " ")[1:]
+
+
+class Lattices:
+    """All ways to cut each of some words, as one graph.
+
+    A node is a place in a word, an arc a piece from there. Nodes are numbered from the words' ends
+    to their beginnings, ``end`` is behind all words, and a node's arcs stand together.
+    """
+
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        lengths = np.array([len(w) for w in words], np.int64)
+        self.end = size = len(codes)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(size)
+        number = np.empty(size, np.int64)
+        number[np.argsort(left, kind="stable")] = np.arange(size)
+        self.roots = number[np.cumsum(lengths) - lengths]
+
+        start, long, piece = self._pieces(codes, left, vocabulary)
+        begin = number[start]
+        order = np.argsort(begin, kind="stable")
+        begin, start, long, self.piece = begin[order], start[order], long[order], piece[order]
+        inside = long < left[start]
+        self.to = np.where(inside, number[np.where(inside, start + long, 0)], size)
+        self.first = np.searchsorted(begin, np.arange(size + 1))
+
+        # The log of the total weight from each node to the end of its word.
+        weights = vocabulary.weights_of(self.piece)
+        rest = np.zeros(size + 1)
+        for low, high in pairwise(np.cumsum(np.bincount(left)).tolist()):
+            if low < high:
+                a, b = self.first[low], self.first[high]
+                rest[low:high] = np.logaddexp.reduceat(weights[a:b] + rest[self.to[a:b]], self.first[low:high] - a)
+        self.log_share = weights + rest[self.to] - rest[begin]
+        # Node n's arcs divide the stretch from n to n + 1 by their shares.
+        bounds = np.minimum(np.cumsum(np.exp(self.log_share)), begin + 1.0)
+        bounds[self.first[1:] - 1] = np.arange(1, size + 1)
+        self.bounds = np.maximum.accumulate(bounds)
+
+    @staticmethod
+    def _pieces(codes: np.ndarray, left: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+        """Where each piece begins that fits into a word, its length and its number."""
+        at, node, long = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+        found = []
+        while len(at):
+            step = node << CODE | codes[at + long]
+            place = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            known = vocabulary.steps[place] == step
+            at, node, long = at[known], vocabulary.nodes[place[known]], long + 1
+            piece = vocabulary.ending[node]
+            whole = piece >= 0
+            found.append((at[whole], np.full(int(whole.sum()), long), piece[whole]))
+            if long == 1:
+                spelled = np.ones(len(codes), bool)
+                spelled[at[whole]] = False
+                spelled = np.flatnonzero(spelled)
+                found.append((spelled, np.ones(len(spelled), np.int64), vocabulary.size + codes[spelled]))
+            more = left[at] > long
+            at, node = at[more], node[more]
+        return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
+    def draw(self, roots: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A path for each word by its probability: all arcs in a row, and where each word's begin."""
+        word, at, steps = np.arange(len(roots)), roots, []
+        lengths = np.zeros(len(roots), np.int64)
+        while len(at):
+            # Just under 1, so that a sum with a large node number is not rounded up to the next node.
+            arc = np.searchsorted(self.bounds, at + noise.random(len(at)) * (1 - 1e-8), side="right")
+            steps.append((word, arc))
+            lengths[word] += 1
+            at = self.to[arc]
+            on = at < self.end
+            word, at = word[on], at[on]
+        begins = np.cumsum(lengths) - lengths
+        arcs = np.empty(int(lengths.sum()), np.int64)
+        for i, (word, arc) in enumerate(steps):
+            arcs[begins[word] + i] = arc
+        return arcs, begins
+
+    def draw_other(self, root: int, out: list[list[int]], noise: np.random.Generator) -> list[int]:
+        """A path for one word that is not in ``out``, by its share among those."""
+        taken = [(other, math.exp(self.log_share[other].sum())) for other in out]
+        at, path = root, []
+        while at < self.end:
+            low, high = self.first[at], self.first[at + 1]
+            shares = np.exp(self.log_share[low:high])
+            rest = shares.copy()
+            for other, share in taken:
+                rest[other[len(path)] - low] -= share
+            sums = np.cumsum(np.maximum(rest, 0))
+            pick = min(int(np.searchsorted(sums, noise.random() * sums[-1], side="right")), int(high - low) - 1)
+            taken = [(other, share / shares[pick]) for other, share in taken if other[len(path)] == low + pick]
+            path.append(int(low + pick))
+            at = self.to[path[-1]]
+        return path
 
 
 class Sample(NamedTuple):
     """One segmentation. ``inclusion`` is the chance that a sample of this size would hold it."""
 
-    ids: list[int]
+    pieces: np.ndarray
     log_probability: float
     perturbed: float
     inclusion: float
@@ -129,31 +191,29 @@ def below(limit: float, locations: np.ndarray, noise: np.ndarray) -> np.ndarray:
     return -np.logaddexp(-limit, np.log(-np.log(noise)) - locations)
 
 
-def sampled(text: str, vocabulary: Vocabulary, lattices: dict[str, Lattice], k: int, seed: int) -> list[Sample]:
-    """Up to ``k`` different segmentations of ``text``, fewer if it has fewer; the same for the same seed."""
-    uniform = random.Random(seed).random
-    words = []
-    for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
-        if word not in lattices:
-            if len(lattices) >= REMEMBERED:
-                lattices.clear()
-            lattices[word] = Lattice(word, vocabulary)
-        words.append(lattices[word])
+def words_of(text: str) -> list[str]:
+    """The words of ``text``, each with the space before it; the text itself has one in front."""
+    return [SPACE + word for word in text.replace(SPACE, " ").split(" ")]
+
+
+def sampled(roots: np.ndarray, lattices: Lattices, k: int, seed: int) -> list[Sample]:
+    """Up to ``k`` different segmentations of the words at ``roots``, fewer if there are fewer; the same for the same seed."""
     noise = np.random.default_rng(seed)
     order = count()
-    # A branch: all paths that begin like ``chosen``, and at the next word take none of ``out``.
-    queue = [(float(np.log(-np.log(1 - noise.random()))), next(order), [], 0.0, [], 1.0)]
-    found: list[tuple[list, float, float]] = []
-    while queue and len(found) <= k:
-        top, _, chosen, before, out, left = heapq.heappop(queue)
-        begin = len(chosen)
-        drawn = [word.draw_any(uniform) for word in words[begin:]]
+    # A branch: all paths that begin with the arcs ``chosen``, and at the next word take none of ``out``.
+    queue = [(float(np.log(-np.log(1 - noise.random()))), next(order), np.zeros(0, np.int64), 0, 0.0, [], 1.0)]
+    found: list[tuple[np.ndarray, float, float]] = []
+    while queue and len(found) < k:
+        top, _, chosen, begin, before, out, left = heapq.heappop(queue)
         if out:
-            drawn[0] = words[begin].draw(out, uniform)
-        chosen = chosen + [path for path, _ in drawn]
-        shares = np.array([share for _, share in drawn])
+            other = lattices.draw_other(int(roots[begin]), out, noise)
+            arcs, begins = lattices.draw(roots[begin + 1 :], noise)
+            arcs, begins = np.concatenate([other, arcs]), np.concatenate([[0], begins + len(other)])
+        else:
+            arcs, begins = lattices.draw(roots[begin:], noise)
+        shares = np.add.reduceat(lattices.log_share[arcs], begins)
         reached = before + np.cumsum(shares)
-        found.append((chosen, float(reached[-1]), -top))
+        found.append((np.concatenate([chosen, arcs]), float(reached[-1]), -top))
         # At each word, all paths that turn off there form a branch of their own.
         others = -np.expm1(shares)
         others[0] = left - math.exp(shares[0])
@@ -162,13 +222,12 @@ def sampled(text: str, vocabulary: Vocabulary, lattices: dict[str, Lattice], k:
         values = below(-top, starts + np.log(others[turns]), 1 - noise.random(len(turns)))
         for i in np.argsort(-values)[: k + 1 - len(found)].tolist():
             turn = int(turns[i])
-            without = [*(out if turn == 0 else []), drawn[turn][0]]
-            heapq.heappush(queue, (-float(values[i]), next(order), chosen[: begin + turn], float(starts[i]), without, float(others[turn])))
-    bar = found[k][2] if len(found) > k else -math.inf
-    return [
-        Sample([x for path in chosen for ids in path for x in ids], p, g, -math.expm1(-math.exp(min(700.0, p - bar))))
-        for chosen, p, g in found[:k]
-    ]
+            stop = begins[turn + 1] if turn + 1 < len(begins) else len(arcs)
+            without = [*(out if turn == 0 else []), arcs[begins[turn] : stop].tolist()]
+            onward = np.concatenate([chosen, arcs[: begins[turn]]])
+            heapq.heappush(queue, (-float(values[i]), next(order), onward, begin + turn, float(starts[i]), without, float(others[turn])))
+    bar = -queue[0][0] if queue else -math.inf
+    return [Sample(lattices.piece[arcs], p, g, -math.expm1(-math.exp(min(700.0, p - bar)))) for arcs, p, g in found]
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2) -> DataFrame:
@@ -182,12 +241,17 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2) -> DataF
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, lattices = Vocabulary(shared.value), {}
-        for batch in slices(batches, 50):
+        vocabulary = Vocabulary(shared.value)
+        for batch in slices(batches, 200):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = sampled(text, vocabulary, lattices, k, zlib.crc32(str(doc_id).encode()))
-                rows += [(doc_id, i, np.array(s.ids, np.int32), s.log_probability, s.inclusion, vocabulary.decode(s.ids) == text) for i, s in enumerate(found)]
+            split = [words_of(text) for text in batch.column(1).to_pylist()]
+            places = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
+            lattices = Lattices(list(places), vocabulary)
+            for doc_id, text, words in zip(*(c.to_pylist() for c in batch.columns), split, strict=True):
+                roots = lattices.roots[[places[word] for word in words]]
+                for i, s in enumerate(sampled(roots, lattices, k, zlib.crc32(str(doc_id).encode()))):
+                    ids = vocabulary.ids(s.pieces)
+                    rows.append((doc_id, i, ids, s.log_probability, s.inclusion, vocabulary.decode(ids.tolist()) == text))
             types = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "ids", "log_probability", "inclusion", "restored"])

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from coursegrid.llm.sampled_pieces import SPACE, Lattice, Vocabulary, sampled, sampled_segmentations
+from coursegrid.llm.sampled_pieces import SPACE, Lattices, Vocabulary, sampled, sampled_segmentations, words_of
 from tests.llm.rows import SCHEMA, docs
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -16,20 +16,28 @@ def vocabulary():
         return Vocabulary(file.read())
 
 
-def all_paths(lattice, at=0):
-    if at == lattice.size:
+def all_paths(word, vocabulary):
+    """Every way to cut ``word``, with its log weight."""
+    if not word:
         return [((), 0.0)]
-    return [((*ids, *rest), w + r) for j, ids, w in lattice.arcs[at] for rest, r in all_paths(lattice, j)]
+    numbers = {data.decode(): i for i, data in enumerate(vocabulary.data) if data and i not in vocabulary.bytes.values()}
+    return [
+        ((numbers[word[:n]], *rest), vocabulary.weights[numbers[word[:n]]] + weight)
+        for n in range(1, len(word) + 1)
+        if word[:n] in numbers
+        for rest, weight in all_paths(word[n:], vocabulary)
+    ]
 
 
 def test_samples_follow_the_law_of_draws_without_replacement(vocabulary):
-    parts = [all_paths(Lattice(SPACE + word, vocabulary)) for word in ("the", "an")]
+    parts = [all_paths(SPACE + word, vocabulary) for word in ("the", "an")]
+    lattices = Lattices(words_of("the an"), vocabulary)
     joint = {(*a, *b): math.exp(x + y) for a, x in parts[0] for b, y in parts[1]}
     total = sum(joint.values())
     chance = {path: p / total for path, p in joint.items()}
     runs, first, second = 6000, Counter(), Counter()
     for seed in range(runs):
-        one, two = (tuple(s.ids) for s in sampled("the an", vocabulary, {}, 2, seed))
+        one, two = (tuple(s.pieces.tolist()) for s in sampled(lattices.roots, lattices, 2, seed))
         assert one != two
         first[one] += 1
         second[two] += 1
