@@ -64,17 +64,13 @@ def growth_streaks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     islands = steps.withColumn(
         "_island", F.sum(F.when(~F.col("_step"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    runs = (
-        islands.filter("_step")
-        .groupBy(*keys, "_island")
-        .agg(F.count(F.lit(1)).alias("_len"), F.max("year").alias("_end"))
+    runs = islands.groupBy(*keys, "_island").agg(
+        F.count_if("_step").alias("_len"), F.max(F.when(F.col("_step"), F.col("year"))).alias("_end")
     )
     best = runs.groupBy(*keys).agg(F.max(F.struct("_len", "_end")).alias("_best"))
-    all_keys = df.select(*keys).distinct()
-    out = all_keys.join(best, list(keys), "left")
-    return out.select(
+    return best.select(
         *keys,
-        F.coalesce(F.col("_best._len"), F.lit(0)).cast("int").alias("longest_streak"),
+        F.col("_best._len").cast("int").alias("longest_streak"),
         F.col("_best._end").cast("int").alias("streak_end_year"),
     )
 
@@ -103,13 +99,17 @@ def linear_trend(df: DataFrame, keys: Sequence[str], value: str, min_points: int
     keeps the sums of squares small and the slope numerically stable; predictions are best made
     as ``mean_value + slope * (year - mean_year)``, which avoids cancelling large terms.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("year").alias("_my"),
-        F.avg(F.col(value).cast("double")).alias("_mv"),
-        F.max("year").alias("last_year"),
+    own = Window.partitionBy(*keys)
+    stats = df.select(
+        *keys,
+        "year",
+        value,
+        F.count(F.lit(1)).over(own).alias("n"),
+        F.avg("year").over(own).alias("_my"),
+        F.avg(F.col(value).cast("double")).over(own).alias("_mv"),
+        F.max("year").over(own).alias("last_year"),
     )
-    centred = df.join(stats, list(keys)).select(
+    centred = stats.select(
         *keys,
         "n",
         "last_year",

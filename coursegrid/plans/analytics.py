@@ -5,14 +5,21 @@ Each function takes a ``SparkSession`` and the tables folder and returns a lazy
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from coursegrid.functions.text import WEEKDAYS, is_digits, nz, term_season
 from coursegrid.operators import analyses, filters, graph, rankings, series
 from coursegrid.operators.yearly import weekday_counts
 from coursegrid.sources.tables import class_sections, read_table, schedule_of
 
+#: Runs of characters with the Unicode property White_Space.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+
 
 def _schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule_of(class_sections(spark, tables_dir))
@@ -31,6 +38,24 @@ def department_distinct_courses_yearly(spark: SparkSession, tables_dir: str) ->
     )
 
 
+@F.pandas_udf(StringType())
+def _folded_name(names: pd.Series) -> pd.Series:
+    """Names in one Unicode form (NFC), with single spaces and in lower case."""
+    composed = names.map(lambda name: unicodedata.normalize("NFC", name))
+    return composed.str.replace(WHITE_SPACE, " ", regex=True).str.strip(" ").map(str.lower)
+
+
+def normalized_course_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per year and course name, with names merged that differ only in case, spacing or Unicode form.
+
+    Spark has no function for Unicode forms, so Python folds the names, once the rows are summed by
+    year and raw name. ``name_variants`` counts the raw names merged; blank names are left out.
+    """
+    named = _course_yearly(spark, tables_dir).withColumn("course_name_norm", _folded_name("course_name"))
+    merged = named.where("course_name_norm != ''").groupBy("year", "course_name_norm")
+    return merged.agg(F.sum("students").alias("students"), F.count(F.lit(1)).cast("int").alias("name_variants"))
+
+
 def top_courses_by_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten course names with the most students in each year, ties included."""
     yearly = _course_yearly(spark, tables_dir)
@@ -237,9 +262,9 @@ def weekday_day_part_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrollment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students totalled over every combination of year, day part and building."""
-    rows = filters.timed_rows(_schedule(spark, tables_dir))
-    cube = rows.cube("year", "day_part", "building").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.sum("enrolled_n").alias("students")
+    yearly = analyses.DAY_PART_ENROLLMENT.yearly(_schedule(spark, tables_dir))
+    cube = yearly.cube("year", "day_part", "building").agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.sum("students").alias("students")
     )
     return cube.select("grouping_id", "year", "day_part", "building", "students")
 
@@ -263,11 +288,11 @@ def department_code_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_offerings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sections per year rolled up from department to college to year to all."""
-    rows = filters.department_rows(_schedule(spark, tables_dir)).select("year", "department")
+    rows = analyses.DEPARTMENT_OFFERINGS.yearly(_schedule(spark, tables_dir))
     depts = read_table(spark, tables_dir, "departments").select("dept_code", "college")
     coded = rows.join(depts, _clean_code("department") == F.col("dept_code"), "left")
     rolled = coded.rollup("year", "college", "dept_code").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("offerings")
+        F.grouping_id().alias("_gid"), F.coalesce(F.sum("offerings"), F.lit(0)).alias("offerings")
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
     return rolled.select(level.cast("int").alias("level"), "year", "college", "dept_code", "offerings")

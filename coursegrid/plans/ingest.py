@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegrid import storage
+from coursegrid.functions.text import term_year
 from coursegrid.schema import SCHEDULE_FIELDS
 from coursegrid.sources import lines as raw_lines
 from coursegrid.sources.tables import read_table
@@ -52,55 +53,44 @@ def quarantine_schedule_lines(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 INGESTED_COLUMNS = ["file_name", "line_no", "landed_at", *SCHEDULE_FIELDS]
+INGESTED_SCHEMA = (
+    "file_name string, line_no long, landed_at timestamp, " + ", ".join(f"{c} string" for c in SCHEDULE_FIELDS) + ", run string, year int"
+)
 
 
-def ingested_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The parsed schedule table built by :func:`ingest_landed_files` (every committed run)."""
-    if not storage.path_exists(spark, f"{table_dir}/runs"):
-        return spark.createDataFrame([], _ingested_schema(spark))
-    return spark.read.parquet(f"{table_dir}/runs/run=*/data").select(*INGESTED_COLUMNS)
-
-
-def _ingested_lines(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    if not storage.path_exists(spark, f"{table_dir}/runs"):
-        return None
-    return spark.read.parquet(f"{table_dir}/runs/run=*/data").select("file_name", "line_no")
+def ingested_runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The lines of every committed run, with ``run`` and ``year`` (NULL: none), by which they are stored."""
+    runs = f"{table_dir}/runs"
+    if not storage.path_exists(spark, runs):
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(runs)
 
 
-def _ingested_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("landed_at", T.TimestampType()),
-            *[T.StructField(c, T.StringType()) for c in SCHEDULE_FIELDS],
-        ]
-    )
+def ingested_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The parsed schedule table built by :func:`ingest_landed_files` (every committed run)."""
+    return ingested_runs(spark, table_dir).select(*INGESTED_COLUMNS)
 
 
 def ingest_landed_files(spark: SparkSession, landed: DataFrame, table_dir: str) -> DataFrame:
     """Appends every line not yet ingested, from its first delivery, to the table.
 
-    Each run writes its parsed lines and the list of file names it took into one staging folder
-    and commits both with a single rename into ``<table_dir>/runs``. A run that stops before the
+    Each run writes its parsed lines into a staging folder and commits them with a single rename
+    into ``<table_dir>/runs``. A run that stops before the
     rename leaves nothing visible, so rerunning it neither loses nor repeats a file; a committed
     run's lines keep later runs from taking a redelivery, while further lines of the same file are
     still taken. Returns the whole table.
     """
-    done = _ingested_lines(spark, table_dir)
-    fresh = landed if done is None else raw_lines.untaken_lines(landed, done)
+    fresh = landed
+    if storage.path_exists(spark, f"{table_dir}/runs"):
+        fresh = raw_lines.untaken_lines(landed, ingested_runs(spark, table_dir).select("file_name", "line_no"))
     first = raw_lines.first_deliveries(fresh)
     parsed = raw_lines.split_lines(first, keep=["file_name", "line_no", "landed_at"])
-    data = parsed.select(*INGESTED_COLUMNS)
-    files = first.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    data = parsed.select(*INGESTED_COLUMNS, term_year("term").alias("year"))
 
     run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     final = f"{table_dir}/runs/run={run_id}"
     staged = f"{table_dir}/_staging/run={run_id}"
-    data.write.mode("errorifexists").parquet(f"{staged}/data")
-    files.write.mode("errorifexists").parquet(f"{staged}/files")
+    data.write.mode("errorifexists").partitionBy("year").parquet(staged)
     storage.publish(spark, staged, final)
     return ingested_table(spark, table_dir)
 

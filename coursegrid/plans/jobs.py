@@ -1,10 +1,10 @@
 """Whole schedule jobs: landed files in, yearly and year-over-year text reports out.
 
 A job reads the landed lines once, keeps each file's latest delivery, splits the lines by
-position and computes its analysis. The yearly table is written once as Parquet in the job's
-work folder; the change table and both text reports are derived from that small table, so the
-raw lines are scanned a single time. Every output folder is refused if it exists and appears only
-when complete, so a rerun after a stop never finds stale or partial reports.
+position and computes its analysis. The yearly table is written once as Parquet in a work folder
+of the run's own; the change table and both text reports are derived from that small table, so the
+raw lines are scanned a single time. A job's output folder is refused if it exists and appears with
+all its reports in one rename, so a job that stopped can be run again into the same folder.
 """
 
 from __future__ import annotations
@@ -33,46 +33,63 @@ def landed_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*SCHEDULE_FIELDS)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet on shared storage and returns a DataFrame reading it back.
+def read_schedule_files(spark: SparkSession, path: str) -> DataFrame:
+    """The eleven schedule fields of every line of the exported text files at ``path``.
+
+    ``path`` may name a file, a folder or a pattern. Lines are split as landed ones are: on every
+    comma, without quoting; missing fields are NULL and fields past the eleventh are ignored.
+    """
+    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    return raw_lines.split_lines(lines, keep=[]).select(*SCHEDULE_FIELDS)
+
+
+def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet in a new folder on shared storage and returns a DataFrame reading it back.
 
     This cuts the lineage: later stages and recomputations after a lost executor start from the
     written files rather than from the raw input.
     """
-    staged = storage.staging_path(path)
-    df.write.mode("errorifexists").parquet(staged)
-    storage.publish(spark, staged, path)
-    return spark.read.parquet(path)
+    path = storage.new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Writes each ``[key, value]`` table as the text report ``out_dir/<name>``.
+
+    Rows whose key holds a tab or line break are listed in ``<name>_unwritable`` (Parquet). All
+    reports are written to a hidden folder first, which becomes ``out_dir`` in one rename.
+    """
+    storage.refuse_existing(spark, out_dir)
+    staged = storage.staging_path(out_dir)
+    for name, table in tables.items():
+        reports.write_text_report(spark, table, f"{staged}/{name}", f"{staged}/{name}_unwritable")
+    storage.publish(spark, staged, out_dir)
 
 
 def run_analysis(
     spark: SparkSession, schedule: DataFrame, analysis: Analysis, out_dir: str
 ) -> DataFrame:
-    """Computes one analysis and writes its yearly and change reports under ``out_dir``.
+    """Computes one analysis and writes its yearly and change reports as the new folder ``out_dir``.
 
-    Writes ``<name>_yearly`` and ``<name>_change`` text folders, plus ``<...>_unwritable``
-    Parquet folders listing rows whose key holds a tab or line break. Returns the change table.
+    Returns the change table.
     """
-    yearly_dir = f"{out_dir}/{analysis.yearly_name}"
-    change_dir = f"{out_dir}/{analysis.change_name}"
-    storage.refuse_existing(spark, yearly_dir, change_dir)
-    yearly = _materialize(spark, analysis.yearly(schedule), f"{out_dir}/_work/{analysis.yearly_name}")
+    storage.refuse_existing(spark, out_dir)
+    yearly = _materialize(spark, analysis.yearly(schedule), analysis.yearly_name)
     change = analysis.change(yearly)
-    reports.write_text_report(
-        spark,
-        reports.labelled(yearly, analysis.dims, analysis.measure, change=False),
-        yearly_dir,
-        f"{yearly_dir}_unwritable",
-    )
-    reports.write_text_report(
-        spark,
-        reports.labelled(change, analysis.dims, "delta", change=True),
-        change_dir,
-        f"{change_dir}_unwritable",
-    )
+    tables = {
+        analysis.yearly_name: reports.labelled(yearly, analysis.dims, analysis.measure, change=False),
+        analysis.change_name: reports.labelled(change, analysis.dims, "delta", change=True),
+    }
+    publish_reports(spark, tables, out_dir)
     return change
 
 
+def run_schedule_files(spark: SparkSession, path: str, analysis: str, out_dir: str) -> DataFrame:
+    """One analysis, named as in ``operators.analyses``, over the exported text files at ``path``."""
+    return run_analysis(spark, read_schedule_files(spark, path), BY_NAME[analysis], out_dir)
+
+
 def _run_landed(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or storage.new_run_folder(spark, f"run_{name}")
     return run_analysis(spark, landed_schedule(spark, tables_dir), BY_NAME[name], out_dir)
@@ -139,46 +156,32 @@ def run_all_schedule_reports(
     that copy, so the raw lines are read a single time for all ten reports.
     """
     out_dir = out_dir or storage.new_run_folder(spark, "run_all_schedule_reports")
-    storage.refuse_existing(
-        spark, *[f"{out_dir}/{n}" for a in ANALYSES for n in (a.yearly_name, a.change_name)]
-    )
-    schedule = _materialize(spark, landed_schedule(spark, tables_dir), f"{out_dir}/_work/schedule")
-    yearly_tables = {
-        a.name: _materialize(spark, a.yearly(schedule), f"{out_dir}/_work/{a.yearly_name}")
-        for a in ANALYSES
-    }
+    storage.refuse_existing(spark, out_dir)
+    schedule = _materialize(spark, landed_schedule(spark, tables_dir), "schedule")
+    yearly_tables = {a.name: _materialize(spark, a.yearly(schedule), a.yearly_name) for a in ANALYSES}
+    tables = {}
     for a in ANALYSES:
         yearly = yearly_tables[a.name]
-        reports.write_text_report(
-            spark,
-            reports.labelled(yearly, a.dims, a.measure, change=False),
-            f"{out_dir}/{a.yearly_name}",
-        )
-        reports.write_text_report(
-            spark,
-            reports.labelled(a.change(yearly), a.dims, "delta", change=True),
-            f"{out_dir}/{a.change_name}",
-        )
+        tables[a.yearly_name] = reports.labelled(yearly, a.dims, a.measure, change=False)
+        tables[a.change_name] = reports.labelled(a.change(yearly), a.dims, "delta", change=True)
+    publish_reports(spark, tables, out_dir)
     return all_report_rows(schedule, yearly_tables)
 
 
 def _write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None, change: bool) -> DataFrame:
     kind = "change" if change else "yearly"
     out_dir = out_dir or storage.new_run_folder(spark, f"write_{kind}_reports")
+    storage.refuse_existing(spark, out_dir)
     schedule = schedule_of(class_sections(spark, tables_dir))
-    written = []
+    tables = {}
     for a in ANALYSES:
         name = a.change_name if change else a.yearly_name
         table = a.yearly(schedule)
-        table = a.change(table) if change else table
         # Written once, then read for both the text report and the list of unwritable keys.
-        table = _materialize(spark, table, f"{out_dir}/_work/{name}")
-        value = "delta" if change else a.measure
-        path = f"{out_dir}/{name}"
-        reports.write_text_report(
-            spark, reports.labelled(table, a.dims, value, change), path, f"{path}_unwritable"
-        )
-        written.append(reports.read_text_report(spark, path).select(F.lit(name).alias("report"), "key", "value"))
+        table = _materialize(spark, a.change(table) if change else table, name)
+        tables[name] = reports.labelled(table, a.dims, "delta" if change else a.measure, change)
+    publish_reports(spark, tables, out_dir)
+    written = [reports.read_text_report(spark, f"{out_dir}/{n}").select(F.lit(n).alias("report"), "key", "value") for n in tables]
     return reduce(DataFrame.unionByName, written)
 
 

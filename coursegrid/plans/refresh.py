@@ -17,21 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegrid import storage
-from coursegrid.functions.text import term_year
 from coursegrid.operators.analyses import ANALYSES
 from coursegrid.plans import ingest
 from coursegrid.schema import SCHEDULE_FIELDS
 
 
-def _ingested_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    runs = f"{state_dir}/schedule/runs"
-    if not storage.path_exists(spark, runs):
-        return None
-    data = spark.read.parquet(f"{runs}/run=*/data")
-    run = F.regexp_extract(F.input_file_name(), r"/run=([^/]+)/", 1)
-    return data.withColumn("_run", run)
-
-
 def _refreshed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/refreshed"
     if not storage.path_exists(spark, path):
@@ -42,18 +32,18 @@ def _refreshed(spark: SparkSession, state_dir: str) -> DataFrame | None:
 def refresh_yearly_tables(spark: SparkSession, landed: DataFrame, state_dir: str) -> DataFrame:
     """Ingests ``landed`` lines and refreshes the stored yearly tables; returns their rows."""
     ingest.ingest_landed_files(spark, landed, f"{state_dir}/schedule")
-    lines = _ingested_runs(spark, state_dir)
     done = _refreshed(spark, state_dir)
-    pending = lines if done is None else lines.join(done, lines["_run"] == done["run"], "left_anti")
+    known = set() if done is None else {r.run for r in done.collect()}
     # Runs not yet refreshed: normally just this one, a few more after a stop.
-    pending_runs = [r[0] for r in pending.select("_run").distinct().collect()]
+    runs = [name.removeprefix("run=") for name in storage.child_names(spark, f"{state_dir}/schedule/runs")]
+    pending_runs = [r for r in runs if r not in known]
+    lines = ingest.ingested_runs(spark, f"{state_dir}/schedule")
     # The touched years are a handful of calendar years, collected as a short list.
-    years = [
-        r[0]
-        for r in pending.select(term_year("term").alias("y")).filter("y IS NOT NULL").distinct().collect()
-    ]
+    touched = lines.where(F.col("run").isin(pending_runs)).select("year").distinct()
+    years = [r.year for r in touched.where("year is not null").collect()]
     if years:
-        schedule = lines.select(*SCHEDULE_FIELDS).filter(term_year("term").isin(years))
+        # Lines are stored by year, so only those of the touched years are read.
+        schedule = lines.where(F.col("year").isin(years)).select(*SCHEDULE_FIELDS)
         for a in ANALYSES:
             fresh = a.yearly(schedule).filter(F.col("year").isin(years))
             (

@@ -68,8 +68,8 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
 
 def staging_path(final_path: str) -> str:
     """A hidden sibling of ``final_path`` that readers of the parent folder skip."""
-    parent, _, name = final_path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    parent, slash, name = final_path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_staging-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def publish(spark: SparkSession, staged: str, final_path: str) -> None:

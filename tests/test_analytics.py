@@ -2,6 +2,7 @@ import pytest
 
 from coursegrid.plans import analytics
 from coursegrid.plans import analytics_sql as sql
+from coursegrid.schema import SCHEDULE_FIELDS, SCHEDULE_SCHEMA
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -50,3 +51,12 @@ def test_forecast_matches_sql(spark, request, which):
         assert last == w_last
         assert slope == pytest.approx(w_slope, rel=1e-9, abs=1e-9)
         assert forecast == pytest.approx(w_forecast, rel=1e-9, abs=1e-9 * max(1.0, abs(slope)) * 100)
+
+
+def test_names_that_differ_in_form_only_are_merged(spark, tmp_path):
+    names = ["Caf\u00e9 Talk", " CAFE\u0301\u00a0\t talk ", "caf\u00e9 talk", "Cafe Talk", "\u2003", None]
+    row = {c: "" for c in SCHEDULE_FIELDS} | {"term": "Fall 2014", "enrolled": "3"}
+    rows = [tuple((row | {"course_name": name})[c] for c in SCHEDULE_FIELDS) for name in [*names, names[0]]]
+    spark.createDataFrame(rows, SCHEDULE_SCHEMA).write.parquet(f"{tmp_path}/class_sections.parquet")
+    got = {tuple(r) for r in analytics.normalized_course_enrollment(spark, str(tmp_path)).collect()}
+    assert got == {(2014, "caf\u00e9 talk", 12, 3), (2014, "cafe talk", 3, 1)}

@@ -1,11 +1,15 @@
+import glob
 import os
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursegrid.operators.analyses import ANALYSES
-from coursegrid.plans import jobs
+from coursegrid.plans import ingest, jobs, refresh
 from coursegrid.plans import schedule_reports_sql as sql
+from coursegrid.sources.tables import read_table
 from tests.compare import duckdb_rows, normalized
 
 YEARLY_SQL = {
@@ -38,8 +42,6 @@ def test_yearly_reports_round_trip(spark, request, which):
             want_rows.append((a.yearly_name, row[0], dims[0], dim2, float(row[-1])))
     assert got == normalized(want_rows)
     assert len(written) == len(back)
-    # Every written value reads back to the same number as the typed table holds.
-    assert all(float(r.value) == float(r.value) for r in written)
 
 
 def test_unwritable_keys_are_listed(spark, odd_dir):
@@ -74,17 +76,73 @@ def test_change_report_lines(spark, odd_dir):
     }
     got = {(r.key, r.value) for r in by_report["department_offerings_change"]}
     assert got == want_lines
-    # Lines in each written folder are in key-byte order.
-    text = spark.read.text(out + "/department_offerings_change").collect()
-    assert len(text) == len(want_lines)
+    # Lines in each written folder are in key-byte order, part by part.
+    text = []
+    for part in sorted(glob.glob(out + "/department_offerings_change/part-*")):
+        with open(part, "rb") as file:
+            text += [line.split(b"\t")[0] for line in file.read().splitlines()]
+    assert text == sorted(text) and len(text) == len(want_lines)
+
+
+@pytest.mark.parametrize("stop_at", range(3))
+def test_a_stopped_job_can_run_again_into_its_folder(spark, odd_dir, monkeypatch, stop_at):
+    out = tempfile.mkdtemp(prefix="reports-") + "/offerings"
+    steps = {"left": stop_at}
+
+    def stopping(function):
+        def run(*args, **kwargs):
+            if steps["left"] == 0:
+                raise RuntimeError("stopped")
+            steps["left"] -= 1
+            return function(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.reports, "write_text_report", stopping(jobs.reports.write_text_report))
+        patched.setattr(jobs.storage, "publish", stopping(jobs.storage.publish) if stop_at == 2 else jobs.storage.publish)
+        with pytest.raises(RuntimeError):
+            jobs.run_department_offerings(spark, odd_dir, out)
+    assert not os.path.exists(out)
+    jobs.run_department_offerings(spark, odd_dir, out)
+    names = ["department_offerings_change", "department_offerings_yearly"]
+    assert sorted(os.listdir(out)) == sorted(n + end for n in names for end in ("", "_unwritable"))
+
+
+def test_all_reports_list_what_text_cannot_hold(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="reports-") + "/all"
+    rows = Counter(r.report for r in jobs.run_all_schedule_reports(spark, odd_dir, out).select("report").collect())
+    for name, expected in rows.items():
+        assert spark.read.text(f"{out}/{name}").count() + spark.read.parquet(f"{out}/{name}_unwritable").count() == expected
+
+
+def test_job_over_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    lines = [
+        "SL1,10001,A,Fall 2014,CS,Alder 1,MWF,9:00AM - 9:50AM,Logic,10,20",
+        "SL2,10001,A,Fall 2015,CS,Alder 1,MWF,9:00AM - 9:50AM,Logic,15,20,one more\r",
+        "SL3,10001,A,Fall 2015",
+        "",
+        'SL4,10001,A,Fall 2015,CS,Alder 1,MWF,9:00AM - 9:50AM,"Logic, again",5,20',
+    ]
+    with open(folder + "/export.csv", "w", newline="") as file:
+        file.write("\n".join(lines))
+    fields = {r.col0: r for r in jobs.read_schedule_files(spark, folder).collect()}
+    assert set(fields) == {"SL1", "SL2", "SL3", "SL4"}
+    assert fields["SL2"].capacity == "20" and fields["SL3"].department is None
+    assert (fields["SL4"].course_name, fields["SL4"].enrolled, fields["SL4"].capacity) == ('"Logic', ' again"', "5")
+    change = jobs.run_schedule_files(spark, folder, "seat_utilization", folder + "-out").collect()
+    assert [(r.year_from, r.course_id, round(r.delta, 9)) for r in change] == [(2014, "10001", 0.25)]
 
 
-def test_ingestion_is_the_same_in_one_run_or_several(spark, odd_dir):
-    from pyspark.sql import functions as F
+def test_lines_of_files_landed_once_are_not_shuffled(spark, odd_dir):
+    parsed = ingest.parse_schedule_lines(spark, odd_dir)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    once = plan[plan.index("Union") :].split("HashAggregate")[0].split("SortAggregate")[0]
+    assert "LeftAnti" in once and "Exchange hashpartitioning" not in once
 
-    from coursegrid.plans import ingest
-    from coursegrid.sources.tables import read_table
 
+def test_ingestion_is_the_same_in_one_run_or_several(spark, odd_dir):
     lines = read_table(spark, odd_dir, "schedule_lines")
     starts = sorted(r[0] for r in lines.filter(F.col("line_no") == 1).select("landed_at").collect())
     cuts = [starts[len(starts) // 3], starts[2 * len(starts) // 3]]
@@ -102,3 +160,19 @@ def test_ingestion_is_the_same_in_one_run_or_several(spark, odd_dir):
     again = ingest.ingest_landed_files(spark, parts[-1], split).collect()
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, once))
     assert sorted(map(tuple, again)) == sorted(map(tuple, once))
+
+
+def test_refresh_is_the_same_in_one_run_or_after_a_stop(spark, odd_dir, monkeypatch):
+    lines = read_table(spark, odd_dir, "schedule_lines")
+    once = refresh.refresh_yearly_tables(spark, lines, tempfile.mkdtemp(prefix="refresh-")).collect()
+    state = tempfile.mkdtemp(prefix="refresh-")
+    refresh.refresh_yearly_tables(spark, lines.where("line_no % 2 = 0"), state)
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "ANALYSES", [None])
+        with pytest.raises(AttributeError):
+            refresh.refresh_yearly_tables(spark, lines, state)
+    again = refresh.refresh_yearly_tables(spark, lines, state).collect()
+    assert normalized(map(tuple, again)) == normalized(map(tuple, once))
+    year = ingest.ingested_runs(spark, f"{state}/schedule").where(F.col("year").isin(2014))
+    plan = year._jdf.queryExecution().executedPlan().toString()
+    assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
