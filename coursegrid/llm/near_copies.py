@@ -11,7 +11,9 @@ each. So only those prefixes are joined.
   size, are therefore counted first. They come last in the order, and where one still falls into
   prefixes, its groups are compared with a few leaders only. Most copies of a text are linked that
   way; groups that are still in different classes afterwards are compared in full.
-* Every pair that is left is verified on the whole sets.
+* Most pairs that are left share a passage and little else. The sets' shingles, counted by a few bits
+  of their hashes, bound what two sets can have in common, which rules such pairs out on an eighth of
+  the data. The others are verified on the whole sets.
 
 Sets are compared by 64-bit hashes of their shingles, and groups are told apart by a 64-bit hash.
 """
@@ -178,6 +180,21 @@ def pairs_between_classes(hot: DataFrame, classes: DataFrame) -> DataFrame:
     return both.select(*ordered_pair(F.col("x.set_key"), F.col("y.set_key"))).distinct()
 
 
+def bucket_counts(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall into each bucket, by the low bits of their hashes; about one each."""
+    buckets = 1 << max(len(shingles) - 1, 0).bit_length()
+    found = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.minimum(found, 255).astype(np.uint8).tobytes()
+
+
+def most_common(a: bytes, b: bytes) -> int:
+    """An upper bound of the shingles that two sets with these bucket counts have in common."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    if max(x.max(), y.max()) == 255:
+        return 1 << 62
+    return int(np.minimum(x, y.reshape(-1, len(x)).sum(axis=0)).sum())
+
+
 def candidate_sets(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """The whole set of every group in ``pairs``, computed again from one of its texts."""
 
@@ -186,12 +203,29 @@ def candidate_sets(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> Dat
             keys, found = batch.column(0).to_pylist(), list(shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS))
             # Another text may bear the same doc_id.
             own = [(k, s.astype(np.int64)) for k, s in zip(keys, found, strict=True) if k == set_key(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int64()), pa.array([s for _, s in own], pa.list_(pa.int64()))], ["set_key", "shingles"])
+            counts = pa.array([bucket_counts(s.view(np.uint64)) for _, s in own], pa.binary())
+            columns = [pa.array([k for k, _ in own], pa.int64()), pa.array([len(s) for _, s in own], pa.int32()), counts, pa.array([s for _, s in own], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["set_key", "size", "counts", "shingles"])
 
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = members.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(used, "set_key")
     known = texts(docs).join(wanted, "doc_id").select("set_key", "text")
-    return stored(known.mapInArrow(sets, "set_key long, shingles array<long>"), "candidate-sets")
+    return stored(known.mapInArrow(sets, "set_key long, size int, counts binary, shingles array<long>"), "candidate-sets")
+
+
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are similar enough if they have all in common that their bucket counts allow."""
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, x, y = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            fit = [(100 + PERCENT) * most_common(a, b) >= PERCENT * n for n, a, b in zip(sizes, x, y, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
+
+    first = sets.select(F.col("set_key").alias("a"), F.col("size").alias("m"), F.col("counts").alias("x"))
+    second = sets.select(F.col("set_key").alias("b"), F.col("size").alias("n"), F.col("counts").alias("y"))
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", (F.col("m") + F.col("n")).alias("sizes"), "x", "y")
+    return stored(both.mapInArrow(passing, "a long, b long"), "possible-pairs")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -200,7 +234,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     second = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     similar = 100 * common >= PERCENT * (F.size("x") + F.size("y") - common)
-    edges = pairs.join(first, "a").join(second, "b").where(similar)
+    edges = possible(pairs, sets).join(first, "a").join(second, "b").where(similar)
     return stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
 
 

@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from coursegrid.llm import near_copies
-from coursegrid.llm.near_copies import near_copy_classes, without_near_copies
+from coursegrid.llm.near_copies import bucket_counts, most_common, near_copy_classes, without_near_copies
 from tests.llm.rows import SCHEMA, docs
 
 
@@ -60,6 +61,15 @@ def test_classes_match_brute_force(spark, monkeypatch, hot, frequent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
 
 
+def test_bucket_counts_bound_what_sets_have_in_common():
+    pick = np.random.default_rng(5)
+    pool = pick.integers(0, 1 << 63, 3000, np.uint64)
+    for _ in range(200):
+        a, b = (np.unique(pick.choice(pool, pick.integers(1, 2000))) for _ in range(2))
+        bound = most_common(bucket_counts(a), bucket_counts(b))
+        assert len(np.intersect1d(a, b)) <= bound <= min(len(a), len(b))
+
+
 def test_one_document_of_each_class_stays(spark):
     base = " ".join(f"word{i}" for i in range(60))
     table = docs(spark, [base, base + " more", "other text", None, None]).selectExpr("*", "1 as set_key")
