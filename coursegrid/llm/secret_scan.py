@@ -1,7 +1,7 @@
 """Secrets in texts: known formats, and strings that nothing around them explains.
 
-Known formats are found by pattern. Beyond them, a secret is a long string near a word such as
-"auth" or "key" that cannot be predicted from its surroundings: compressed by zstandard with the
+Known formats are found by pattern. Beyond them, a secret is a long string on a line with a word such
+as "auth" or "key" that cannot be predicted from its surroundings: compressed by zstandard with the
 text around it and common identifiers as dictionary, it costs about as many bytes as it has. Names,
 paths and repeated values compress to a few bytes and are left alone.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,9 +29,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Words that make a string after them, on the same line, worth measuring.
+#: Words that make the long strings on their line worth measuring.
 SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "password", "private", "pwd", "secret", "signature", "token")
-NEARBY = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.I | re.A)
+CONTEXT = re.compile("|".join(SENSITIVE), re.I | re.A)
+#: An equals sign parts a name from its value, except as padding at the end.
+LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+#: The name in NAME=value, which is no secret itself.
+NAME = re.compile(r"(?:[a-z_-]+|[A-Z_-]+)=")
 
 #: Words that code is full of; a string made of them is a name, not a secret.
 IDENTIFIERS = (
@@ -72,17 +78,27 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def novel_spans(text: str, known: list[Span], least: float = 0.8) -> list[Span]:
-    """Strings in a sensitive context, with a digit and a letter, whose novelty is ``least`` or more."""
-    low = text.lower()
+def candidates(text: str) -> Iterator[re.Match]:
+    """All long strings on the lines that have a sensitive word."""
+    low, at = text.lower(), 0
     if not any(word in low for word in SENSITIVE):
-        return []
+        return
+    while word := CONTEXT.search(text, at):
+        end = text.find("\n", word.end())
+        at = len(text) if end < 0 else end
+        yield from LONG.finditer(text, text.rfind("\n", 0, word.start()) + 1, at)
+
+
+def novel_spans(text: str, known: list[Span], least: float = 0.8) -> list[Span]:
+    """Strings in a sensitive context, not only digits or letters, whose novelty is ``least`` or more."""
+    starts, ends = [s.start for s in known], list(accumulate((s.end for s in known), max))
     found = []
-    for m in NEARBY.finditer(text):
-        start, end = m.span(1)
-        value = m[1]
-        plain = value.isdigit() or value.isalpha()
-        if plain or any(start < s.end and s.start < end for s in known):
+    for m in candidates(text):
+        start, end = m.span()
+        value = m[0]
+        before = bisect_right(starts, start)
+        plain = value.isdigit() or value.isalpha() or (value[-1] != "=" and NAME.fullmatch(text, start, end + 1))
+        if plain or (before and ends[before - 1] >= end):
             continue
         around = text[max(0, start - AROUND) : start] + " " + text[end : end + AROUND]
         if novelty(value, around) >= least:

@@ -43,6 +43,21 @@ def test_only_unpredictable_strings_are_novel(spark):
     assert novelty(RANDOM, "") >= 0.8 > novelty(name, "")
 
 
+def test_every_long_string_on_a_sensitive_line_is_measured():
+    pick = random.Random(8)
+    one, two, three = ("".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789+/", k=40)) for _ in range(3))
+    for text, left in {
+        f"aws_secret_access_key={one}": "aws_secret_access_key=[SECRET]",
+        f"DB_PWD={one}==\nAUTH_KEY={two}": "DB_PWD=[SECRET]\nAUTH_KEY=[SECRET]",
+        f"GET /file?id=7&signature={one}&part=2": "GET /file?id=7&signature=[SECRET]&part=2",
+        f"Authorization: Bearer {one}.{two}.{three}": "Authorization: Bearer [SECRET].[SECRET].[SECRET]",
+        f"key for database_connection_string is {one}": "key for database_connection_string is [SECRET]",
+        f"{one} is the private id\nand {two} is not": f"[SECRET] is the private id\nand {two} is not",
+        f"key 0123456789abcdef{one}": "key [SECRET]",
+    }.items():
+        assert masked(text) == left
+
+
 def test_masking_leaves_nothing_to_find_and_clean_texts_alone(spark):
     texts = ["A clean text.", f"id {ACCESS_KEY}, token = 'abcdefabcdefabcdef12' end", None, ""]
     table = docs(spark, texts).selectExpr("*", "'mine' as spans")
