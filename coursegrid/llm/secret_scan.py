@@ -2,17 +2,21 @@
 
 Known formats are found by pattern. Beyond them, a secret is a long string on a line with a word such
 as "auth" or "key" that cannot be predicted from its surroundings: compressed by zstandard with the
-text around it and common identifiers as dictionary, it costs about as many bytes as it has. Names,
-paths and repeated values compress to a few bytes and are left alone.
+text around it and common identifiers as dictionary, it costs about as much as a random string of its
+length and alphabet. Names and paths compress to less and are left alone. Other occurrences of the
+string do not count as its surroundings, so a secret that is repeated is still one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,6 +54,10 @@ IDENTIFIERS = (
 ).encode()
 AROUND = 500
 
+#: What random strings are written in, from the fewest characters to the most, and signs that can join them.
+ALPHABETS = (digits + "ABCDEF", digits + "abcdef", ascii_uppercase + "234567", digits + ascii_uppercase, digits + ascii_lowercase, digits + ascii_letters)
+SIGNS = set("+/_-=")
+
 
 class Span(NamedTuple):
     """A finding from ``start`` up to ``end``, in code points."""
@@ -59,12 +67,32 @@ class Span(NamedTuple):
     end: int
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Bytes that ``candidate`` adds when compressed after ``around``, per byte of it."""
+def cost(string: str, around: str = "") -> int:
+    """Bytes that ``string`` adds when compressed after ``around``."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + b" " + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+    return len(compressor.compress(string.encode())) - len(compressor.compress(b""))
+
+
+@lru_cache(maxsize=10_000)
+def random_cost(alphabet: str, length: int) -> int:
+    """What a random string costs, always the same one for an alphabet and a length."""
+    return cost("".join(random.Random(length).choices(alphabet, k=length)))
+
+
+def novelty(candidate: str, around: str) -> float:
+    """What ``candidate`` costs after ``around``, as a share of what a random string like it costs."""
+    signs = set(candidate)
+    alphabet = next(a for a in ALPHABETS if signs - SIGNS <= set(a)) + "".join(sorted(signs & SIGNS - {"="}))
+    return cost(candidate, around) / random_cost(alphabet, len(candidate))
+
+
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a string, without other occurrences of the string."""
+    # Wide enough to hold an occurrence whole that reaches into the part that is kept.
+    value, reach = text[start:end].rstrip("="), AROUND + end - start
+    before = text[max(0, start - reach) : start].replace(value, " ")
+    return before[-AROUND:] + " " + text[end : end + reach].replace(value, " ")[:AROUND]
 
 
 def known_spans(text: str) -> list[Span]:
@@ -100,8 +128,7 @@ def novel_spans(text: str, known: list[Span], least: float = 0.8) -> list[Span]:
         plain = value.isdigit() or value.isalpha() or (value[-1] != "=" and NAME.fullmatch(text, start, end + 1))
         if plain or (before and ends[before - 1] >= end):
             continue
-        around = text[max(0, start - AROUND) : start] + " " + text[end : end + AROUND]
-        if novelty(value, around) >= least:
+        if novelty(value, surroundings(text, start, end)) >= least:
             found.append(Span(start, "novel", end))
     return found
 

@@ -39,7 +39,9 @@ def test_only_unpredictable_strings_are_novel(spark):
     texts = [f"Authorization: Bearer {RANDOM}", f"auth uses {name}", f"{RANDOM} is the id; the private id is {RANDOM}", f"nothing of note {RANDOM}"]
     got = {r.doc_id: r.spans for r in secret_spans(docs(spark, texts)).collect()}
     assert got[0] == f"novel:22:{22 + len(RANDOM)}"
-    assert got[1] == got[2] == got[3] == ""
+    assert got[1] == got[3] == ""
+    second = texts[2].rindex(RANDOM)
+    assert got[2] == f"novel:0:{len(RANDOM)},novel:{second}:{second + len(RANDOM)}"
     assert novelty(RANDOM, "") >= 0.8 > novelty(name, "")
 
 
@@ -58,6 +60,18 @@ def test_every_long_string_on_a_sensitive_line_is_measured():
         assert masked(text) == left
 
 
+def test_long_and_repeated_secrets_are_novel():
+    pick = random.Random(9)
+    for alphabet in ("0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+        for length in (40, 64, 100, 300, 1000, 4000):
+            key = "".join(pick.choices(alphabet, k=length))
+            for gap in (0, 400, 480, 700):
+                text = f"private key: {key}\n{'and so on ' * (gap // 10)}\nprivate key: {key}"
+                assert masked(text).count("[SECRET]") == 2 and key[:20] not in masked(text)
+    rows = "key " + "-" * 70 + " " + "0000-" * 30 + " " + "/usr/share/library/version/" * 4
+    assert masked(rows) == rows
+
+
 def test_masking_leaves_nothing_to_find_and_clean_texts_alone(spark):
     texts = ["A clean text.", f"id {ACCESS_KEY}, token = 'abcdefabcdefabcdef12' end", None, ""]
     table = docs(spark, texts).selectExpr("*", "'mine' as spans")
