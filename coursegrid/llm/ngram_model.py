@@ -1,7 +1,7 @@
 """Likelihood of texts under a bigram model of the corpus, kept in a compact trie on disk.
 
 The trie has two levels. The first holds every word with its count, the second the words seen after
-it, at least twice, with their smoothed probabilities in one byte each. Words are sorted hashes and
+it, at least twice, with their smoothed probabilities in two bytes each. Words are sorted hashes and
 each word's successors are sorted, so keys and pointers only rise. Such a sequence is stored as
 Elias and Fano proposed: low bits as they are, and for the high bits only where each value starts.
 
@@ -28,8 +28,8 @@ END = mixed(np.array([0x5E9D], np.uint64))[0]
 ADDED = 0.1
 DISCOUNT = 0.75
 LEAST_PAIRS = 2
-#: log10 of a share is stored in steps of 1/LEVELS, down to -255/LEVELS.
-LEVELS = 40
+#: log10 of a share is stored in steps of 1/LEVELS, down to -65535/LEVELS, which is below -16.
+LEVELS = 4000
 SHARD_ROWS = 4_000_000
 TOKENS_AT_ONCE = 2_000_000
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -81,7 +81,7 @@ def successor(keys: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.n
 
 
 def quantized(shares: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-LEVELS * np.log10(np.maximum(shares, 1e-30))), 0, 255).astype(np.uint8)
+    return np.clip(np.round(-LEVELS * np.log10(np.maximum(shares, 1e-30))), 0, 65535).astype(np.uint16)
 
 
 def token_runs(texts_: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

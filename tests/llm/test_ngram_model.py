@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from coursegrid.llm import ngram_model
-from coursegrid.llm.ngram_model import Rising, text_scores
+from coursegrid.llm.ngram_model import Rising, Trie, text_scores, write_shard
 from tests.llm.rows import SCHEMA, docs
 
 
@@ -53,5 +53,17 @@ def test_scores(spark, monkeypatch, shard_rows):
         assert abs(r.score - model) <= 0.02 * len(row)
 
 
+def test_shares_after_a_very_frequent_word_add_up_to_one(tmp_path):
+    following = np.arange(1, 100_001, dtype=np.uint64)
+    times = np.full(len(following), 2)
+    times[0] = 200_000_000
+    word = np.array([7 << 32], np.uint64)
+    write_shard(str(tmp_path / "0"), word, np.array([times.sum()]), word + following, times)
+    trie = Trie(str(tmp_path), 0, int(times.sum()), 1)
+    _, shares, rest = trie.look_up(np.stack([np.repeat(word, len(following)), following << np.uint64(32)], axis=1).ravel())
+    assert np.allclose(shares[::2], (times - 0.75) / times.sum(), rtol=1e-3)
+    assert isclose(shares[::2].sum() + rest[0], 1, rel_tol=1e-3)
+
+
 def test_empty_table(spark):
     assert text_scores(spark.createDataFrame([], SCHEMA)).count() == 0
