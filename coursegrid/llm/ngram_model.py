@@ -1,9 +1,12 @@
-"""Likelihood of texts under a bigram model of the corpus, kept in a compact trie on disk.
+"""Likelihood of texts under a trigram model of the corpus, kept in a compact trie on disk.
 
-The trie has two levels. The first holds every word with its count, the second the words seen after
-it, at least twice, with their smoothed probabilities in two bytes each. Words are sorted hashes and
-each word's successors are sorted, so keys and pointers only rise. Such a sequence is stored as
-Elias and Fano proposed: low bits as they are, and for the high bits only where each value starts.
+The trie's first level holds every context, which is a word or a pair of neighbours, the second all
+words seen after it, with their smoothed probabilities. What a pair leaves over goes to the
+successors of its second word, and what those leave over to single words by their counts. Contexts
+are sorted hashes and each one's successors are sorted, so keys and pointers only rise. Such a
+sequence is stored as Elias and Fano proposed: low bits as they are, and for the high bits only
+where each value starts. A pair lies where its own hash puts it, not below its first word, so what
+follows a frequent word is spread over the whole trie.
 
 The trie is cut by hash range into shards, which tasks write to the cluster's shared folder and map
 into memory to read, so it takes no memory of its own however large the corpus is. That folder has
@@ -12,6 +15,7 @@ to be mounted on every machine.
 
 from __future__ import annotations
 
+import mmap
 import os
 from collections.abc import Iterator
 
@@ -20,27 +24,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursegrid.llm.hashing import blocks, mixed, words_of_all
+from coursegrid.llm.hashing import BASE, blocks, mixed, words_of_all
 from coursegrid.llm.tables import slices, stored, texts
 from coursegrid.storage import new_run_folder
 
 END = mixed(np.array([0x5E9D], np.uint64))[0]
 ADDED = 0.1
 DISCOUNT = 0.75
-LEAST_PAIRS = 2
 #: log10 of a share is stored in steps of 1/LEVELS, down to -65535/LEVELS, which is below -16.
 LEVELS = 4000
 SHARD_ROWS = 4_000_000
 TOKENS_AT_ONCE = 2_000_000
+#: Characters looked up together; each lookup visits most shards.
+SCORED_AT_ONCE = 1 << 20
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def mapped(path: str) -> np.ndarray:
+    """The array in a file as mapped memory. No file stays open, as a large trie has thousands."""
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, _, kind = np.lib.format.read_array_header_1_0(file)
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), kind, shape[0], file.tell())
+
+
 class Rising:
     """A rising sequence of unsigned integers as low bits and, per value of the high bits, a start."""
 
     def __init__(self, folder: str, name: str):
-        self.low = np.load(f"{folder}/{name}-low.npy", mmap_mode="r")
-        self.starts = np.load(f"{folder}/{name}-starts.npy", mmap_mode="r")
+        self.low = mapped(f"{folder}/{name}-low.npy")
+        self.starts = mapped(f"{folder}/{name}-starts.npy")
         self.bits, self.first = np.load(f"{folder}/{name}-shape.npy").tolist()
 
     @staticmethod
@@ -84,9 +97,9 @@ def quantized(shares: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-LEVELS * np.log10(np.maximum(shares, 1e-30))), 0, 65535).astype(np.uint16)
 
 
-def token_runs(texts_: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def token_runs(texts_: list[str | None], size: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of texts, the tokens of all in a row and the number of each; an end leads and closes a text."""
-    for block in blocks(texts_):
+    for block in blocks(texts_, size):
         words, counts = words_of_all(block)
         yield led_and_closed(words, counts), counts + 2
 
@@ -101,82 +114,95 @@ def led_and_closed(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return tokens
 
 
-def pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """Each token's first 32 bits and those of the next one, so that a word's pairs sort together."""
-    return (tokens[:-1] >> np.uint64(32) << np.uint64(32)) | (tokens[1:] >> np.uint64(32))
+def pair_hashes(tokens: np.ndarray) -> np.ndarray:
+    """One hash for each token and the next one."""
+    return mixed(tokens[:-1] * np.uint64(BASE) + mixed(tokens[1:]))
 
 
 def counted_ngrams(docs: DataFrame) -> DataFrame:
-    """How often each word, and each pair of neighbours, occurs: pair, key, n."""
+    """How often each word follows each context in a text: pair (if the context is one), context, next, n.
+
+    Every word is followed by another or an end, so a word's count is the sum over its successors.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = [], []
+        held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
 
         def summed() -> Iterator[pa.RecordBatch]:
-            for pair, parts in ((False, words), (True, pairs)):
-                keys, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), pair)), pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "key", "n"])
-                parts.clear()
-
+            for pair, parts in held.items():
+                if parts:
+                    contexts, following = (np.concatenate(c) for c in zip(*parts, strict=True))
+                    _, at, n = np.unique(mixed(contexts + following * np.uint64(BASE)), return_index=True, return_counts=True)
+                    columns = np.full(len(at), pair), contexts[at].view(np.int64), following[at].astype(np.uint32).view(np.int32), n.astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "next", "n"])
+                    parts.clear()
+
+        size = 0
         for batch in slices(batches):
             for tokens, sizes in token_runs(batch.column(0).to_pylist()):
-                first = np.zeros(len(tokens), bool)
-                first[np.cumsum(sizes) - sizes] = True
-                words.append(tokens[~first])
-                pairs.append(pair_keys(tokens)[~first[1:]])
-            if sum(map(len, words)) > TOKENS_AT_ONCE:
+                inside = np.ones(len(tokens), bool)
+                inside[np.cumsum(sizes) - 1] = False
+                following, both = tokens >> np.uint64(32), inside[:-2] & inside[1:-1]
+                held[False].append((tokens[:-1][inside[:-1]], following[1:][inside[:-1]]))
+                held[True].append((pair_hashes(tokens)[:-1][both], following[2:][both]))
+                size += len(tokens)
+            if size > TOKENS_AT_ONCE:
                 yield from summed()
+                size = 0
         yield from summed()
 
-    counts = docs.select("text").mapInArrow(count, "pair boolean, key long, n long")
-    return counts.groupBy("pair", "key").agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= LEAST_PAIRS))
+    counts = docs.select("text").mapInArrow(count, "pair boolean, context long, next int, n long")
+    return counts.groupBy("pair", "context", "next").agg(F.sum("n").alias("n"))
 
 
-def write_shard(folder: str, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
-    """Both levels of the trie for one range of hashes."""
+def write_shard(folder: str, contexts: np.ndarray, following: np.ndarray, times: np.ndarray) -> None:
+    """Both levels of the trie for one range of hashes; the rows are sorted by context and next word."""
     os.makedirs(folder)
-    heads = words >> np.uint64(32)
-    begin = np.searchsorted(pairs >> np.uint64(32), heads)
-    # Of words with the same first 32 bits, which are rare, the last one takes the successors of all.
-    context = np.searchsorted(heads, pairs >> np.uint64(32), side="right") - 1
-    totals = np.bincount(np.searchsorted(heads, heads, side="right") - 1, counts, minlength=len(words))
-    shares = (times - DISCOUNT) / totals[context]
-    used = np.bincount(context, shares, minlength=len(words))
-    Rising.write(folder, "words", words, 48)
-    Rising.write(folder, "pointers", np.append(begin, len(pairs)).astype(np.uint64), 16)
+    begin = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+    sizes = np.diff(begin, append=len(contexts))
+    counts = np.add.reduceat(times, begin)
+    Rising.write(folder, "contexts", contexts[begin], 48)
+    Rising.write(folder, "pointers", np.append(begin, len(contexts)).astype(np.uint64), 16)
     np.save(f"{folder}/counts.npy", counts)
-    np.save(f"{folder}/rest.npy", quantized(1 - used))
-    np.save(f"{folder}/successors.npy", pairs.astype(np.uint32))
-    np.save(f"{folder}/shares.npy", quantized(shares))
+    np.save(f"{folder}/rest.npy", quantized(DISCOUNT * sizes / counts))
+    np.save(f"{folder}/successors.npy", following)
+    np.save(f"{folder}/shares.npy", quantized((times - DISCOUNT) / np.repeat(counts, sizes)))
+
 
+def written_trie(ngrams: DataFrame, folder: str, bits: int) -> tuple[int, int]:
+    """Writes the trie in 2^``bits`` shards, each by one task; an attempt's files appear by one rename.
 
-def written_trie(ngrams: DataFrame, folder: str, bits: int) -> None:
-    """Writes the trie in 2^``bits`` shards, each by one task; an attempt's files appear by one rename."""
+    Returns the number of tokens and of different words.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(c) for c in zip(*([x.to_numpy(zero_copy_only=False) for x in b.columns] for b in batches), strict=True)]
+        total = words = 0
         for shard in np.unique(columns[0]) if columns else []:
             mine = columns[0] == shard
-            pair, key, n = (c[mine] for c in columns[1:])
-            order = np.argsort(key := key.astype(np.uint64))
-            pair, key, n = pair[order].astype(bool), key[order], n[order]
+            pair, context, following, n = (c[mine] for c in columns[1:])
+            context, following = context.view(np.uint64), following.view(np.uint32)
+            total += int(n[~pair.astype(bool)].sum())
+            words += len(np.unique(context[~pair.astype(bool)]))
+            order = np.lexsort((following, context))
             attempt = f"{folder}/attempt-{os.urandom(8).hex()}"
-            write_shard(attempt, key[~pair], n[~pair], key[pair], n[pair])
+            write_shard(attempt, context[order], following[order], n[order])
             if not os.path.exists(f"{folder}/{shard}"):
                 os.rename(attempt, f"{folder}/{shard}")
-        yield pa.RecordBatch.from_pydict({"n": pa.array([1], pa.int64())})
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total], pa.int64()), "words": pa.array([words], pa.int64())})
 
-    shard = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
-    ngrams.select(shard.alias("shard"), "pair", "key", "n").repartition(1 << bits, "shard").mapInArrow(write, "n long").count()
+    shard = F.shiftrightunsigned("context", 64 - bits) if bits else F.lit(0).cast("long")
+    rows = ngrams.select(shard.alias("shard"), "pair", "context", "next", "n").repartition(1 << bits, "shard")
+    return tuple(rows.mapInArrow(write, "total long, words long").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
 
 
 class Shard:
     """The mapped files of one range of hashes."""
 
     def __init__(self, folder: str):
-        self.words, self.pointers = Rising(folder, "words"), Rising(folder, "pointers")
+        self.contexts, self.pointers = Rising(folder, "contexts"), Rising(folder, "pointers")
         self.counts, self.rest, self.successors, self.shares = (
-            np.load(f"{folder}/{name}.npy", mmap_mode="r") for name in ("counts", "rest", "successors", "shares")
+            mapped(f"{folder}/{name}.npy") for name in ("counts", "rest", "successors", "shares")
         )
 
 
@@ -193,18 +219,18 @@ class Trie:
             self.shards[number] = Shard(folder) if os.path.exists(folder) else None
         return self.shards[number]
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's count, the share of the token after it among its successors, and what those leave over."""
-        counts, shares, rest = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.ones(len(tokens))
-        following = np.append(tokens[1:], END) >> np.uint64(32)
-        order = np.argsort(tokens)
-        numbers = (tokens[order] >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(tokens), np.int64)
-        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(tokens)]
+    def look_up(self, contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each context's count, the share of the token after it among its successors, and what those leave over."""
+        counts, shares, rest = np.zeros(len(contexts), np.int64), np.zeros(len(contexts)), np.ones(len(contexts))
+        following = following >> np.uint64(32)
+        order = np.argsort(contexts)
+        numbers = (contexts[order] >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(contexts), np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(contexts)]
         for a, b in zip(edges, edges[1:], strict=False):
-            shard = self.shard(int(numbers[a]))
+            shard = self.shard(int(numbers[a])) if a < b else None
             if shard is None:
                 continue
-            place = shard.words.find(tokens[order[a:b]])
+            place = shard.contexts.find(contexts[order[a:b]])
             at, place = order[a:b][place >= 0], place[place >= 0]
             counts[at] = shard.counts[place]
             rest[at] = 10 ** (shard.rest[place] / -LEVELS)
@@ -214,9 +240,12 @@ class Trie:
 
     def score(self, tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         """Per text: its tokens, those known, and the log10 probability by counts alone and by the model."""
-        counts, shares, rest = self.look_up(tokens)
+        counts, shares, rest = self.look_up(tokens, np.append(tokens[1:], END))
         base = (counts + ADDED) / (self.total + ADDED * (self.words + 1))
         model = shares[:-1] + rest[:-1] * base[1:]
+        # The ends of two texts in a row are no known pair, so a first word is judged by the end before it.
+        _, shares, rest = self.look_up(pair_hashes(tokens)[:-1], tokens[2:])
+        model[1:] = shares + rest * model[1:]
         starts = np.cumsum(sizes) - sizes
         values = np.stack([counts > 0, np.log10(base), np.log10(np.append(1.0, model))])
         values[:, starts] = 0  # the end before a text is not one of its tokens
@@ -235,19 +264,18 @@ def text_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
     spark = docs.sparkSession
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     ngrams = stored(counted_ngrams(texts(docs).where(fold != 0)), "ngrams")
-    rows, words, total = ngrams.agg(F.count("*"), F.count_if(~F.col("pair")), F.coalesce(F.sum(F.when(~F.col("pair"), F.col("n"))), F.lit(0))).first()
-    bits = max(0, (rows // SHARD_ROWS).bit_length())
+    bits = max(0, (ngrams.count() // SHARD_ROWS).bit_length())
     folder = new_run_folder(spark, "ngram-trie")
     scheme, _, path = folder.rpartition(":")
     if scheme not in ("", "file"):
         raise ValueError(f"the trie is mapped into memory, which {folder} does not allow; name a mounted folder in spark.checkpoint.dir")
     path = "/" + path.lstrip("/")
-    written_trie(ngrams, path, bits)
+    total, words = written_trie(ngrams, path, bits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(path, bits, total, words)
         for batch in slices(batches):
-            parts = [trie.score(*run) for run in token_runs(batch.column(1).to_pylist())]
+            parts = [trie.score(*run) for run in token_runs(batch.column(1).to_pylist(), SCORED_AT_ONCE)]
             if parts:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"])

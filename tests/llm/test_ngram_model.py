@@ -1,7 +1,7 @@
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from math import isclose, log10
 
 import numpy as np
@@ -33,36 +33,45 @@ def test_scores(spark, monkeypatch, shard_rows):
     texts = [" ".join(pick.choice(["The cat", "sat on", "a mat", "É", f"w{pick.randrange(40)}"]) for _ in range(pick.randrange(60))) for _ in range(200)]
     texts += [None, "", " \n", "new words only", "a " * 50_000]
     held = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))]
-    words, pairs, after = Counter(), Counter(), Counter()
+    words, follow = Counter(), defaultdict(Counter)
     for text, out in zip(texts, held, strict=True):
         if not out:
-            row = tokens(text)
-            words.update(row)
-            pairs.update(zip([None, *row], row, strict=False))
+            row = [None, *tokens(text)]
+            words.update(row[1:])
+            for i in range(1, len(row)):
+                follow[row[i - 1],][row[i]] += 1
+                if i > 1:
+                    follow[row[i - 2], row[i - 1]][row[i]] += 1
     total = sum(words.values())
-    for (a, _), n in pairs.items():
-        after[a] += (n - 0.75) / words[a] if n > 1 else 0
+
+    def smoothed(context, word, lower):
+        seen = follow.get(context)
+        return (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * lower) / seen.total() if seen else lower
+
     rows = {r.doc_id: r for r in text_scores(docs(spark, texts).repartition(3)).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         row, r = tokens(text), rows[i]
         base = [(words[t] + 0.1) / (total + 0.1 * (len(words) + 1)) for t in row]
-        model = sum(log10(((pairs[a, b] - 0.75) / words[a] if pairs[a, b] > 1 else 0) + (1 - after[a]) * p) for a, b, p in zip([None, *row], row, base, strict=False))
+        led, model = [None, *row], 0
+        for j, p in enumerate(base, 1):
+            p = smoothed((led[j - 1],), led[j], p)
+            model += log10(smoothed((led[j - 2], led[j - 1]), led[j], p) if j > 1 else p)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(row), sum(words[t] > 0 for t in row), total)
         assert isclose(r.base_score, sum(map(log10, base)), rel_tol=1e-9)
-        assert abs(r.score - model) <= 0.02 * len(row)
+        assert abs(r.score - model) <= 0.0005 * len(row)
 
 
 def test_shares_after_a_very_frequent_word_add_up_to_one(tmp_path):
-    following = np.arange(1, 100_001, dtype=np.uint64)
-    times = np.full(len(following), 2)
+    following = np.arange(1, 100_001, dtype=np.uint32)
+    times = np.ones(len(following), np.int64)
     times[0] = 200_000_000
-    word = np.array([7 << 32], np.uint64)
-    write_shard(str(tmp_path / "0"), word, np.array([times.sum()]), word + following, times)
+    write_shard(str(tmp_path / "0"), np.full(len(following), 7, np.uint64), following, times)
     trie = Trie(str(tmp_path), 0, int(times.sum()), 1)
-    _, shares, rest = trie.look_up(np.stack([np.repeat(word, len(following)), following << np.uint64(32)], axis=1).ravel())
-    assert np.allclose(shares[::2], (times - 0.75) / times.sum(), rtol=1e-3)
-    assert isclose(shares[::2].sum() + rest[0], 1, rel_tol=1e-3)
+    counts, shares, rest = trie.look_up(np.full(len(following), 7, np.uint64), following.astype(np.uint64) << np.uint64(32))
+    assert (counts == times.sum()).all()
+    assert np.allclose(shares, (times - 0.75) / times.sum(), rtol=1e-3)
+    assert isclose(shares.sum() + rest[0], 1, rel_tol=1e-3)
 
 
 def test_empty_table(spark):
