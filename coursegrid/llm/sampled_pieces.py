@@ -6,14 +6,15 @@ after the other without putting any back. They are found without listing paths:
 of a whole branch has a known distribution, so an A-star search draws it for branches first, and
 opens only the branches that can still hold one of the k best.
 
-The pieces never cross a space, so the lattice is a row of small ones, one for each word. Those of
-all different words in a slice of documents are built together, as one graph in a few arrays.
+No piece goes on with a space after another character, so the lattice is a row of small ones, one for
+each word with all spaces before it. Those of all different words in a slice of documents are built together, as one graph in a few arrays.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import count, pairwise
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from coursegrid.llm.tables import slices, texts
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Bits that hold a code point.
 CODE = 21
 
@@ -192,8 +194,8 @@ def below(limit: float, locations: np.ndarray, noise: np.ndarray) -> np.ndarray:
 
 
 def words_of(text: str) -> list[str]:
-    """The words of ``text``, each with the space before it; the text itself has one in front."""
-    return [SPACE + word for word in text.replace(SPACE, " ").split(" ")]
+    """The words of ``text``, each with the spaces before it; the text itself has one in front."""
+    return WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
 def sampled(roots: np.ndarray, lattices: Lattices, k: int, seed: int) -> list[Sample]:

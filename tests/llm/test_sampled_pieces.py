@@ -47,8 +47,21 @@ def test_samples_follow_the_law_of_draws_without_replacement(vocabulary):
             assert abs(seen / runs - expected) < 5 * math.sqrt(expected * (1 - expected) / runs) + 1e-3
 
 
+def test_runs_of_spaces_are_cut_in_all_ways(vocabulary):
+    text = "if a:\n    b  c"
+    assert "".join(words_of(text)) == SPACE + text.replace(" ", SPACE)
+    lattices = Lattices(words_of("a    b"), vocabulary)
+    paths = [((*a, *b), x + y) for a, x in all_paths(SPACE + "a", vocabulary) for b, y in all_paths(SPACE * 4 + "b", vocabulary)]
+    total = math.log(sum(math.exp(x) for _, x in paths))
+    chance = {path: x - total for path, x in paths}
+    found = {tuple(s.pieces.tolist()): s.log_probability for s in sampled(lattices.roots, lattices, len(paths) + 1, 1)}
+    # Paths of less than about 1e-12 are never drawn.
+    assert {path for path, x in chance.items() if x > math.log(1e-10)} <= set(found) <= set(chance)
+    assert all(math.isclose(x, chance[path], rel_tol=1e-6) for path, x in found.items())
+
+
 def test_whole_texts_come_back(spark):
-    texts = [None, "", " ", "a", "Two  words\n and é, 中文, \U0001f600", "x" * 3000, "long " * 3000]
+    texts = [None, "", " ", "a", "Two  words\n and é, 中文, \U0001f600", "x" * 3000, "long " * 3000, "def f():\n    return  1", " " * 3000]
     rows = sampled_segmentations(docs(spark, texts), MODEL, 3).collect()
     assert {r.doc_id for r in rows} == set(range(len(texts))) and all(r.restored for r in rows)
     for i in range(len(texts)):
