@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegrid.llm import exact_copies, host_rules, languages, near_copies, ngram_model, packing, quality_model, repeated_passages, sampled_pieces, secret_scan
+from coursegrid.llm import collocations, exact_copies, host_rules, languages, near_copies, ngram_model, packing, quality_model, repeated_passages, sampled_pieces, secret_scan
 from coursegrid.llm.tables import documents
 
 
@@ -71,3 +71,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the secrets found in its text."""
     return secret_scan.secret_spans(documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every language, the phrases whose words belong together most."""
+    return collocations.phrases(documents(spark, tables_dir))
