@@ -144,7 +144,7 @@ def candidates(docs: DataFrame, least: int, total: int) -> DataFrame:
     part_bits = max(2, (2 * total // FLUSH).bit_length())
     frequent = stored(frequent_hashes(docs, least, part_bits), "frequent-hashes")
     found = docs.sparkSession.createDataFrame([], "first long, second long, third long")
-    for parts in _groups(frequent.select("part", "n").collect(), HASHES_AT_ONCE):
+    for parts in _groups(frequent.filter("n > 0").select("part", "n").collect(), HASHES_AT_ONCE):
         packed = frequent.filter(F.col("part").isin(parts)).select("hashes").collect()
         hashes = np.sort(np.concatenate([np.frombuffer(r[0], np.uint64) for r in packed]))
         found = found.union(stored(_sequences_among(docs, hashes, part_bits).distinct(), "phrase-candidates"))
@@ -156,9 +156,9 @@ def candidates(docs: DataFrame, least: int, total: int) -> DataFrame:
 
 def _groups(parts: list, most: int) -> list[list[int]]:
     """Parts (number, size) in runs of at most ``most`` members together, or of one part."""
-    groups, held = [], most
+    groups, held = [], 0
     for part, n in sorted(parts):
-        if held + n > most:
+        if not groups or held + n > most:
             groups.append([])
             held = 0
         groups[-1].append(part)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegrid.llm import collocations, exact_copies, host_rules, languages, near_copies, ngram_model, packing, quality_model, repeated_passages, sampled_pieces, secret_scan
+from coursegrid.llm import collocations, exact_copies, host_rules, languages, near_copies, ngram_model, packing, quality_model, repeated_passages, sampled_pieces, secret_scan, word_encoder
 from coursegrid.llm.tables import documents
 
 
@@ -76,3 +76,16 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every language, the phrases whose words belong together most."""
     return collocations.phrases(documents(spark, tables_dir))
+
+
+def encoded_and_decoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the number of its tokens and digests of their ids and of the decoded text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    found = word_encoder.decoded_texts(word_encoder.encoded_texts(documents(spark, tables_dir), definition), definition)
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
