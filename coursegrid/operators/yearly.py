@@ -37,7 +37,7 @@ def course_enrollment_yearly(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _stack_weekdays(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def stack_weekdays(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Turns one column per weekday into one row per weekday, dropping zero counts."""
     pairs = ", ".join(f"'{day}', `{day}`" for day, _ in WEEKDAYS)
     stacked = df.selectExpr(*[f"`{k}`" for k in keys], f"stack({len(WEEKDAYS)}, {pairs}) AS (weekday, {value})")
@@ -60,7 +60,7 @@ def weekday_meetings_yearly(schedule: DataFrame) -> DataFrame:
     summed = counted.groupBy("year", "building").agg(
         *[F.sum(day).alias(day) for day, _ in WEEKDAYS]
     )
-    out = _stack_weekdays(summed, ["year", "building"], "meetings")
+    out = stack_weekdays(summed, ["year", "building"], "meetings")
     return out.select("year", "weekday", "building", "meetings")
 
 

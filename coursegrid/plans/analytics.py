@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coursegrid.functions.text import WEEKDAYS, is_digits, nz, term_season
-from coursegrid.operators import analyses, filters, graph, rankings, series
+from coursegrid.operators import analyses, filters, graph, rankings, series, trends
 from coursegrid.operators.yearly import weekday_counts
 from coursegrid.sources.tables import class_sections, read_table, schedule_of
 
@@ -269,7 +269,7 @@ def enrollment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.select("grouping_id", "year", "day_part", "building", "students")
 
 
-def _clean_code(c: str) -> Column:
+def clean_code(c: str) -> Column:
     return F.upper(F.regexp_replace(nz(c), r"(?U)^\s+|\s+$", ""))
 
 
@@ -282,7 +282,7 @@ def department_code_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     cs = class_sections(spark, tables_dir)
     raw = cs.groupBy(nz("department").alias("department")).agg(F.count(F.lit(1)).alias("sections"))
     codes = read_table(spark, tables_dir, "departments").select("dept_code")
-    matched = raw.join(codes, _clean_code("department") == F.col("dept_code"), "left")
+    matched = raw.join(codes, clean_code("department") == F.col("dept_code"), "left")
     return matched.select("department", "dept_code", "sections")
 
 
@@ -290,7 +290,7 @@ def department_offerings_rollup(spark: SparkSession, tables_dir: str) -> DataFra
     """Sections per year rolled up from department to college to year to all."""
     rows = analyses.DEPARTMENT_OFFERINGS.yearly(_schedule(spark, tables_dir))
     depts = read_table(spark, tables_dir, "departments").select("dept_code", "college")
-    coded = rows.join(depts, _clean_code("department") == F.col("dept_code"), "left")
+    coded = rows.join(depts, clean_code("department") == F.col("dept_code"), "left")
     rolled = coded.rollup("year", "college", "dept_code").agg(
         F.grouping_id().alias("_gid"), F.coalesce(F.sum("offerings"), F.lit(0)).alias("offerings")
     )
@@ -314,3 +314,9 @@ def cross_listing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     comps = graph.connected_components(edges)
     return comps.select(F.col("node").alias("course_id"), F.col("component").alias("cluster"), "size")
+
+
+def enrollment_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What drove each department's change in students: new, dropped, more or larger courses."""
+    rows = filters.enrollment_rows(_schedule(spark, tables_dir)).filter(nz("department") != "")
+    return trends.change_drivers(rows)

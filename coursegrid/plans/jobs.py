@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegrid import storage
+from coursegrid.functions.text import nz
 from coursegrid.operators.analyses import ANALYSES, Analysis, BY_NAME
+from coursegrid.operators.filters import with_year
 from coursegrid.schema import SCHEDULE_FIELDS
 from coursegrid.sources import lines as raw_lines
 from coursegrid.sources import reports
@@ -36,11 +38,28 @@ def landed_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_schedule_files(spark: SparkSession, path: str) -> DataFrame:
     """The eleven schedule fields of every line of the exported text files at ``path``.
 
-    ``path`` may name a file, a folder or a pattern. Lines are split as landed ones are: on every
-    comma, without quoting; missing fields are NULL and fields past the eleventh are ignored.
+    ``path`` may name a file, a pattern or a folder, whose subfolders are read too; names that start with
+    ``.`` or ``_`` are skipped, as Spark always does. A line ends at a line feed, a carriage return or both.
+    Empty lines are skipped. Lines are split as landed ones are: on every comma, without quoting or
+    trimming; missing fields are empty and fields past the eleventh are ignored.
     """
-    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
-    return raw_lines.split_lines(lines, keep=[]).select(*SCHEDULE_FIELDS)
+    lines = spark.read.option("recursiveFileLookup", True).text(path).filter("value != ''")
+    pieces = F.split("value", ",", -1)
+    return lines.select(*[nz(F.get(pieces, F.lit(i))).alias(name) for i, name in enumerate(SCHEDULE_FIELDS)])
+
+
+def import_schedule_folder(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Stores the exported text files below ``path`` as one Parquet schedule table, the new folder ``out_dir``.
+
+    Returns the stored table: the eleven fields of every line and the ``year`` of its term. All analyses of
+    ``operators.analyses`` run on it. ``out_dir`` appears only when the table is complete.
+    """
+    storage.refuse_existing(spark, out_dir)
+    rows = with_year(read_schedule_files(spark, path))
+    staged = storage.staging_path(out_dir)
+    rows.write.parquet(staged)
+    storage.publish(spark, staged, out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
 
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

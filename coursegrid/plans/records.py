@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegrid import storage
 from coursegrid.functions.text import digits_as_long
-from coursegrid.operators import changes, filters
-from coursegrid.schema import RECORD_FIELDS
-from coursegrid.sources.tables import class_sections, read_table
+from coursegrid.operators import changes, filters, revisions, seating
+from coursegrid.schema import RECORD_FIELDS, SCHEDULE_FIELDS
+from coursegrid.sources.tables import class_sections, read_table, schedule_of
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +68,20 @@ def late_extractions_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_section_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each record, the first change after which it became full."""
     return changes.full_section_alerts(class_sections(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def reconcile_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the five yearly reports, counted from all extractions and from current records.
+
+    The current records are written once, since all five reports read them.
+    """
+    path = storage.new_run_folder(spark, "current_records")
+    apply_section_changes(spark, tables_dir).select(*SCHEDULE_FIELDS).write.parquet(path)
+    current = spark.read.parquet(path)
+    raw = schedule_of(class_sections(spark, tables_dir))
+    return revisions.compared_lines(revisions.report_lines(raw), revisions.report_lines(current))
+
+
+def surplus_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections each course could have saved in a term by filling its largest ones first."""
+    return seating.surplus_sections(current_sections(spark, tables_dir))

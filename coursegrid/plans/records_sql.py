@@ -179,3 +179,19 @@ g AS (SELECT *, coalesce(lag(is_full) OVER (PARTITION BY col0 ORDER BY rn), fals
 SELECT col0, arg_min(cid, rn) AS change_id, arg_min(t, rn) AS changed_at
 FROM g WHERE kind = 1 AND is_full AND NOT was GROUP BY col0
 """
+
+# One row per section of each course, largest first, with the seats of those before it.
+SURPLUS_SECTIONS_SQL = f"""
+WITH c AS (
+  SELECT term, course_id, CAST(enrolled AS BIGINT) AS e, CAST(capacity AS BIGINT) AS c FROM ({CURRENT_SECTIONS_SQL}) AS t
+  WHERE regexp_full_match(coalesce(string_split(term, ' ')[2], ''), '[0-9]+') AND regexp_full_match(course_id, '[0-9]+')
+    AND regexp_full_match(enrolled, '[0-9]+') AND regexp_full_match(capacity, '[0-9]+') AND CAST(capacity AS BIGINT) > 0
+), w AS (
+  SELECT *, sum(e) OVER (PARTITION BY term, course_id) AS students,
+    sum(c) OVER (PARTITION BY term, course_id ORDER BY c DESC ROWS UNBOUNDED PRECEDING) - c AS before
+  FROM c
+)
+SELECT term, course_id, count(*) AS sections, CAST(sum(e) AS BIGINT) AS students, CAST(sum(c) AS BIGINT) AS seats,
+       count(*) FILTER (before < students) AS needed, count(*) FILTER (before >= students) AS surplus
+FROM w GROUP BY term, course_id
+"""

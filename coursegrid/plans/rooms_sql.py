@@ -78,3 +78,31 @@ WHERE year IS NOT NULL AND building NOT IN ('', 'Arr', 'Unknown', 'Online')
   AND NOT EXISTS (SELECT 1 FROM rooms AS r WHERE r.building = s.building)
 GROUP BY building
 """
+
+# A free stretch starts at midnight or where a class ends, if no class covers that minute, and lasts to
+# the next start.
+ROOM_FREE_PERIODS_SQL = _SLOTS + f"""
+, p AS (SELECT DISTINCT building, room, location FROM {_ROOMS} AS r),
+b AS (
+  SELECT DISTINCT term, location, st, en, {_WEEKDAY} AS weekday
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWHRFSU]')) AS letter FROM t WHERE year IS NOT NULL) AS x
+  WHERE location IN (SELECT location FROM p)
+), d AS (
+  SELECT * FROM (SELECT DISTINCT term, location FROM b)
+  CROSS JOIN (SELECT unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']) AS weekday)
+), f AS (SELECT term, location, weekday, 0 AS at FROM d UNION SELECT term, location, weekday, en FROM b)
+SELECT f.term, p.building, p.room, f.weekday, f.at AS free_from,
+       coalesce((SELECT min(st) FROM b WHERE b.term = f.term AND b.location = f.location AND b.weekday = f.weekday AND st > f.at), 1440) AS free_to
+FROM f JOIN p USING (location)
+WHERE f.at < 1440
+  AND NOT EXISTS (SELECT 1 FROM b WHERE b.term = f.term AND b.location = f.location AND b.weekday = f.weekday AND st <= f.at AND en > f.at)
+"""
+
+ROOM_UTILIZATION_YEARLY_SQL = SCHEDULE_ROWS_SQL + f"""
+, p AS (SELECT building, room, location, max(seats) AS seats FROM {_ROOMS} AS r GROUP BY ALL HAVING max(seats) > 0)
+SELECT s.year, p.building, p.room, p.seats, count(*) AS sections, CAST(sum(s.enrolled_n) AS BIGINT) AS students,
+       avg(s.enrolled_n / p.seats) AS utilization
+FROM s JOIN p ON s.location = p.location
+WHERE s.year IS NOT NULL AND s.enrolled_n IS NOT NULL
+GROUP BY ALL
+"""

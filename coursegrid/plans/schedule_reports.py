@@ -18,7 +18,7 @@ from coursegrid.functions.text import (
     weekday_letters,
     weekday_of_letter,
 )
-from coursegrid.operators import analyses, filters, ordering, trends
+from coursegrid.operators import analyses, filters, ordering, profile, revisions, trends
 from coursegrid.schema import SCHEDULE_FIELDS
 from coursegrid.sources.tables import class_sections, schedule_of
 
@@ -179,3 +179,13 @@ def timed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def department_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schedule rows the department-offerings analysis keeps, with their year."""
     return _kept_rows(spark, tables_dir, filters.department_ok)
+
+
+def yearly_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each line of the five yearly reports was revised as later extractions arrived."""
+    return revisions.line_revisions(class_sections(spark, tables_dir))
+
+
+def schedule_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, malformed, distinct and most common values of each schedule field."""
+    return profile.field_profile(_schedule(spark, tables_dir))

@@ -7,6 +7,8 @@ registered as views under their table names. Year pairs are formed by a self-joi
 
 from __future__ import annotations
 
+from coursegrid.schema import SCHEDULE_FIELDS
+
 # Each file's latest delivery (the latest copy of each of its lines), one trailing carriage return removed, split on every comma.
 SPLIT_LINES_CTES = """
 l AS (
@@ -351,3 +353,58 @@ SELECT pieces[1] AS col0, pieces[2] AS course_id, pieces[3] AS col2, pieces[4] A
        pieces[9] AS course_name, pieces[10] AS enrolled, pieces[11] AS capacity
 FROM p
 """
+
+# Every line of every report beside all rows extracted up to each year in which one of its rows was.
+YEARLY_REPORT_REVISIONS_SQL = SCHEDULE_ROWS_SQL + """
+, x AS (SELECT *, year(extracted_at) AS ao FROM s WHERE year IS NOT NULL),
+c AS (
+  SELECT 'seat_utilization_yearly' AS report, year, course_id AS dim1, NULL AS dim2, ao, enrolled_n / capacity_n AS v FROM x
+  WHERE regexp_full_match(course_id, '[0-9]+') AND enrolled_n IS NOT NULL AND capacity_n > 0
+  UNION ALL SELECT 'course_enrollment_yearly', year, course_name, NULL, ao, enrolled_n FROM x WHERE enrolled_n IS NOT NULL AND course_name <> ''
+  UNION ALL SELECT 'weekday_meetings_yearly', year,
+    CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday' WHEN 'F' THEN 'Friday'
+      WHEN 'S' THEN 'Saturday' WHEN 'U' THEN 'Sunday' ELSE 'Thursday' END, building, ao, 1
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWHRFSU]')) AS letter FROM x
+        WHERE days <> 'UNKWN' AND location <> 'Unknown' AND building <> 'Arr') AS y
+  UNION ALL SELECT 'day_part_enrollment_yearly', year, day_part, building, ao, enrolled_n FROM x
+  WHERE enrolled_n IS NOT NULL AND time_slot <> 'Unknown' AND building <> 'Arr' AND day_part IS NOT NULL
+  UNION ALL SELECT 'department_offerings_yearly', year, department, NULL, ao, 1 FROM x WHERE department <> ''
+), k AS (SELECT DISTINCT report, year, dim1, dim2, ao FROM c),
+r AS (
+  SELECT k.*, CASE WHEN k.report = 'seat_utilization_yearly' THEN avg(c.v) ELSE sum(c.v) END AS value
+  FROM k JOIN c ON c.report = k.report AND c.year = k.year AND c.dim1 = k.dim1 AND c.dim2 IS NOT DISTINCT FROM k.dim2 AND c.ao <= k.ao
+  GROUP BY k.report, k.year, k.dim1, k.dim2, k.ao
+)
+SELECT report, year, dim1, dim2, ao AS as_of_year, CAST(value AS DOUBLE) AS value,
+       CAST(lag(value) OVER (PARTITION BY report, year, dim1, dim2 ORDER BY ao) AS DOUBLE) AS previous_value
+FROM r
+"""
+
+_PROFILED = """
+SELECT '{c}' AS field, count(*) FILTER ({c} IS NULL) AS nulls, count(*) FILTER ({c} = '') AS empties,
+  count(*) FILTER ({c} IN ('Unknown', 'UNKWN')) AS unknowns,
+  count(*) FILTER ({c}[1] IN (' ', chr(9), chr(10), chr(13)) OR {c}[-1] IN (' ', chr(9), chr(10), chr(13))) AS padded,
+  count(*) FILTER (regexp_full_match({c}, '[0-9]+')) AS numeric, count(DISTINCT {c}) AS distinct_values,
+  min(length({c})) AS min_length, max(length({c})) AS max_length,
+  (SELECT {c} FROM class_sections WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, encode({c}) LIMIT 1) AS top_value,
+  coalesce((SELECT count(*) FROM class_sections WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY 1 DESC LIMIT 1), 0) AS top_count
+FROM class_sections"""
+
+SCHEDULE_FIELD_PROFILE_SQL = " UNION ALL ".join(_PROFILED.format(c=c) for c in SCHEDULE_FIELDS)
+
+ENROLLMENT_CHANGE_DRIVERS_SQL = SCHEDULE_ROWS_SQL + """
+, c AS (
+  SELECT department, course_name, year, count(*) AS n, sum(enrolled_n) AS st, avg(enrolled_n) AS m FROM s
+  WHERE year IS NOT NULL AND enrolled_n IS NOT NULL AND course_name <> '' AND department <> '' GROUP BY ALL
+), d AS (SELECT department, year, sum(st) AS st FROM c GROUP BY ALL)
+SELECT a.year AS year_from, b.year AS year_to, a.department, CAST(b.st - a.st AS BIGINT) AS delta,
+  CAST(coalesce((SELECT sum(st) FROM c WHERE c.department = a.department AND c.year = b.year AND NOT EXISTS (
+    SELECT 1 FROM c AS o WHERE o.department = c.department AND o.course_name = c.course_name AND o.year = a.year)), 0) AS BIGINT) AS new_courses,
+  CAST(-coalesce((SELECT sum(st) FROM c WHERE c.department = a.department AND c.year = a.year AND NOT EXISTS (
+    SELECT 1 FROM c AS o WHERE o.department = c.department AND o.course_name = c.course_name AND o.year = b.year)), 0) AS BIGINT) AS dropped_courses,
+  coalesce((SELECT sum((y.n - x.n) * (x.m + y.m) / 2) FROM c AS x JOIN c AS y USING (department, course_name)
+            WHERE x.department = a.department AND x.year = a.year AND y.year = b.year), 0) AS section_effect,
+  coalesce((SELECT sum((y.m - x.m) * (x.n + y.n) / 2) FROM c AS x JOIN c AS y USING (department, course_name)
+            WHERE x.department = a.department AND x.year = a.year AND y.year = b.year), 0) AS size_effect
+FROM d AS a JOIN d AS b ON a.department = b.department AND b.year = a.year + 1
+"""

@@ -129,12 +129,37 @@ def test_job_over_text_files(spark):
         file.write("\n".join(lines))
     fields = {r.col0: r for r in jobs.read_schedule_files(spark, folder).collect()}
     assert set(fields) == {"SL1", "SL2", "SL3", "SL4"}
-    assert fields["SL2"].capacity == "20" and fields["SL3"].department is None
+    assert fields["SL2"].capacity == "20" and fields["SL3"].department == ""
     assert (fields["SL4"].course_name, fields["SL4"].enrolled, fields["SL4"].capacity) == ('"Logic', ' again"', "5")
     change = jobs.run_schedule_files(spark, folder, "seat_utilization", folder + "-out").collect()
     assert [(r.year_from, r.course_id, round(r.delta, 9)) for r in change] == [(2014, "10001", 0.25)]
 
 
+def test_folder_import_reads_subfolders_and_all_line_ends(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    out = tempfile.mkdtemp(prefix="import-") + "/schedule"
+    os.makedirs(folder + "/2014/fall=1")
+    files = {
+        "a.csv": "R1,1,A,Fall 2014\r\rR2,2,A,Fall\r\n   \n\n",
+        "2014/b.txt": 'R3,3,A,2014 Fall,CS,Alder 1,M,TBA,"Art, Modern",5,20,x',
+        "2014/fall=1/c": "R1,1,A,Fall 2014\n,,,Fall 2015,\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as file:
+            file.write(text)
+    rows = Counter(tuple(r) for r in jobs.import_schedule_folder(spark, folder, out).collect())
+    empty = ("",) * 7
+    assert rows == {
+        ("R1", "1", "A", "Fall 2014", *empty, 2014): 2,
+        ("R2", "2", "A", "Fall", *empty, None): 1,
+        ("   ", "", "", "", *empty, None): 1,
+        ("", "", "", "Fall 2015", *empty, 2015): 1,
+        ("R3", "3", "A", "2014 Fall", "CS", "Alder 1", "M", "TBA", '"Art', ' Modern"', "5", None): 1,
+    }
+    with pytest.raises(FileExistsError):
+        jobs.import_schedule_folder(spark, folder, out)
+
+
 def test_lines_of_files_landed_once_are_not_shuffled(spark, odd_dir):
     parsed = ingest.parse_schedule_lines(spark, odd_dir)
     plan = parsed._jdf.queryExecution().executedPlan().toString()
