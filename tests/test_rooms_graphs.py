@@ -93,7 +93,9 @@ def _minutes(text):
     return (int(h) % 12 + (12 if half == "PM" else 0)) * 60 + m
 
 
-def test_reassignment_leaves_no_conflicts(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_reassignment_leaves_no_conflicts(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     from coursegrid.plans.schedule_reports_sql import SCHEDULE_ROWS_SQL
 
     moves = rooms.timetable_reassignment(spark, sf_mid).collect()
@@ -143,3 +145,15 @@ def test_a_record_that_leaves_two_rooms_is_placed_twice(spark):
         assert sorted((m.col0, m.from_location) for m in moves) == [("R9", "A 1"), ("R9", "B 1")]
         places = [m.to_location for m in moves if m.to_location]
         assert len(places) == len(set(places)) == min(free, 2)
+
+
+def test_only_sections_in_the_way_of_others_move(spark):
+    from coursegrid.operators.rooms import reassign_double_bookings
+
+    # A long class overlaps two short ones: moving it alone is enough, and the last one never conflicts.
+    rows = [("R1", 480, 720), ("R2", 480, 540), ("R3", 600, 660), ("R4", 720, 780), ("R5", 600, 660)]
+    rows = [(record, "Fall 2014", "A 1", "MW", start, end, 30) for record, start, end in rows]
+    sections = spark.createDataFrame(rows, "col0 string, term string, location string, days string, start_min int, end_min int, need long")
+    room_list = spark.createDataFrame([(1, "B 1", 20), (2, "B 2", 40), (3, "B 2", 10), (4, "B 3", None)], "room_id long, location string, seats int")
+    moves = {m.col0: m.room_id for m in reassign_double_bookings(sections, room_list).collect()}
+    assert moves in ({"R1": 2, "R5": None}, {"R1": None, "R5": 2})
