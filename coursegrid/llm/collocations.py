@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,13 @@ KINDS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = BREAK
 
 @dataclass
 class Words:
-    """The words of several texts in a row."""
+    """The words of several texts in a row, and a mark of 16 bits for each text."""
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     row: np.ndarray
+    marks: np.ndarray
     hashes: np.ndarray
     pieces: np.ndarray
 
@@ -81,7 +83,8 @@ def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[st
         own = np.array([_language_hash(lang) for lang in langs], np.uint64)
         hashes = mixed(mixed(between(prefix_hashes(data), starts, ends) + (ends - starts).astype(np.uint64)) ^ own[row])
         hashes[hashes == 0] = 1
-        yield Words(joined, starts, ends, row, hashes, np.cumsum(kinds == BREAK)[starts]), langs
+        marks = np.array([crc32(t) & 0xFFFF for t in encoded], np.uint64)
+        yield Words(joined, starts, ends, row, marks, hashes, np.cumsum(kinds == BREAK)[starts]), langs
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -98,50 +101,54 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "word", "hash").agg(F.sum("count").alias("count"))
 
 
-def _unique_sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
 def frequent_hashes(docs: DataFrame, least: int, part_bits: int) -> DataFrame:
-    """Hashes of 32 + ``part_bits`` bits that at least ``least`` word sequences share, packed by part."""
+    """Hashes of 32 + ``part_bits`` bits that at least ``least`` word sequences share, packed by part.
+
+    Each comes with the smallest mark of a text that has it, so that later only such texts need to
+    tell which words it stands for.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for words, _ in words_of(batches):
-            held += [words.sequences(k)[1] >> np.uint64(32 - part_bits) for k in range(2, LONGEST + 1)]
-            n += sum(map(len, held[1 - LONGEST :]))
+            for k in range(2, LONGEST + 1):
+                starts, own = words.sequences(k)
+                held.append((own >> np.uint64(32 - part_bits)) << np.uint64(16) | words.marks[words.row[starts]])
+                n += len(starts)
             if n >= FLUSH:
                 yield from parts(np.concatenate(held))
                 held, n = [], 0
         if n:
             yield from parts(np.concatenate(held))
 
-    def parts(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(hashes, return_counts=True)
+    def parts(marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+        marked.sort()
+        first = np.flatnonzero(np.diff(marked >> np.uint64(16), prepend=np.uint64(1 << 63)))
+        counts = np.diff(first, append=len(marked))
+        keys, marks = marked[first] >> np.uint64(16), marked[first].astype("<u2")
         found, starts = np.unique(keys >> np.uint64(32), return_index=True)
         for part, a, b in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
             # A count is only compared with the threshold here, so more than that need not be told.
-            own = [keys[a:b].astype("<u4").tobytes(), np.minimum(counts[a:b], least).astype("<u2").tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([own[0]]), pa.array([own[1]])], ["part", "keys", "counts"])
+            columns = [keys[a:b].astype("<u4"), marks[a:b], np.minimum(counts[a:b], least).astype("<u2")]
+            yield pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([c.tobytes()]) for c in columns)], ["part", "keys", "marks", "counts"])
 
     def summed(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        keys = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column("keys")]).astype(np.uint64)
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<u2") for x in table.column("counts")]).astype(np.int64)
-        keys, counts = _unique_sums(keys, counts)
-        keys = keys[counts >= least] + np.uint64(part << 32)
-        return pa.table({"part": [part], "n": [len(keys)], "hashes": [keys.tobytes()]})
-
-    sent = docs.mapInArrow(packed, "part long, keys binary, counts binary")
+        keys, marks, counts = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(c)]) for c, kind in (("keys", "<u4"), ("marks", "<u2"), ("counts", "<u2")))
+        marked = keys.astype(np.uint64) << np.uint64(16) | marks
+        order = np.argsort(marked)
+        marked = marked[order]
+        first = np.flatnonzero(np.diff(marked >> np.uint64(16), prepend=np.uint64(1 << 63)))
+        marked = marked[first][np.add.reduceat(counts[order].astype(np.int64), first) >= least] + np.uint64(part << 48)
+        return pa.table({"part": [part], "n": [len(marked)], "hashes": [marked.tobytes()]})
+
+    sent = docs.mapInArrow(packed, "part long, keys binary, marks binary, counts binary")
     return sent.groupBy("part").applyInArrow(summed, "part long, n long, hashes binary")
 
 
 def candidates(docs: DataFrame, least: int, total: int) -> DataFrame:
     """Phrases that may occur ``least`` times, as word hashes (first, second, third; 0: none)."""
-    part_bits = max(2, (2 * total // FLUSH).bit_length())
+    part_bits = min(max(2, (2 * total // FLUSH).bit_length()), 16)
     frequent = stored(frequent_hashes(docs, least, part_bits), "frequent-hashes")
     found = docs.sparkSession.createDataFrame([], "first long, second long, third long")
     for parts in _groups(frequent.filter("n > 0").select("part", "n").collect(), HASHES_AT_ONCE):
@@ -167,12 +174,12 @@ def _groups(parts: list, most: int) -> list[list[int]]:
 
 
 def _sequences_among(docs: DataFrame, hashes: np.ndarray, part_bits: int) -> DataFrame:
-    """The different word sequences in ``docs`` with one of the given hashes."""
+    """The word sequences that stand for the given hashes, read from texts with the right mark."""
     sent = docs.sparkSession.sparkContext.broadcast(hashes)
     low = np.uint64((1 << 26) - 1)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = sent.value
+        wanted, marks = sent.value >> np.uint64(16), sent.value & np.uint64(0xFFFF)
         sieve = np.zeros(1 << 26, bool)
         sieve[wanted & low] = True
         held, n = [], 0
@@ -182,8 +189,9 @@ def _sequences_among(docs: DataFrame, hashes: np.ndarray, part_bits: int) -> Dat
                 short = whole >> np.uint64(32 - part_bits)
                 likely = np.flatnonzero(sieve[short & low])
                 at = np.minimum(np.searchsorted(wanted, short[likely]), len(wanted) - 1)
-                whole, first = np.unique(whole[likely[wanted[at] == short[likely]]], return_index=True)
-                starts = starts[likely[wanted[at] == short[likely]]][first]
+                likely = likely[(wanted[at] == short[likely]) & (marks[at] == words.marks[words.row[starts[likely]]])]
+                whole, first = np.unique(whole[likely], return_index=True)
+                starts = starts[likely][first]
                 columns = [words.hashes[starts + i] if i < length else np.zeros(len(starts), np.uint64) for i in range(LONGEST)]
                 held.append(np.array([whole, *columns]))
                 n += len(starts)
