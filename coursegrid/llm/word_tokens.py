@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 from tokenizers import Tokenizer
 
 LETTERS = "a-zß-öø-ɏ"
 SIMPLE = re.compile(f"[!-&(-~{LETTERS}]+")
 PARTS = re.compile(f"[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
+#: A capital letter before a character from U+0300 on, where marks that change letters begin.
+CAPITAL_BEFORE_MARK = re.compile(rb"[A-Z][\xcc-\xff]")
+
 #: Chunks and parts of chunks that are remembered at once; a bound on memory, not on the result.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -38,13 +40,16 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.characters = byte_characters()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab(True).values()) + 1)]
         self.chunks: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         data = text.encode()
-        # Special tokens are matched before lower-casing, so their texts must stay as they are.
-        chunks = data.split() if b"<|" in data else data.lower().split()
+        # Special tokens are matched before lower-casing, and letters are composed with marks after them
+        # before it, so chunks with either must stay as they are.
+        as_written = b"<|" in data or (not data.isascii() and CAPITAL_BEFORE_MARK.search(data))
+        chunks = data.split() if as_written else data.lower().split()
         known = self.chunks
         try:
             return b"".join([known[c] for c in chunks])
@@ -52,20 +57,23 @@ class WordTokenizer:
             if len(known) + len(self.parts) > REMEMBERED:
                 known.clear()
                 self.parts.clear()
+            parts = self.parts
             for c in chunks:
                 if c not in known:
-                    known[c] = self._encode_chunk(c.decode())
+                    chunk = c.decode()
+                    known[c] = parts.get(chunk) or self._encode_chunk(chunk)
             return b"".join([known[c] for c in chunks])
 
     def _encode_chunk(self, chunk: str) -> bytes:
         low = chunk.lower()
         if "<|" in chunk or not SIMPLE.fullmatch(low):
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            return b"".join([self.id_bytes[i] for i in ids])
+        if low.isalpha() and low.isascii():
+            return self._encode_part(low)
         return b"".join([self.parts.get(p) or self._encode_part(p) for p in PARTS.findall(low)])
 
     def _encode_part(self, part: str) -> bytes:
-        written = part if part.isascii() else "".join(self.characters[b] for b in part.encode())
-        found = np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes()
-        self.parts[part] = found
+        written = part if part.isascii() else "".join([self.characters[b] for b in part.encode()])
+        found = self.parts[part] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(written)])
         return found

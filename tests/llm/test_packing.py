@@ -26,6 +26,14 @@ def test_ids_equal_those_of_whole_texts(definition):
         assert ours.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_marks_after_capitals_are_composed_first(definition):
+    whole, ours = Tokenizer.from_str(definition), WordTokenizer(definition)
+    marks = [chr(c) for c in range(0x300, 0x346)]
+    texts = [f"a{chr(c)}{m}b {chr(c)}{m}{m}" for c in range(ord("A"), ord("Z") + 1) for m in marks] + ["Said“X” A\u1dc0\u0308"]
+    for text in texts:
+        assert ours.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_the_rule_minimizes_the_sum_of_squares():
     pick, size = random.Random(2), 12
     lengths = [pick.randint(1, size) for _ in range(400)]
