@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from coursegrid.llm.tables import slices, stored, texts
+from coursegrid.llm.tables import slices, stored, texts, unused_name
 
 COUNTERS = 1000
 
@@ -86,16 +86,14 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one for each text, with all their columns."""
-    mark = "digest"
-    while mark in docs.columns:
-        mark += "_"
+    mark, own, text = (unused_name(docs, name) for name in ("digest", "kept_id", "kept_text"))
     groups = stored(copy_groups(docs), "copy-groups")
-    known = groups.groupBy(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_text"))
+    known = groups.groupBy(F.col("doc_id").alias(own), F.unhex("text_sha256").alias(text))
     known = known.agg(F.max("kept").alias("stays"), F.count("*").alias("times"))
-    leave = known.where("not stays or times > 1").select("_id", "_text")
-    twice = known.where("stays and times > 1").select("_id", "_text")
+    leave = known.where("not stays or times > 1").select(own, text)
+    twice = known.where("stays and times > 1").select(own, text)
     rows = with_digest(docs, mark)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col(mark) == F.col("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col(own)) & (F.col(mark) == F.col(text))
     once = rows.join(leave, same, "left_anti")
     if not twice.isEmpty():
         once = once.unionByName(rows.join(twice, same, "left_semi").dropDuplicates(["doc_id", mark]))

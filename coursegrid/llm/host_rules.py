@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursegrid.llm.tables import stored, texts
+from coursegrid.llm.tables import stored, texts, unused_name
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -108,7 +108,7 @@ def passing(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by doc_id and source. Where rows share both, they go only if all of them do.
     """
-    verdicts = quality_verdicts(docs).groupBy(F.col("doc_id").alias("_id"), F.col("host").alias("_host"))
-    rejected = verdicts.agg(F.max("kept").alias("_kept")).where("not _kept")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_host"))
-    return docs.join(rejected, same, "left_anti")
+    own, host = unused_name(docs, "judged_id"), unused_name(docs, "judged_host")
+    verdicts = quality_verdicts(docs).groupBy(F.col("doc_id").alias(own), F.col("host").alias(host))
+    rejected = verdicts.agg(F.max("kept").alias("stays")).where("not stays").drop("stays")
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(own)) & F.col("source").eqNullSafe(F.col(host)), "left_anti")

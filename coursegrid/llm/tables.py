@@ -28,6 +28,14 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *columns)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column; Spark compares names without case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
