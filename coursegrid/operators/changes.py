@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursegrid.functions.text import digits_as_long
 from coursegrid.operators import ordering
 from coursegrid.schema import RECORD_FIELDS
 
@@ -121,12 +122,16 @@ def apply_changes(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     Only changes later than the latest extraction apply (all of them when a record was never
     extracted), in ``changed_at`` then ``change_id`` order. Returns ``[col0, fields...,
     updated_at]`` for records that exist at the end; ``updated_at`` is the time of the last
-    applied change, else of the extraction.
+    applied change, else of the extraction. Records without changes are taken as extracted; only the
+    others carry a time for each field.
     """
+    base = latest_extractions(class_sections)
+    changed = changes.select("col0").distinct()
+    untouched = base.join(changed, "col0", "left_anti").withColumnRenamed("extracted_at", "updated_at")
     # Extractions sort after changes at the same instant: a change at exactly the extraction
     # time is not later than it, so it must not apply.
-    events = extraction_events(class_sections, 2).unionByName(change_events(changes))
-    return state_records(record_state(events))
+    events = extraction_events(base.join(changed, "col0", "left_semi"), 2).unionByName(change_events(changes))
+    return untouched.unionByName(state_records(record_state(events)))
 
 
 def record_history(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
@@ -180,7 +185,8 @@ def change_bases(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     first at equal times) and each change takes the latest extraction seen so far, by a
     balanced keyed scan rather than one window per record.
     """
-    ext = class_sections.select(
+    changed = class_sections.join(changes.select("col0").distinct(), "col0", "left_semi")
+    ext = changed.select(
         "col0",
         F.col("extracted_at").alias("t"),
         F.lit(0).alias("kind"),
@@ -236,9 +242,12 @@ def full_section_alerts(class_sections: DataFrame, changes: DataFrame) -> DataFr
     later than it in ``changed_at`` then ``change_id`` order. A balanced keyed scan over each
     record's events carries the fields forward.
     """
-    from coursegrid.functions.text import digits_as_long
+    return alerts_after(latest_extractions(class_sections), changes)
 
-    base = latest_extractions(class_sections)
+
+def alerts_after(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The alerts of :func:`full_section_alerts` from one row per record, which has ``col0``,
+    ``extracted_at``, ``enrolled`` and ``capacity``."""
     base_events = base.select(
         "col0", F.col("extracted_at").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("tie"),
         F.lit(EXTRACTION).alias("op"), "enrolled", "capacity",

@@ -73,6 +73,11 @@ def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_yearly_tables(spark: SparkSession, schedule: DataFrame) -> dict[str, DataFrame]:
+    """The five yearly tables of ``schedule``, each written once, by the name of its analysis."""
+    return {a.name: _materialize(spark, a.yearly(schedule), a.yearly_name) for a in ANALYSES}
+
+
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
     """Writes each ``[key, value]`` table as the text report ``out_dir/<name>``.
 
@@ -177,7 +182,7 @@ def run_all_schedule_reports(
     out_dir = out_dir or storage.new_run_folder(spark, "run_all_schedule_reports")
     storage.refuse_existing(spark, out_dir)
     schedule = _materialize(spark, landed_schedule(spark, tables_dir), "schedule")
-    yearly_tables = {a.name: _materialize(spark, a.yearly(schedule), a.yearly_name) for a in ANALYSES}
+    yearly_tables = stored_yearly_tables(spark, schedule)
     tables = {}
     for a in ANALYSES:
         yearly = yearly_tables[a.name]

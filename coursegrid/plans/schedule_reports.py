@@ -144,9 +144,11 @@ def term_year_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every yearly and change row labelled with its report key and placed in key-byte order."""
-    from coursegrid.plans.jobs import all_report_rows
+    from coursegrid.plans import jobs
 
-    rows = all_report_rows(_schedule(spark, tables_dir))
+    # Each yearly table is read twice, for itself and for its changes, so it is written once.
+    schedule = _schedule(spark, tables_dir)
+    rows = jobs.all_report_rows(schedule, jobs.stored_yearly_tables(spark, schedule))
     placed = ordering.positions_within_groups(rows, "report", "key")
     return placed.select("report", F.col("pos").cast("bigint").alias("pos"), "key", "value")
 

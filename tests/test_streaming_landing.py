@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coursegrid.operators import analyses
-from coursegrid.schema import LINES_SCHEMA
+from coursegrid.schema import CHANGES_SCHEMA, LINES_SCHEMA, SCHEDULE_FIELDS
 from coursegrid.streaming import reports
 
 T0 = dt.datetime(2015, 1, 1)
@@ -129,3 +129,33 @@ def test_change_feed_upsert_with_compaction(spark):
     got = {r.col0: r.enrolled for r in table.collect()}
     # The late, older update does not overwrite the newer one; the delete and insert hold.
     assert got == {"R1": "15", "R3": "10"}
+
+
+def test_alerts_read_only_touched_records(spark, monkeypatch):
+    """Two deliveries of made-up changes, the second with one that happened earlier."""
+    from coursegrid.operators import changes as operators
+    from coursegrid.streaming import changes
+
+    def row(record, at, enrolled):
+        return (record, *["x"] * 8, str(enrolled), "10", at)
+
+    day = [dt.datetime(2015, 1, d) for d in range(1, 20)]
+    fields = ", ".join(f"{c} string" for c in SCHEDULE_FIELDS) + ", extracted_at timestamp"
+    sections = spark.createDataFrame([row(f"R{i}", day[0], 5) for i in range(300)] + [row("R7", day[5], 10)], fields)
+
+    def land(changed, name):
+        rows = [(i, record, op, *[None] * 8, enrolled, None, at, at) for i, record, op, enrolled, at in changed]
+        spark.createDataFrame(rows, CHANGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    read = []
+    after = operators.alerts_after
+    monkeypatch.setattr(operators, "alerts_after", lambda base, log: read.append((base.count(), log.count())) or after(base, log))
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    land([(1, "R1", "U", "12", day[9]), (2, "R2", "U", "9", day[3]), (3, "R7", "U", "11", day[6])], "a")
+    first = changes.stream_full_section_alerts(spark, sections, f"{landing}/*", state)
+    assert [tuple(r) for r in first.collect()] == [("R1", 1, day[9])]
+    land([(4, "R1", "U", "10", day[8]), (5, "N1", "U", "30", day[8])], "b")
+    second = changes.stream_full_section_alerts(spark, sections.limit(0), f"{landing}/*", state)
+    assert [tuple(r) for r in second.collect()] == [("R1", 4, day[8])]
+    assert read == [(3, 3), (1, 3)]
+    assert spark.read.parquet(f"{state}/runs/*/sink").count() == 1
