@@ -8,7 +8,7 @@ each. So only those prefixes are joined.
 * Documents with equal sets have equal prefixes and sizes. They form one group, which is joined
   once and takes its members along.
 * A shingle that many groups share would pair all of them. The frequent shingles, a table of bounded
-  size, are therefore counted first. They come last in the order, and where one still falls into
+  size, are therefore counted first. All others are counted together with those that share a counter. They come last in the order, and where one still falls into
   prefixes, its groups are compared with a few leaders only. Most copies of a text are linked that
   way; groups that are still in different classes afterwards are compared in full.
 * Most pairs that are left share a passage and little else. The sets' shingles, counted by a few bits
@@ -21,9 +21,11 @@ Sets are compared by 64-bit hashes of their shingles, and groups are told apart
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,12 @@ FREQUENT = 100_000
 HOT = 32
 LEADERS = 4
 
-SURVEY = "doc_id long, n_shingles long, set_key long, shingle long, times long"
+#: Groups of a frequent shingle that are still apart from the others are first compared with so many more.
+MORE_LEADERS = 24
+#: Counters that all shingles share, by the low bits of their hashes, and the stretches they are sent in.
+COUNTERS, STRETCH = 1 << 24, 1 << 19
+
+SURVEY = "doc_id long, n_shingles long, set_key long, shingle long, times long, stretch long, counters binary"
 POSTING = "shingle long, set_key long, size int, place int"
 
 
@@ -66,10 +73,11 @@ def counted(known: np.ndarray, times: np.ndarray, seen: list[np.ndarray]) -> tup
 
 
 def surveyed(docs: DataFrame) -> DataFrame:
-    """A row per document with its set, and rows with the shingles that repeat within a partition."""
+    """A row per document with its set, rows with the shingles that repeat within a partition, and counters."""
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        counters = np.zeros(COUNTERS, np.uint8)
         for batch in slices(batches):
             ids, sizes, keys = batch.column(0), [], []
             for shingles in shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS):
@@ -77,28 +85,59 @@ def surveyed(docs: DataFrame) -> DataFrame:
                 keys.append(set_key(shingles))
                 seen.append(shingles)
             if sum(map(len, seen)) > 5 * FREQUENT:
+                count_in(counters, seen)
                 known, times, seen = *counted(known, times, seen), []
             none = pa.nulls(len(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none], names)
+            yield row_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none, none, pa.nulls(len(ids), pa.binary())])
+        count_in(counters, seen)
         known, times = counted(known, times, seen)
         best = np.argsort(-times, kind="stable")[:FREQUENT]
         best = best[times[best] > 1]
         none = pa.nulls(len(best), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(known[best].astype(np.int64)), pa.array(times[best])], names)
+        yield row_batch([none, none, none, pa.array(known[best].astype(np.int64)), pa.array(times[best]), none, pa.nulls(len(best), pa.binary())])
+        for at in range(0, COUNTERS, STRETCH):
+            if counters[at : at + STRETCH].any():
+                packed = compress(counters[at : at + STRETCH].tobytes(), 1)
+                yield row_batch([*[pa.nulls(1, pa.int64())] * 5, pa.array([at]), pa.array([packed])])
+
+    def row_batch(columns: list[pa.Array]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "shingle", "times", "stretch", "counters"])
 
-    names = ["doc_id", "n_shingles", "set_key", "shingle", "times"]
     return stored(texts(docs).mapInArrow(survey, SURVEY), "shingle-survey")
 
 
-def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], hot: bool) -> DataFrame:
+def count_in(counters: np.ndarray, seen: list[np.ndarray]) -> None:
+    """Adds shingles to their counters, which stop at 255."""
+    if seen:
+        at, n = np.unique(np.concatenate(seen) & np.uint64(COUNTERS - 1), return_counts=True)
+        counters[at] = np.minimum(counters[at] + n, 255)
+
+
+def summed_counters(survey: DataFrame) -> np.ndarray:
+    """The counters of all partitions together, in steps of 6 %; their number, and so the size, is fixed."""
+
+    def summed(table: pa.Table) -> pa.Table:
+        total = np.zeros(STRETCH, np.uint32)
+        for packed in table.column("counters"):
+            total += np.frombuffer(decompress(packed.as_py()), np.uint8)
+        return pa.table({"stretch": table.column("stretch")[:1], "counters": [np.minimum(12 * np.log2(total + 1.0), 255).astype(np.uint8).tobytes()]})
+
+    found = np.zeros(COUNTERS, np.uint8)
+    sent = survey.where("stretch is not null").select("stretch", "counters")
+    for at, counters in sent.groupBy("stretch").applyInArrow(summed, "stretch long, counters binary").collect():
+        found[at : at + STRETCH] = np.frombuffer(counters, np.uint8)
+    return found
+
+
+def prefix_postings(docs: DataFrame, frequent: Broadcast, hot: bool) -> DataFrame:
     """Each document's prefix, a row per shingle with its place in the order, rare ones first.
 
     ``hot`` chooses between the shingles that ``HOT`` or more documents are known to have, and the others.
     """
-    shared, least = docs.sparkSession.sparkContext.broadcast(frequent), HOT
+    least = HOT
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = shared.value
+        known, times, counters = frequent.value
         for batch in slices(batches):
             parts: list[tuple[np.ndarray, ...]] = []
             for shingles in shingle_sets(batch.column(0).to_pylist(), SHINGLE_WORDS):
@@ -110,7 +149,8 @@ def prefix_postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], ho
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     count = np.where(known[at] == shingles, times[at], 0)
                 length = size - -(-PERCENT * size // 100) + 1
-                order = np.lexsort((shingles, count))[:length]
+                # Any order will do if it is the same for all sets; the rarer the first, the fewer pairs.
+                order = np.lexsort((shingles, counters[shingles & np.uint64(COUNTERS - 1)], count))[:length]
                 place = np.flatnonzero((count[order] >= least) == hot).astype(np.int32)
                 chosen = shingles[order[place]].astype(np.int64)
                 parts.append((chosen, np.full(len(place), set_key(shingles)), np.full(len(place), size, np.int32), place))
@@ -169,6 +209,18 @@ def pairs_with_leaders(hot: DataFrame) -> DataFrame:
     return pairs.select(*ordered_pair(F.col("set_key"), F.col("leader.set_key"))).distinct()
 
 
+def pairs_with_more_leaders(hot: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups outside the main class of a frequent shingle, with further leaders from that class."""
+    placed = hot.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
+    main = placed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.mode("class").alias("main"))
+    placed = placed.join(main.where("low != high").select("shingle", "main"), "shingle")
+    draws = [F.min(F.struct(F.xxhash64("set_key", F.lit(LEADERS + i)).alias("h"), "set_key", "size", "place")) for i in range(MORE_LEADERS)]
+    leaders = placed.where("class = main").groupBy("shingle").agg(F.array_distinct(F.array(*draws)).alias("leaders"))
+    pairs = placed.where("class != main").join(leaders, "shingle").select("set_key", "size", "place", F.explode("leaders").alias("leader"))
+    fit = may_link(F.col("size"), F.col("place"), F.col("leader.size"), F.col("leader.place"))
+    return pairs.where(fit).select(*ordered_pair(F.col("set_key"), F.col("leader.set_key"))).distinct()
+
+
 def pairs_between_classes(hot: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs that share a frequent shingle and may be linked, of groups that are not in one class yet."""
     placed = hot.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
@@ -238,6 +290,11 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
 
 
+def classes_of(edges: DataFrame) -> DataFrame:
+    components = connected_components(edges)
+    return stored(components.select(F.col("node").alias("set_key"), F.col("component").alias("class")), "classes")
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """The class of every row of ``docs``: doc_id, n_shingles (size of its set), component_id.
 
@@ -246,22 +303,24 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     single shingle. An empty table gives an empty result.
     """
     survey = surveyed(docs)
-    members = survey.where("shingle is null").select("doc_id", "n_shingles", "set_key")
+    members = survey.where("n_shingles is not null").select("doc_id", "n_shingles", "set_key")
     counts = survey.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
     table = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas()
     order = np.argsort(table["shingle"].to_numpy(np.int64).astype(np.uint64))
-    frequent = (table["shingle"].to_numpy(np.int64).astype(np.uint64)[order], table["times"].to_numpy(np.int64)[order])
+    known = (table["shingle"].to_numpy(np.int64).astype(np.uint64)[order], table["times"].to_numpy(np.int64)[order])
+    frequent = docs.sparkSession.sparkContext.broadcast((*known, summed_counters(survey)))
 
     hot = stored(prefix_postings(docs, frequent, hot=True).distinct(), "frequent-prefixes")
     pairs = pairs_in_lists(prefix_postings(docs, frequent, hot=False)).union(pairs_with_leaders(hot)).distinct()
     pairs = stored(pairs, "pairs")
-    sets = candidate_sets(pairs, docs, members)
-    edges = verified(pairs, sets)
-    classes = stored(connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class")), "classes")
-    more = stored(pairs_between_classes(hot, classes).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
-    if not more.isEmpty():
-        edges = edges.union(verified(more, candidate_sets(more, docs, members)))
-        classes = connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias("class"))
+    edges = verified(pairs, candidate_sets(pairs, docs, members))
+    classes = classes_of(edges)
+    for further in (pairs_with_more_leaders, pairs_between_classes):
+        more = stored(further(hot, classes).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+        if not more.isEmpty():
+            edges = edges.union(verified(more, candidate_sets(more, docs, members)))
+            classes = classes_of(edges)
+            pairs = pairs.union(more)
 
     placed = members.where("n_shingles > 0").join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
     smallest = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
