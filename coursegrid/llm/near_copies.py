@@ -42,6 +42,8 @@ LEADERS = 4
 
 #: Groups of a frequent shingle that are still apart from the others are first compared with so many more.
 MORE_LEADERS = 24
+#: Pairs that a task holds to merge equal ones; a bound on memory, not on the result.
+PAIRS_HELD = 2_000_000
 #: Counters that all shingles share, by the low bits of their hashes, and the stretches they are sent in.
 COUNTERS, STRETCH = 1 << 24, 1 << 19
 
@@ -168,12 +170,22 @@ def may_link(size_a, place_a, size_b, place_b):
 
 
 def pairs_in_lists(postings: DataFrame) -> DataFrame:
-    """Pairs of groups that share a shingle and may be linked."""
+    """Pairs of groups that share a shingle and may be linked.
+
+    Similar sets share many shingles of their prefixes. Each task merges the pairs it finds before it
+    passes them on.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 4
+        found = [np.zeros((0, 2), np.int64)]
+
+        def different() -> np.ndarray:
+            every = np.concatenate(found)
+            every = every[np.lexsort(every.T)]
+            return every[np.append(True, (every[1:] != every[:-1]).any(axis=1))[: len(every)]]
 
-        def joined(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        def joined(columns: list[np.ndarray]) -> None:
             shingle, key, size, place = columns
             for step in range(1, len(shingle)):
                 same = np.flatnonzero(shingle[step:] == shingle[:-step])
@@ -181,15 +193,20 @@ def pairs_in_lists(postings: DataFrame) -> DataFrame:
                     return
                 a, b = same, same + step
                 fit = (key[a] != key[b]) & may_link(size[a], place[a], size[b], place[b])
-                low, high = np.minimum(key[a], key[b])[fit], np.maximum(key[a], key[b])[fit]
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+                found.append(np.sort(np.stack([key[a], key[b]], axis=1)[fit], axis=1))
 
         for batch in batches:
             held = [np.concatenate([h, c.to_numpy(zero_copy_only=False).astype(np.int64)]) for h, c in zip(held, batch.columns, strict=True)]
             last = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
-            yield from joined([h[:last] for h in held])
+            joined([h[:last] for h in held])
             held = [h[last:] for h in held]
-        yield from joined(held)
+            if sum(map(len, found)) > PAIRS_HELD:
+                found[:] = [different()]
+                if len(found[0]) > PAIRS_HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.pop().T], ["a", "b"])
+                    found.append(np.zeros((0, 2), np.int64))
+        joined(held)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in different().T], ["a", "b"])
 
     dealt = postings.repartition("shingle").sortWithinPartitions("shingle")
     return dealt.mapInArrow(pairs, "a long, b long").distinct()

@@ -55,6 +55,7 @@ def corpus(pick):
 def test_classes_match_brute_force(spark, monkeypatch, hot, frequent):
     monkeypatch.setattr(near_copies, "HOT", hot)
     monkeypatch.setattr(near_copies, "FREQUENT", frequent)
+    monkeypatch.setattr(near_copies, "PAIRS_HELD", frequent)
     texts = corpus(random.Random(hot + frequent))
     rows = near_copy_classes(docs(spark, texts).repartition(3)).collect()
     assert len(rows) == len(texts)
