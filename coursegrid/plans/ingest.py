@@ -53,6 +53,8 @@ def quarantine_schedule_lines(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 INGESTED_COLUMNS = ["file_name", "line_no", "landed_at", *SCHEDULE_FIELDS]
+#: The folder in each run that lists its files; readers of the table skip names with an underscore.
+FILES = "_files"
 INGESTED_SCHEMA = (
     "file_name string, line_no long, landed_at timestamp, " + ", ".join(f"{c} string" for c in SCHEDULE_FIELDS) + ", run string, year int"
 )
@@ -71,6 +73,12 @@ def ingested_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return ingested_runs(spark, table_dir).select(*INGESTED_COLUMNS)
 
 
+def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The file names that each committed run took lines from: file_name, run."""
+    names = spark.read.schema("file_name string").parquet(f"{table_dir}/runs/run=*/{FILES}")
+    return names.withColumn("run", F.regexp_extract(F.input_file_name(), r"/run=([^/]+)/", 1))
+
+
 def ingest_landed_files(spark: SparkSession, landed: DataFrame, table_dir: str) -> DataFrame:
     """Appends every line not yet ingested, from its first delivery, to the table.
 
@@ -78,11 +86,13 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, table_dir: str)
     into ``<table_dir>/runs``. A run that stops before the
     rename leaves nothing visible, so rerunning it neither loses nor repeats a file; a committed
     run's lines keep later runs from taking a redelivery, while further lines of the same file are
-    still taken. Returns the whole table.
+    still taken. Each run also lists its files, so that only runs which took a file that lands again
+    are read. Returns the whole table.
     """
     fresh = landed
     if storage.path_exists(spark, f"{table_dir}/runs"):
-        fresh = raw_lines.untaken_lines(landed, ingested_runs(spark, table_dir).select("file_name", "line_no"))
+        taken = ingested_runs(spark, table_dir).select("run", "file_name", "line_no")
+        fresh = raw_lines.untaken_lines(landed, ingested_files(spark, table_dir), lambda runs: taken.where(F.col("run").isin(runs)).drop("run"))
     first = raw_lines.first_deliveries(fresh)
     parsed = raw_lines.split_lines(first, keep=["file_name", "line_no", "landed_at"])
     data = parsed.select(*INGESTED_COLUMNS, term_year("term").alias("year"))
@@ -91,6 +101,8 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, table_dir: str)
     final = f"{table_dir}/runs/run={run_id}"
     staged = f"{table_dir}/_staging/run={run_id}"
     data.write.mode("errorifexists").partitionBy("year").parquet(staged)
+    written = spark.read.schema("file_name string").parquet(staged)
+    written.select("file_name").distinct().write.parquet(f"{staged}/{FILES}")
     storage.publish(spark, staged, final)
     return ingested_table(spark, table_dir)
 

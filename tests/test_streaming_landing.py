@@ -73,6 +73,24 @@ def test_ingestion_cut_inside_a_file(spark):
         assert sorted((r.file_name, r.line_no) for r in table.collect()) == [r[:2] for r in rows[:upto]]
 
 
+def test_earlier_lines_are_read_only_for_returning_files(spark):
+    from coursegrid.sources.lines import untaken_lines
+
+    asked = []
+
+    def lines_of(runs):
+        asked.append(runs)
+        return spark.createDataFrame([("a.csv", 1), ("z.csv", 1)], "file_name string, line_no long")
+
+    def untaken(*names):
+        landed = spark.createDataFrame([(name, i, "", T0) for name in names for i in (1, 2)], LINES_SCHEMA)
+        return sorted((r.file_name, r.line_no) for r in untaken_lines(landed, files, lines_of).collect())
+
+    files = spark.createDataFrame([("a.csv", "r1"), ("b.csv", "r2"), ("a.csv", "r3")], "file_name string, run string")
+    assert untaken("c.csv", "d.csv") == [("c.csv", 1), ("c.csv", 2), ("d.csv", 1), ("d.csv", 2)] and asked == []
+    assert untaken("a.csv", "c.csv") == [("a.csv", 2), ("c.csv", 1), ("c.csv", 2)] and asked == [["r1", "r3"]]
+
+
 def test_quarantine_stream(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     landing, state = f"{root}/landing", f"{root}/state"
