@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from coursegrid.llm.tables import slices, texts
 
 BUCKETS = 1 << 15
-#: Documents that weights and temperature are learned from; a hash of the doc_id picks about so many.
+#: Documents that weights and temperature are learned from. They are shared out by how often a language
+#: occurs, but each language gets LEAST_ROWS, or all it has. A hash of the doc_id picks about so many.
 TRAINING_ROWS = 16_000
 CALIBRATION_ROWS = 4_000
-LANGUAGES = 200
+LEAST_ROWS = 100
 TASKS = 8
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.1
@@ -60,8 +61,8 @@ class Leader:
     """Follow-the-regularized-leader state for all languages: each weight follows from two sums."""
 
     def __init__(self, languages: int):
-        self.pulls = np.zeros((BUCKETS, languages))
-        self.squares = np.zeros((BUCKETS, languages))
+        self.pulls = np.zeros((BUCKETS, languages), np.float32)
+        self.squares = np.zeros((BUCKETS, languages), np.float32)
 
     def weights(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         pulls = self.pulls[rows]
@@ -97,8 +98,21 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return found[:BUCKETS], int(found[BUCKETS])
 
 
+def sampled(training: DataFrame, counts_: dict[str, int], rows: int) -> DataFrame:
+    """About ``rows`` of ``training``, whose languages occur ``counts_`` times; more if many languages are rare."""
+    total = sum(counts_.values())
+    # A 64-bit hash of the doc_id lies at or under the limit with the wanted chance, however small that is.
+    chances = {lang: min(1.0, max(rows / total, LEAST_ROWS / n)) for lang, n in counts_.items()}
+    limits = [(lang, min(2**63 - 1, int(chance * 2**64) - 2**63)) for lang, chance in chances.items()]
+    table = training.sparkSession.createDataFrame(limits, "lang string, most long")
+    return training.join(F.broadcast(table), "lang").where(F.xxhash64("doc_id") <= F.col("most")).select("text", "lang")
+
+
 def learned(sample: DataFrame, languages: list[str], idf: np.ndarray) -> np.ndarray:
-    """Weights per bucket and language, averaged over tasks that each see a share of ``sample``."""
+    """Weights per bucket and language, averaged over tasks that each see a share of ``sample``.
+
+    Only weights other than zero leave a task, and Spark adds them up.
+    """
     number = {name: i for i, name in enumerate(languages)}
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,13 +122,18 @@ def learned(sample: DataFrame, languages: list[str], idf: np.ndarray) -> np.ndar
             for i in np.random.default_rng(epoch).permutation(len(rows)):
                 state.learn(*rows[i])
         if rows:
-            yield pa.RecordBatch.from_pydict({"n": [len(rows)], "weights": [state.weights().astype(np.float32).tobytes()]})
+            weights = state.weights().ravel()
+            used = np.flatnonzero(weights)
+            # The place -1 counts the texts.
+            columns = [pa.array(np.append(used, -1)), pa.array(np.append(weights[used] * float(len(rows)), len(rows)))]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "weight"])
 
-    shares = sample.select("text", "lang").repartition(TASKS).mapInArrow(learn, "n long, weights binary").collect()
-    total = np.zeros((BUCKETS, len(languages)))
-    for n, weights in shares:
-        total += n * np.frombuffer(weights, np.float32).reshape(total.shape)
-    return total / max(1, sum(n for n, _ in shares))
+    sums = sample.repartition(TASKS).mapInArrow(learn, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight"))
+    found = sums.toArrow()
+    places, weights = (c.to_numpy() for c in found.columns)
+    total = np.zeros(BUCKETS * len(languages), np.float32)
+    total[places[places >= 0]] = weights[places >= 0] / max(1.0, weights[places < 0].sum())
+    return total.reshape(BUCKETS, len(languages))
 
 
 def temperature(scores: np.ndarray, truth: np.ndarray) -> float:
@@ -131,21 +150,19 @@ def predicted_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
     The fold of a document is the CRC-32 of its doc_id, written as text, modulo ``folds``; nothing is
     learned from fold 0, and lang is read nowhere else. A text that is NULL or has no letters gets
     ``und`` with score 1, and so does every text, with score 0, if no language is known to learn from.
+    Every language is learned, however rare. Repeated rows count as often as they occur, and an empty
+    table gives an empty one.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     rows = texts(docs, "lang").withColumn("fold", fold)
     training = rows.where("fold != 0 and lang is not null")
-    table = training.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in table)
-    known = sum(r["count"] for r in table)
-
-    def sample(part: DataFrame, n: int) -> DataFrame:
-        share = int(1_000_000 * min(1.0, n / max(1, known)))
-        return part.where(F.col("lang").isin(languages) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
+    table = {r["lang"]: r["count"] for r in training.groupBy("lang").count().collect()}
+    languages = sorted(table)
 
     having, n = document_frequencies(training)
     idf = np.log((1 + n) / (1 + having)) + 1
-    weights = learned(sample(training.where("fold != 1"), TRAINING_ROWS), languages, idf) if languages else np.zeros((BUCKETS, 1))
+    # Fold 1 is for the temperature; a language found only there has no weights.
+    weights = learned(sampled(training.where("fold != 1"), table, TRAINING_ROWS), languages, idf) if languages else np.zeros((BUCKETS, 1))
     number = {name: i for i, name in enumerate(languages)}
     shared = docs.sparkSession.sparkContext.broadcast((weights, idf))
 
@@ -158,8 +175,8 @@ def predicted_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(list(scores(batch.column(0).to_pylist())), pa.list_(pa.float64())), batch.column(1)], ["scores", "lang"])
 
-    held = sample(training.where("fold = 1"), CALIBRATION_ROWS * folds) if languages else training.limit(0)
-    pairs = held.select("text", "lang").mapInArrow(calibrate, "scores array<double>, lang string").collect()
+    held = sampled(training.where("fold = 1"), table, CALIBRATION_ROWS * folds) if languages else training.select("text", "lang").limit(0)
+    pairs = held.mapInArrow(calibrate, "scores array<double>, lang string").collect()
     divisor = temperature(np.array([s for s, _ in pairs]), np.array([number[x] for _, x in pairs], int))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

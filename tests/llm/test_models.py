@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 
-from coursegrid.llm.languages import predicted_languages
+from coursegrid.llm.languages import predicted_languages, sampled
 from coursegrid.llm.quality_model import isotonic, quality_scores
 from tests.llm.rows import SCHEMA, docs
 
@@ -60,3 +60,25 @@ def test_language_of_unseen_documents(spark):
     assert np.mean([r.lang_pred == list(alphabets)[r.doc_id // 1000] for r in unseen]) > 0.98
     assert {r.lang_pred for r in rows if r.doc_id >= 9000} == {"und"}
     assert all(r.held_out == held_out(r.doc_id) and 0 <= r.score <= 1 for r in rows)
+
+
+def test_each_of_very_many_languages_is_learned(spark):
+    """Made-up languages, each with words of its own; the last has 15 texts beside hundreds of the first."""
+    pick = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(2000)]
+    own = {f"l{k:03}": pick.sample(letters, 12) for k in range(300)}
+    rows = [(lang, " ".join(pick.choices(words, k=30))) for k, (lang, words) in enumerate(own.items()) for _ in range(15 if k else 600)]
+    table = spark.createDataFrame([(i, text, lang, "s", len(text)) for i, (lang, text) in enumerate(rows)], SCHEMA)
+    unseen = [r for r in predicted_languages(table).collect() if r.held_out]
+    right = [r.lang_pred == rows[r.doc_id][0] for r in unseen]
+    assert np.mean(right) > 0.95
+    assert len({r.lang_pred for r in unseen}) > 250
+
+
+def test_samples_of_frequent_and_rare_languages(spark):
+    table = spark.range(200_000).selectExpr("id as doc_id", "'' as text", "if(id % 10000 = 0, 'rare', 'common') as lang")
+    # The table stands for one with 10^12 rows of which it holds a part, so the share is far below a millionth.
+    counts = {"common": 10**12, "rare": 20}
+    assert {r.lang: r["count"] for r in sampled(table, counts, 1000).groupBy("lang").count().collect()} == {"rare": 20}
+    found = {r.lang: r["count"] for r in sampled(table, {"common": 199_980, "rare": 20}, 10_000).groupBy("lang").count().collect()}
+    assert found["rare"] == 20 and 9_000 < found["common"] < 11_000
