@@ -3,8 +3,9 @@
 Known formats are found by pattern. Beyond them, a secret is a long string on a line with a word such
 as "auth" or "key" that cannot be predicted from its surroundings: compressed by zstandard with the
 text around it and common identifiers as dictionary, it costs about as much as a random string of its
-length and alphabet. Names and paths compress to less and are left alone. Other occurrences of the
-string do not count as its surroundings, so a secret that is repeated is still one.
+length and alphabet, and is less likely as a row of words and numbers than as random characters.
+Names, paths and titles fail one of the two and are left alone. Other occurrences of the string do not
+count as its surroundings, so a secret that is repeated is still one.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import hashlib
 import random
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import log2
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -34,8 +37,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: Words that make the long strings on their line worth measuring.
-SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "password", "private", "pwd", "secret", "signature", "token")
-CONTEXT = re.compile("|".join(SENSITIVE), re.I | re.A)
+SENSITIVE = (
+    "apikey", "auth", "authentication", "authorization", "bearer", "credential", "key", "passphrase", "passwd",
+    "password", "private", "pwd", "secret", "signature", "token",
+)
+
+
+def whole_words(words: tuple[str, ...]) -> re.Pattern:
+    """Finds the words, or more than one of each, in small, large or capital letters and in names such as apiKey."""
+    small, capital, large = ("|".join(map(form, words)) for form in (str.lower, str.capitalize, str.upper))
+    return re.compile(
+        f"(?<![A-Za-z])(?:{small}|{capital})s?(?![a-z])|(?<=[a-z])(?:{capital})s?(?![a-z])|(?<![A-Za-z])(?:{large})S?(?![A-Za-z])"
+    )
+
+
+CONTEXT = whole_words(SENSITIVE)
 #: An equals sign parts a name from its value, except as padding at the end.
 LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
 #: The name in NAME=value, which is no secret itself.
@@ -59,6 +75,36 @@ ALPHABETS = (digits + "ABCDEF", digits + "abcdef", ascii_uppercase + "234567", d
 SIGNS = set("+/_-=")
 
 
+#: What names consist of: words by capital letters, numbers and signs.
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+|[^A-Za-z0-9]")
+
+
+def letter_bits(words: list[str]) -> dict[str, float]:
+    """The bits that tell each letter after another one, or after a space at the beginning, in ``words``."""
+    pairs = Counter(pair for word in words for pair in map("".join, pairwise(" " + word)))
+    before, letters = Counter(), Counter()
+    for pair, n in pairs.items():
+        before[pair[0]] += n
+        letters[pair[1]] += n
+    share = {b: (letters[b] + 1) / (letters.total() + 26) for b in ascii_lowercase}
+    return {a + b: -log2((pairs[a + b] + 5 * share[b]) / (before[a] + 5)) for a in " " + ascii_lowercase for b in ascii_lowercase}
+
+
+LETTER_BITS = letter_bits([w for w in IDENTIFIERS.decode().split() if w.isalpha() and len(w) < 20])
+
+
+def name_bits(string: str) -> float:
+    """The bits that tell ``string`` as words, numbers and signs; each one takes two more to say which it is."""
+    bits = 0.0
+    for part in PART.findall(string):
+        bits += 2
+        if part.isalpha():
+            bits += sum(LETTER_BITS[pair] for pair in map("".join, pairwise(" " + part.lower())))
+        else:
+            bits += len(part) * log2(10) if part.isdigit() else 1
+    return bits
+
+
 class Span(NamedTuple):
     """A finding from ``start`` up to ``end``, in code points."""
 
@@ -80,11 +126,20 @@ def random_cost(alphabet: str, length: int) -> int:
     return cost("".join(random.Random(length).choices(alphabet, k=length)))
 
 
+def alphabet_of(string: str) -> str:
+    """The smallest set of characters that a random string like this one is written in."""
+    signs = set(string)
+    return next(a for a in ALPHABETS if signs - SIGNS <= set(a)) + "".join(sorted(signs & SIGNS - {"="}))
+
+
 def novelty(candidate: str, around: str) -> float:
     """What ``candidate`` costs after ``around``, as a share of what a random string like it costs."""
-    signs = set(candidate)
-    alphabet = next(a for a in ALPHABETS if signs - SIGNS <= set(a)) + "".join(sorted(signs & SIGNS - {"="}))
-    return cost(candidate, around) / random_cost(alphabet, len(candidate))
+    return cost(candidate, around) / random_cost(alphabet_of(candidate), len(candidate))
+
+
+def is_name(string: str) -> bool:
+    """Whether ``string`` is likelier as a row of words and numbers than as random characters."""
+    return name_bits(string) < len(string) * log2(len(alphabet_of(string)))
 
 
 def surroundings(text: str, start: int, end: int) -> str:
@@ -118,7 +173,7 @@ def candidates(text: str) -> Iterator[re.Match]:
 
 
 def novel_spans(text: str, known: list[Span], least: float = 0.8) -> list[Span]:
-    """Strings in a sensitive context, not only digits or letters, whose novelty is ``least`` or more."""
+    """Strings in a sensitive context, no names and not only digits or letters, whose novelty is ``least`` or more."""
     starts, ends = [s.start for s in known], list(accumulate((s.end for s in known), max))
     found = []
     for m in candidates(text):
@@ -128,7 +183,7 @@ def novel_spans(text: str, known: list[Span], least: float = 0.8) -> list[Span]:
         plain = value.isdigit() or value.isalpha() or (value[-1] != "=" and NAME.fullmatch(text, start, end + 1))
         if plain or (before and ends[before - 1] >= end):
             continue
-        if novelty(value, surroundings(text, start, end)) >= least:
+        if not is_name(value) and novelty(value, surroundings(text, start, end)) >= least:
             found.append(Span(start, "novel", end))
     return found
 

@@ -1,10 +1,19 @@
 """All credentials in these tests are made up."""
 
+import errno
 import hashlib
+import locale
+import os
 import random
 import re
-
-from coursegrid.llm.secret_scan import masked, novelty, secret_spans, without_secrets
+import signal
+import socket
+import ssl
+import string
+import tokenize
+from unittest import mock
+
+from coursegrid.llm.secret_scan import LONG, masked, novelty, secret_spans, without_secrets
 from tests.llm.rows import SCHEMA, docs
 
 ACCESS_KEY = "AKIA" + "Q7ZLM2XP9RT4WB8C"
@@ -60,6 +69,26 @@ def test_every_long_string_on_a_sensitive_line_is_measured():
         assert masked(text) == left
 
 
+def test_precision_and_recall():
+    """Random keys against names of the standard library, paths and titles, all beside the word key."""
+    names = {n for module in (socket, ssl, os, errno, signal, locale, tokenize, mock) for n in dir(module) if len(n) >= 16 and not n.isalpha() and LONG.fullmatch(n)}
+    harmless = [*names, "/usr/share/X11/xkb/symbols/keypad_extra_2", "state-of-the-art-machine-learning-2020", "MAX_RETRY_COUNT_FOR_DB2_CONNECTION"]
+    pick = random.Random(4)
+    letters = string.ascii_letters + string.digits
+    secrets = ["".join(pick.choices(a, k=k)) for a in ("0123456789ABCDEF", letters, letters + "-_", letters + "+/") for k in (20, 32, 40) for _ in range(50)]
+    reported = {s: masked(f"the key is {s} here") == "the key is [SECRET] here" for s in secrets + harmless}
+    assert len(harmless) > 200 and not any(reported[s] for s in harmless[-3:])
+    assert sum(reported[s] for s in secrets) / len(secrets) >= 0.95
+    assert sum(reported[s] for s in harmless) / len(harmless) <= 0.1
+
+
+def test_sensitive_words_are_whole():
+    for word in ("key", "KEYS", "Authorization:", "api_key", "clientSecret", "authToken", "MY_AUTH"):
+        assert masked(f"{word} {RANDOM}") == f"{word} [SECRET]"
+    for word in ("monkey", "author", "AUTHORS", "Keyboard", "turkey"):
+        assert masked(f"{word} {RANDOM}") == f"{word} {RANDOM}"
+
+
 def test_long_and_repeated_secrets_are_novel():
     pick = random.Random(9)
     for alphabet in ("0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
