@@ -101,7 +101,7 @@ def name_bits(string: str) -> float:
         if part.isalpha():
             bits += sum(LETTER_BITS[pair] for pair in map("".join, pairwise(" " + part.lower())))
         else:
-            bits += len(part) * log2(10) if part.isdigit() else 1
+            bits += len(part) * log2(10) if part.isdigit() else 2
     return bits
 
 
@@ -138,8 +138,12 @@ def novelty(candidate: str, around: str) -> float:
 
 
 def is_name(string: str) -> bool:
-    """Whether ``string`` is likelier as a row of words and numbers than as random characters."""
-    return name_bits(string) < len(string) * log2(len(alphabet_of(string)))
+    """Whether ``string`` is likelier as a row of words and numbers than as random characters.
+
+    Random strings hold signs other than dashes only if they are written in 64 characters.
+    """
+    characters = 64 if set(string) & set("+/_") else len(alphabet_of(string))
+    return name_bits(string) < len(string) * log2(characters)
 
 
 def surroundings(text: str, start: int, end: int) -> str:
