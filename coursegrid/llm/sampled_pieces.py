@@ -7,7 +7,8 @@ of a whole branch has a known distribution, so an A-star search draws it for bra
 opens only the branches that can still hold one of the k best.
 
 No piece goes on with a space after another character, so the lattice is a row of small ones, one for
-each word with all spaces before it. Those of all different words in a slice of documents are built together, as one graph in a few arrays.
+each word with all spaces before it. Those of all different words in a block of documents are built
+together, as one graph in a few arrays, and the documents of a block draw their paths together.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import chain, count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,15 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from coursegrid.llm.tables import slices, texts
+from coursegrid.llm.hashing import BASE, blocks, mixed
+from coursegrid.llm.tables import texts
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Bits that hold a code point.
 CODE = 21
+#: Characters whose words share one graph.
+BLOCK = 1 << 21
 
 
 class Vocabulary:
@@ -75,9 +79,16 @@ class Vocabulary:
 
     def ids(self, numbers: np.ndarray) -> np.ndarray:
         """``numbers`` with spelled characters as their bytes."""
-        if not len(numbers) or numbers.max() < self.size:
+        others = np.flatnonzero(numbers >= self.size)
+        if not len(others):
             return numbers.astype(np.int32)
-        return np.array([i for x in numbers.tolist() for i in ([x] if x < self.size else self.spelled(x))], np.int32)
+        lengths = np.ones(len(numbers), np.int64)
+        different, place = np.unique(numbers[others], return_inverse=True)
+        spelled = [self.spelled(x) for x in different.tolist()]
+        lengths[others] = np.array(list(map(len, spelled)))[place]
+        found = np.repeat(numbers, lengths).astype(np.int32)
+        found[np.repeat(numbers >= self.size, lengths)] = [i for x in place.tolist() for i in spelled[x]]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for, however it was cut."""
@@ -143,18 +154,21 @@ class Lattices:
             at, node = at[more], node[more]
         return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
-    def draw(self, roots: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A path for each word by its probability: all arcs in a row, and where each word's begin."""
+    def draw(self, roots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A path for each word by its probability: all arcs in a row, and where each word's begin.
+
+        A word's random ``key`` settles its path.
+        """
         word, at, steps = np.arange(len(roots)), roots, []
         lengths = np.zeros(len(roots), np.int64)
         while len(at):
             # Just under 1, so that a sum with a large node number is not rounded up to the next node.
-            arc = np.searchsorted(self.bounds, at + noise.random(len(at)) * (1 - 1e-8), side="right")
+            arc = np.searchsorted(self.bounds, at + (mixed(keys) >> np.uint64(11)) * (2.0**-53 * (1 - 1e-8)), side="right")
             steps.append((word, arc))
             lengths[word] += 1
             at = self.to[arc]
             on = at < self.end
-            word, at = word[on], at[on]
+            word, at, keys = word[on], at[on], keys[on] + np.uint64(BASE)
         begins = np.cumsum(lengths) - lengths
         arcs = np.empty(int(lengths.sum()), np.int64)
         for i, (word, arc) in enumerate(steps):
@@ -198,38 +212,87 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
-def sampled(roots: np.ndarray, lattices: Lattices, k: int, seed: int) -> list[Sample]:
-    """Up to ``k`` different segmentations of the words at ``roots``, fewer if there are fewer; the same for the same seed."""
-    noise = np.random.default_rng(seed)
-    order = count()
-    # A branch: all paths that begin with the arcs ``chosen``, and at the next word take none of ``out``.
-    queue = [(float(np.log(-np.log(1 - noise.random()))), next(order), np.zeros(0, np.int64), 0, 0.0, [], 1.0)]
-    found: list[tuple[np.ndarray, float, float]] = []
-    while queue and len(found) < k:
-        top, _, chosen, begin, before, out, left = heapq.heappop(queue)
+class Search:
+    """The search for the likeliest perturbed segmentations of one text, whose words have their lattices at ``roots``."""
+
+    def __init__(self, roots: np.ndarray, seed: int):
+        self.roots, self.noise = roots, np.random.default_rng(seed)
+        self.order = count()
+        # A branch: all paths that begin with the arcs ``chosen``, and at the next word take none of ``out``.
+        top = float(np.log(-np.log(1 - self.noise.random())))
+        self.queue = [(top, next(self.order), np.zeros(0, np.int64), 0, 0.0, [], 1.0)]
+        self.found: list[tuple[np.ndarray, float, float]] = []
+
+    def open(self, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
+        """Takes the best branch and returns the words that it leaves free, with a random key for each."""
+        self.branch = heapq.heappop(self.queue)
+        begin, out = self.branch[3], self.branch[5]
+        self.other = lattices.draw_other(int(self.roots[begin]), out, self.noise) if out else []
+        free = self.roots[begin + bool(out) :]
+        return free, self.noise.integers(0, 1 << 64, len(free), np.uint64)
+
+    def close(self, arcs: np.ndarray, begins: np.ndarray, lattices: Lattices, more: int) -> None:
+        """Adds the path with ``arcs`` in the free words, and up to ``more`` branches that turn off from it."""
+        top, _, chosen, begin, before, out, left = self.branch
         if out:
-            other = lattices.draw_other(int(roots[begin]), out, noise)
-            arcs, begins = lattices.draw(roots[begin + 1 :], noise)
-            arcs, begins = np.concatenate([other, arcs]), np.concatenate([[0], begins + len(other)])
-        else:
-            arcs, begins = lattices.draw(roots[begin:], noise)
+            arcs, begins = np.concatenate([self.other, arcs]).astype(np.int64), np.concatenate([[0], begins + len(self.other)])
         shares = np.add.reduceat(lattices.log_share[arcs], begins)
         reached = before + np.cumsum(shares)
-        found.append((np.concatenate([chosen, arcs]), float(reached[-1]), -top))
+        self.found.append((np.concatenate([chosen, arcs]), float(reached[-1]), -top))
         # At each word, all paths that turn off there form a branch of their own.
         others = -np.expm1(shares)
         others[0] = left - math.exp(shares[0])
         turns = np.flatnonzero(others > 1e-12)
         starts = (reached - shares)[turns]
-        values = below(-top, starts + np.log(others[turns]), 1 - noise.random(len(turns)))
-        for i in np.argsort(-values)[: k + 1 - len(found)].tolist():
+        values = below(-top, starts + np.log(others[turns]), 1 - self.noise.random(len(turns)))
+        best = np.argpartition(-values, more)[:more] if len(values) > more else np.arange(len(values))
+        for i in best.tolist():
             turn = int(turns[i])
             stop = begins[turn + 1] if turn + 1 < len(begins) else len(arcs)
             without = [*(out if turn == 0 else []), arcs[begins[turn] : stop].tolist()]
             onward = np.concatenate([chosen, arcs[: begins[turn]]])
-            heapq.heappush(queue, (-float(values[i]), next(order), onward, begin + turn, float(starts[i]), without, float(others[turn])))
-    bar = -queue[0][0] if queue else -math.inf
-    return [Sample(lattices.piece[arcs], p, g, -math.expm1(-math.exp(min(700.0, p - bar)))) for arcs, p, g in found]
+            heapq.heappush(self.queue, (-float(values[i]), next(self.order), onward, begin + turn, float(starts[i]), without, float(others[turn])))
+
+    def samples(self, lattices: Lattices) -> list[Sample]:
+        bar = -self.queue[0][0] if self.queue else -math.inf
+        return [Sample(lattices.piece[arcs], p, g, -math.expm1(-math.exp(min(700.0, p - bar)))) for arcs, p, g in self.found]
+
+
+def sampled(texts_: list[np.ndarray], lattices: Lattices, k: int, seeds: list[int]) -> list[list[Sample]]:
+    """Up to ``k`` different segmentations of each text, fewer if there are fewer; the same for the same seed.
+
+    A text is given by the roots of its words. All texts draw their next paths together.
+    """
+    searches = [Search(roots, seed) for roots, seed in zip(texts_, seeds, strict=True)]
+    for more in range(k, 0, -1):
+        going = [s for s in searches if s.queue]
+        if not going:
+            break
+        roots, keys = zip(*(s.open(lattices) for s in going), strict=True)
+        arcs, begins = lattices.draw(np.concatenate(roots), np.concatenate(keys))
+        begins = np.append(begins, len(arcs))
+        at = 0
+        for search, free in zip(going, roots, strict=True):
+            first, at = at, at + len(free)
+            search.close(arcs[begins[first] : begins[at]], begins[first:at] - begins[first], lattices, more)
+    return [s.samples(lattices) for s in searches]
+
+
+def segmented(doc_ids: list[int], texts_: list[str], vocabulary: Vocabulary, k: int) -> pa.RecordBatch:
+    """The rows of :func:`sampled_segmentations` for some documents."""
+    split = [words_of(text) for text in texts_]
+    places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    lattices = Lattices(list(places), vocabulary)
+    roots = [lattices.roots[list(map(places.__getitem__, words))] for words in split]
+    seeds = [zlib.crc32(str(doc_id).encode()) for doc_id in doc_ids]
+    rows = []
+    for doc_id, text, samples in zip(doc_ids, texts_, sampled(roots, lattices, k, seeds), strict=True):
+        for i, s in enumerate(samples):
+            ids = vocabulary.ids(s.pieces)
+            rows.append((doc_id, i, ids, s.log_probability, s.inclusion, vocabulary.decode(ids.tolist()) == text))
+    types = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "ids", "log_probability", "inclusion", "restored"])
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2) -> DataFrame:
@@ -244,18 +307,9 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2) -> DataF
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
-        for batch in slices(batches, 200):
-            rows = []
-            split = [words_of(text) for text in batch.column(1).to_pylist()]
-            places = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
-            lattices = Lattices(list(places), vocabulary)
-            for doc_id, text, words in zip(*(c.to_pylist() for c in batch.columns), split, strict=True):
-                roots = lattices.roots[[places[word] for word in words]]
-                for i, s in enumerate(sampled(roots, lattices, k, zlib.crc32(str(doc_id).encode()))):
-                    ids = vocabulary.ids(s.pieces)
-                    rows.append((doc_id, i, ids, s.log_probability, s.inclusion, vocabulary.decode(ids.tolist()) == text))
-            types = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "ids", "log_probability", "inclusion", "restored"])
+        for batch in batches:
+            doc_ids = iter(batch.column(0).to_pylist())
+            for block in blocks(batch.column(1).to_pylist(), BLOCK):
+                yield segmented(list(islice(doc_ids, len(block))), block, vocabulary, k)
 
     return texts(docs).mapInArrow(sample, "doc_id long, sample int, ids array<int>, log_probability double, inclusion double, restored boolean")

@@ -36,8 +36,8 @@ def test_samples_follow_the_law_of_draws_without_replacement(vocabulary):
     total = sum(joint.values())
     chance = {path: p / total for path, p in joint.items()}
     runs, first, second = 6000, Counter(), Counter()
-    for seed in range(runs):
-        one, two = (tuple(s.pieces.tolist()) for s in sampled(lattices.roots, lattices, 2, seed))
+    for samples in sampled([lattices.roots] * runs, lattices, 2, range(runs)):
+        one, two = (tuple(s.pieces.tolist()) for s in samples)
         assert one != two
         first[one] += 1
         second[two] += 1
@@ -54,7 +54,7 @@ def test_runs_of_spaces_are_cut_in_all_ways(vocabulary):
     paths = [((*a, *b), x + y) for a, x in all_paths(SPACE + "a", vocabulary) for b, y in all_paths(SPACE * 4 + "b", vocabulary)]
     total = math.log(sum(math.exp(x) for _, x in paths))
     chance = {path: x - total for path, x in paths}
-    found = {tuple(s.pieces.tolist()): s.log_probability for s in sampled(lattices.roots, lattices, len(paths) + 1, 1)}
+    found = {tuple(s.pieces.tolist()): s.log_probability for s in sampled([lattices.roots], lattices, len(paths) + 1, [1])[0]}
     # Paths of less than about 1e-12 are never drawn.
     assert {path for path, x in chance.items() if x > math.log(1e-10)} <= set(found) <= set(chance)
     assert all(math.isclose(x, chance[path], rel_tol=1e-6) for path, x in found.items())
