@@ -33,6 +33,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Bits that hold a code point.
 CODE = 21
+#: Bits of the hashes by which steps of the prefix tree are found.
+SLOTS = 20
 #: Characters whose words share one graph.
 BLOCK = 1 << 21
 
@@ -65,6 +67,23 @@ class Vocabulary:
         self.steps = np.array(sorted(steps), np.int64)
         self.nodes = np.array([steps[s] for s in self.steps.tolist()], np.int64)
         self.ending = np.array(ending, np.int64)
+        # Where a step stands in ``steps``, by its hash; the few that share a hash are searched for.
+        slots, times = np.unique(self.slot(self.steps), return_counts=True)
+        self.places, self.crowded = np.zeros(1 << SLOTS, np.int32), np.zeros(1 << SLOTS, bool)
+        self.places[self.slot(self.steps)] = np.arange(len(self.steps))
+        self.crowded[slots[times > 1]] = True
+
+    @staticmethod
+    def slot(steps: np.ndarray) -> np.ndarray:
+        return (steps.view(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - SLOTS)
+
+    def place(self, steps: np.ndarray) -> np.ndarray:
+        """Where each step stands in ``steps``, or any place if it is not there."""
+        slots = self.slot(steps)
+        found = self.places[slots]
+        others = np.flatnonzero(self.crowded[slots])
+        found[others] = np.minimum(np.searchsorted(self.steps, steps[others]), len(self.steps) - 1)
+        return found
 
     def spelled(self, number: int) -> list[int]:
         """The byte pieces of a character that is no piece."""
@@ -108,12 +127,13 @@ class Lattices:
         self.end = size = len(codes)
         left = np.repeat(np.cumsum(lengths), lengths) - np.arange(size)
         number = np.empty(size, np.int64)
-        number[np.argsort(left, kind="stable")] = np.arange(size)
+        number[np.argsort(left)] = np.arange(size)
         self.roots = number[np.cumsum(lengths) - lengths]
 
         start, long, piece = self._pieces(codes, left, vocabulary)
         begin = number[start]
-        order = np.argsort(begin, kind="stable")
+        # A node's long pieces come first, as they are the likeliest.
+        order = np.argsort(begin * (long.max(initial=0) + 1) - long)
         begin, start, long, self.piece = begin[order], start[order], long[order], piece[order]
         inside = long < left[start]
         self.to = np.where(inside, number[np.where(inside, start + long, 0)], size)
@@ -139,7 +159,7 @@ class Lattices:
         found = []
         while len(at):
             step = node << CODE | codes[at + long]
-            place = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            place = vocabulary.place(step)
             known = vocabulary.steps[place] == step
             at, node, long = at[known], vocabulary.nodes[place[known]], long + 1
             piece = vocabulary.ending[node]
@@ -163,7 +183,13 @@ class Lattices:
         lengths = np.zeros(len(roots), np.int64)
         while len(at):
             # Just under 1, so that a sum with a large node number is not rounded up to the next node.
-            arc = np.searchsorted(self.bounds, at + (mixed(keys) >> np.uint64(11)) * (2.0**-53 * (1 - 1e-8)), side="right")
+            aim = at + (mixed(keys) >> np.uint64(11)) * (2.0**-53 * (1 - 1e-8))
+            arc = self.first[at]
+            # Long pieces are the likeliest and stand first, so few steps lead to the arc.
+            short = np.flatnonzero(self.bounds[arc] <= aim)
+            while len(short):
+                arc[short] += 1
+                short = short[self.bounds[arc[short]] <= aim[short]]
             steps.append((word, arc))
             lengths[word] += 1
             at = self.to[arc]
