@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursegrid.operators import analyses
 from coursegrid.schema import CHANGES_SCHEMA, LINES_SCHEMA, SCHEDULE_FIELDS
-from coursegrid.streaming import reports
+from coursegrid.streaming import changes, reports
 
 T0 = dt.datetime(2015, 1, 1)
 
@@ -177,3 +177,23 @@ def test_alerts_read_only_touched_records(spark, monkeypatch):
     assert [tuple(r) for r in second.collect()] == [("R1", 4, day[8])]
     assert read == [(3, 3), (1, 3)]
     assert spark.read.parquet(f"{state}/runs/*/sink").count() == 1
+
+
+def test_alerts_over_several_batches(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    state = f"{root}/state"
+    # Made-up changes for the test; each delivery is a batch of its own.
+    sections = spark.createDataFrame(
+        [(f"S{i}", T0, "1", "10") for i in range(5)], "col0 string, extracted_at timestamp, enrolled string, capacity string"
+    ).select("col0", "extracted_at", *[F.col(c) if c in ("enrolled", "capacity") else F.lit("").alias(c) for c in SCHEDULE_FIELDS if c != "col0"])
+    deliveries = [[(1, "S0", 5, "10")], [(2, "S1", 5, "10"), (3, "S2", 5, "4")], [(4, "S0", 3, "12"), (5, "S2", 6, "10")], [(6, "S3", 1, "9")]]
+    for i, delivery in enumerate(deliveries):
+        rows = [
+            {"change_id": n, "col0": col0, "op": "U", "enrolled": enrolled, "changed_at": T0 + dt.timedelta(days=day), "received_at": T0 + dt.timedelta(days=10 + i)}
+            for n, col0, day, enrolled in delivery
+        ]
+        spark.createDataFrame(rows, CHANGES_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/d{i}")
+        alerts = changes.stream_full_section_alerts(spark, sections, f"{root}/landing/*", state)
+    assert {(r.col0, r.change_id) for r in alerts.collect()} == {("S0", 4), ("S1", 2), ("S2", 5)}
+    sink = spark.read.parquet(f"{state}/runs/batch=*/sink").select("col0").collect()
+    assert sorted(r.col0 for r in sink) == ["S0", "S1", "S2"]
