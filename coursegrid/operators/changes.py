@@ -15,6 +15,8 @@ order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,35 +142,35 @@ def record_history(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
     Events: each distinct extraction time of a record and each distinct change, by time, with
     extractions first at equal times and changes by id. An event acts when it is an extraction or
     insert, or an update or delete of an existing record; each acting event starts a version.
-    The ordered scans run through :func:`coursegrid.operators.ordering.scan_by_key`, so a record
-    with an extreme history is spread over many tasks.
+    All rows of a record are brought together once, and repeats are dropped there. A record with an
+    extreme history is spread over many tasks (:func:`coursegrid.operators.ordering.scanned_by_size`).
     """
-    ext = class_sections.groupBy("col0", "extracted_at").agg(
-        F.max(F.struct(*RECORD_FIELDS)).alias("_r")
-    )
-    ext = ext.select("col0", "extracted_at", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
-    events = _events(ext, distinct_changes(changes), extraction_rank=0)
     order = ["t", "kind", "tie"]
-    resets = F.col("op").isin(EXTRACTION, INSERT, DELETE)
-    marked = events.select(
-        "col0", *order, "op",
-        F.when(resets, F.col("op")).alias("_reset_op"),
-        *[F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))).alias(f"_cand_{c}") for c in RECORD_FIELDS],
-    )
-    carried = ordering.scan_by_key(
-        marked, "col0", order,
-        last_before={"_prev_reset": "_reset_op"},
-        last_upto={f"_{c}": f"_cand_{c}" for c in RECORD_FIELDS},
-    )
-    exists_before = F.coalesce(F.col("_prev_reset").isin(EXTRACTION, INSERT), F.lit(False))
-    acts = F.col("op").isin(EXTRACTION, INSERT) | exists_before
-    versions = carried.filter(acts).select("col0", *order, "op", *[f"_{c}" for c in RECORD_FIELDS])
-    numbered = ordering.scan_by_key(
-        versions.withColumns({"_one": F.lit(1), "_t": F.col("t")}), "col0", order,
-        running_sum={"_version": "_one"}, next_after={"_valid_to": "_t"},
-    )
+    extracted = extraction_events(class_sections, 0).withColumn("tie", F.lit(0).cast("bigint"))
+    events = extracted.unionByName(change_events(changes))
+
+    def versions(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        distinct = rows.groupBy("col0", *order).agg(F.max(F.struct("op", *RECORD_FIELDS)).alias("_r"))
+        resets = F.col("_r.op").isin(EXTRACTION, INSERT, DELETE)
+        marked = distinct.select(
+            "col0", *order, F.col("_r.op").alias("op"),
+            F.when(resets, F.col("_r.op")).alias("_reset_op"),
+            *[F.when(resets | F.col(f"_r.{c}").isNotNull(), F.struct(F.col(f"_r.{c}").alias("v"))).alias(f"_cand_{c}") for c in RECORD_FIELDS],
+        )
+        carried = scan(
+            marked, "col0", order,
+            last_before={"_prev_reset": "_reset_op"},
+            last_upto={f"_{c}": f"_cand_{c}" for c in RECORD_FIELDS},
+        )
+        exists_before = F.coalesce(F.col("_prev_reset").isin(EXTRACTION, INSERT), F.lit(False))
+        acting = carried.filter(F.col("op").isin(EXTRACTION, INSERT) | exists_before)
+        return scan(
+            acting.select("col0", *order, "op", *[f"_{c}" for c in RECORD_FIELDS], F.lit(1).alias("_one"), F.col("t").alias("_t")),
+            "col0", order, running_sum={"_version": "_one"}, next_after={"_valid_to": "_t"},
+        )
+
     deleted = F.col("op") == DELETE
-    return numbered.select(
+    return ordering.scanned_by_size(events, "col0", versions).select(
         "col0",
         F.col("_version").cast("int").alias("version"),
         F.col("t").alias("valid_from"),
@@ -208,8 +210,8 @@ def change_bases(class_sections: DataFrame, changes: DataFrame) -> DataFrame:
         "changed_at",
         F.col("enrolled").alias("new_enrolled"),
     )
-    merged = ordering.scan_by_key(
-        ext.unionByName(chg), "col0", ["t", "kind", "tie"], last_before={"_prev": "_base"}
+    merged = ordering.scanned_by_size(
+        ext.unionByName(chg), "col0", lambda rows, scan: scan(rows, "col0", ["t", "kind", "tie"], last_before={"_prev": "_base"})
     )
     return merged.filter(F.col("kind") == 1).select(
         "change_id",
@@ -267,16 +269,15 @@ def alerts_after(base: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(resets, F.col("op")).alias("_reset_op"),
         *[F.when(resets | F.col(c).isNotNull(), F.struct(F.col(c).alias("v"))).alias(f"_cand_{c}") for c in ("enrolled", "capacity")],
     )
-    states = ordering.scan_by_key(
-        marked, "col0", order,
-        last_upto={"_last_reset": "_reset_op", "_e": "_cand_enrolled", "_c": "_cand_capacity"},
-    )
     exists = F.coalesce(F.col("_last_reset").isin(EXTRACTION, INSERT), F.lit(False))
     enrolled, capacity = digits_as_long(F.col("_e.v")), digits_as_long(F.col("_c.v"))
     full = F.coalesce(exists & (capacity > 0) & (enrolled >= capacity), F.lit(False))
-    flagged = ordering.scan_by_key(
-        states.select("col0", *order, full.alias("_full")), "col0", order, last_before={"_was": "_full"}
-    ).withColumn("_was", F.coalesce(F.col("_was"), F.lit(False)))
+
+    def flags(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        states = scan(rows, "col0", order, last_upto={"_last_reset": "_reset_op", "_e": "_cand_enrolled", "_c": "_cand_capacity"})
+        return scan(states.select("col0", *order, full.alias("_full")), "col0", order, last_before={"_was": "_full"})
+
+    flagged = ordering.scanned_by_size(marked, "col0", flags).withColumn("_was", F.coalesce(F.col("_was"), F.lit(False)))
     alerts = flagged.filter((F.col("kind") == 1) & F.col("_full") & ~F.col("_was"))
     first = alerts.groupBy("col0").agg(F.min(F.struct("t", "tie")).alias("_a"))
     return first.select("col0", F.col("_a.tie").alias("change_id"), F.col("_a.t").alias("changed_at"))

@@ -9,6 +9,8 @@ folder so that the counts and the rows refer to the same materialized order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from coursegrid import storage
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
+#: A key with more rows than this is spread over several tasks; the rows of any other are sorted in one.
+LARGE_KEY = 200_000
+
 
 def positions_within_groups(df: DataFrame, group: str, key: str, pos: str = "pos") -> DataFrame:
     """Adds ``pos``: the 1-based place of each row within its ``group`` in ascending ``key``
@@ -106,3 +111,42 @@ def scan_by_key(
     result = joined.withColumns(final)
     drop = ["_part", *[f"_l_{k}" for k in local], *[f"_c_{k}" for k in local]]
     return result.drop(*drop)
+
+
+def scan_within_keys(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    last_before: dict[str, str] | None = None,
+    last_upto: dict[str, str] | None = None,
+    running_sum: dict[str, str] | None = None,
+    next_after: dict[str, str] | None = None,
+) -> DataFrame:
+    """What :func:`scan_by_key` adds, for keys whose rows one task can sort.
+
+    Rows that are already gathered by ``key`` are not moved again.
+    """
+    ordered = Window.partitionBy(key).orderBy(*order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    added = {out: F.last(c, ignorenulls=True).over(before) for out, c in (last_before or {}).items()}
+    added |= {out: F.last(c, ignorenulls=True).over(upto) for out, c in (last_upto or {}).items()}
+    added |= {out: F.coalesce(F.sum(c).over(upto), F.lit(0)) for out, c in (running_sum or {}).items()}
+    added |= {out: F.last(c, ignorenulls=True).over(after) for out, c in (next_after or {}).items()}
+    return df.withColumns(added)
+
+
+def scanned_by_size(df: DataFrame, key: str, steps: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]) -> DataFrame:
+    """``steps(rows, scan)`` over all rows, where ``scan`` suits the number of rows that a key has.
+
+    Rows are gathered by ``key`` once, and all steps that group or scan by it work in place. Only keys with
+    more than LARGE_KEY rows go through :func:`scan_by_key`, which moves rows at each scan. Every step
+    has to treat each key by itself.
+    """
+    counts = df.groupBy(key).count().filter(F.col("count") > LARGE_KEY)
+    large = [row[0] for row in counts.select(key).collect()]
+    if not large:
+        return steps(df.repartition(key), scan_within_keys)
+    is_large = F.coalesce(F.col(key).isin([k for k in large if k is not None]), F.lit(None in large))
+    return steps(df.filter(~is_large).repartition(key), scan_within_keys).unionByName(steps(df.filter(is_large), scan_by_key))

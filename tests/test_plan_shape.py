@@ -2,6 +2,7 @@
 
 import pytest
 
+from coursegrid.plans import records, rooms
 from coursegrid.plans import schedule_reports as reports
 
 CHANGES = [
@@ -24,3 +25,12 @@ def test_change_plan_shape(spark, sf_small, query):
     assert plan.count("Exchange hashpartitioning") <= 2
     # The scan reads only the columns the analysis needs.
     assert "extracted_at" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+def test_history_moves_each_version_once(spark, sf_small):
+    assert _plan(records.section_history(spark, sf_small)).count("Exchange") == 1
+
+
+def test_double_booked_pairs_are_not_shuffled(spark, sf_small):
+    plan = _plan(rooms.room_double_bookings(spark, sf_small))
+    assert "Join" in plan and "Exchange" not in plan[: plan.index("Join")]
