@@ -103,6 +103,17 @@ def record_state(events: DataFrame) -> DataFrame:
     return events.groupBy("col0").agg(*aggs)
 
 
+def extracted_state(latest: DataFrame) -> DataFrame:
+    """The summary that :func:`record_state` gives for records with one event each."""
+    order = ["t", "kind", "tie"]
+    return latest.select(
+        "col0",
+        F.struct(*order, F.col("op").alias("v")).alias("_reset"),
+        F.struct(*order).alias("_last"),
+        *[F.struct(*order, F.col(c).alias("v")).alias(f"_{c}") for c in RECORD_FIELDS],
+    )
+
+
 def merge_states(states: DataFrame) -> DataFrame:
     """Merges several summaries of the same records into one per record."""
     return states.groupBy("col0").agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])

@@ -1,9 +1,11 @@
 """Plan shape of the five change reports: built-in expressions only, two shuffles at most."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from coursegrid.plans import records, rooms
+from coursegrid.operators import changes, rooms
 from coursegrid.plans import schedule_reports as reports
+from coursegrid.schema import CHANGES_SCHEMA
 
 CHANGES = [
     reports.seat_utilization_change,
@@ -27,10 +29,16 @@ def test_change_plan_shape(spark, sf_small, query):
     assert "extracted_at" not in plan.split("ReadSchema:")[-1].split("\n")[0]
 
 
-def test_history_moves_each_version_once(spark, sf_small):
-    assert _plan(records.section_history(spark, sf_small)).count("Exchange") == 1
+def _sections(spark):
+    return spark.createDataFrame([], CHANGES_SCHEMA).withColumnRenamed("changed_at", "extracted_at")
 
 
-def test_double_booked_pairs_are_not_shuffled(spark, sf_small):
-    plan = _plan(rooms.room_double_bookings(spark, sf_small))
+def test_history_moves_each_version_once(spark):
+    history = changes.record_history(_sections(spark), spark.createDataFrame([], CHANGES_SCHEMA))
+    assert _plan(history).count("Exchange") == 1
+
+
+def test_double_booked_pairs_are_not_shuffled(spark):
+    meetings = _sections(spark).select("col0", "term", "location", "days", F.lit(540).alias("start_min"), F.lit(590).alias("end_min"))
+    plan = _plan(rooms.double_bookings(meetings))
     assert "Join" in plan and "Exchange" not in plan[: plan.index("Join")]

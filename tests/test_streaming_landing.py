@@ -197,3 +197,18 @@ def test_alerts_over_several_batches(spark):
     assert {(r.col0, r.change_id) for r in alerts.collect()} == {("S0", 4), ("S1", 2), ("S2", 5)}
     sink = spark.read.parquet(f"{state}/runs/batch=*/sink").select("col0").collect()
     assert sorted(r.col0 for r in sink) == ["S0", "S1", "S2"]
+
+
+def test_stored_extractions_keep_each_field_once(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up records for the test: one extracted twice, one changed later, one left alone.
+    rows = [("S1", T0, "1"), ("S1", T0 + dt.timedelta(days=1), "2"), ("S2", T0, "3"), ("S3", T0, "4")]
+    sections = spark.createDataFrame(rows, "col0 string, extracted_at timestamp, enrolled string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in SCHEDULE_FIELDS if c not in ("col0", "enrolled")]
+    )
+    change = {"change_id": 1, "col0": "S2", "op": "U", "enrolled": "9", "changed_at": T0 + dt.timedelta(days=2), "received_at": T0}
+    spark.createDataFrame([change], CHANGES_SCHEMA).write.parquet(f"{root}/landing/d0")
+    table = changes.stream_section_changes_upsert(spark, sections, f"{root}/landing/*", f"{root}/state")
+    assert {(r.col0, r.enrolled) for r in table.collect()} == {("S1", "2"), ("S2", "9"), ("S3", "4")}
+    stored = spark.read.parquet(f"{root}/state/latest")
+    assert sorted(stored.columns) == sorted(["t", "kind", "tie", "op", *SCHEDULE_FIELDS])
