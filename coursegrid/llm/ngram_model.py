@@ -8,6 +8,9 @@ sequence is stored as Elias and Fano proposed: low bits as they are, and for the
 where each value starts. A pair lies where its own hash puts it, not below its first word, so what
 follows a frequent word is spread over the whole trie.
 
+How often n-grams occur is counted in sorted blocks, which tasks pack before they pass them on, so far
+fewer bytes are shuffled than with one row for each n-gram.
+
 The trie is cut by hash range into shards, which tasks write to the cluster's shared folder and map
 into memory to read, so it takes no memory of its own however large the corpus is. That folder has
 to be mounted on every machine.
@@ -25,18 +28,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegrid.llm.hashing import BASE, blocks, mixed, words_of_all
-from coursegrid.llm.tables import slices, stored, texts
+from coursegrid.llm.tables import slices, texts
 from coursegrid.storage import new_run_folder
 
 END = mixed(np.array([0x5E9D], np.uint64))[0]
 ADDED = 0.1
 DISCOUNT = 0.75
-#: log10 of a share is stored in steps of 1/LEVELS, down to -65535/LEVELS, which is below -16.
+#: log10 of a share is rounded to steps of 1/LEVELS, so that scores stay comparable with earlier ones.
 LEVELS = 4000
+#: N-grams in a shard, about; there is one for every CHARACTERS of text or fewer.
 SHARD_ROWS = 4_000_000
+CHARACTERS = 8
+#: Shards of the level of pairs are named with this before their number.
+PAIRS = "pairs-"
 TOKENS_AT_ONCE = 2_000_000
 #: Characters looked up together; each lookup visits most shards.
 SCORED_AT_ONCE = 1 << 20
+BLOCKS = "shard long, pair boolean, n_contexts long, n_rows long, contexts binary, sizes binary, next binary, n binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -61,7 +69,7 @@ class Rising:
         first = int(values[0]) >> bits if len(values) else 0
         high = (values >> np.uint64(bits)) - np.uint64(first)
         size = int(high[-1]) + 2 if len(values) else 1
-        low = (values & np.uint64((1 << bits) - 1)).astype(np.uint16 if bits <= 16 else np.uint32 if bits <= 32 else np.uint64)
+        low = (values & np.uint64((1 << bits) - 1)).astype(np.uint8 if bits <= 8 else np.uint16 if bits <= 16 else np.uint32 if bits <= 32 else np.uint64)
         np.save(f"{folder}/{name}-low.npy", low)
         np.save(f"{folder}/{name}-starts.npy", np.searchsorted(high, np.arange(size, dtype=np.uint64)))
         np.save(f"{folder}/{name}-shape.npy", np.array([bits, first], np.uint64))
@@ -86,15 +94,48 @@ def successor(keys: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.n
     low, high, limit = begin.astype(np.int64), end.astype(np.int64), len(keys) - 1
     if limit < 0:
         return np.full(len(wanted), -1)
-    while (open_ := low < high).any():
-        middle = (low + high) >> 1
-        less = open_ & (keys[np.minimum(middle, limit)] < wanted)
-        low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) >> 1
+        less = keys[middle] < wanted[left]
+        low[left[less]], high[left[~less]] = middle[less] + 1, middle[~less]
+        left = left[low[left] < high[left]]
     return np.where((low < end) & (keys[np.minimum(low, limit)] == wanted), low, -1)
 
 
-def quantized(shares: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-LEVELS * np.log10(np.maximum(shares, 1e-30))), 0, 65535).astype(np.uint16)
+class Counts:
+    """Counts of a byte each; the few larger ones lie apart, by place."""
+
+    def __init__(self, folder: str, name: str):
+        self.small, self.places, self.large = (mapped(f"{folder}/{name}-{part}.npy") for part in ("small", "places", "large"))
+
+    @staticmethod
+    def write(folder: str, name: str, values: np.ndarray) -> None:
+        places = np.flatnonzero(values > 254)
+        np.save(f"{folder}/{name}-small.npy", np.minimum(values, 255).astype(np.uint8))
+        np.save(f"{folder}/{name}-places.npy", places)
+        np.save(f"{folder}/{name}-large.npy", values[places])
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        found = self.small[at].astype(np.int64)
+        large = found == 255
+        found[large] = self.large[np.searchsorted(self.places, at[large])]
+        return found
+
+
+def rounded(shares: np.ndarray) -> np.ndarray:
+    return 10 ** (np.round(-LEVELS * np.log10(shares)) / -LEVELS)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, all first bytes before all second ones, which leaves long runs of zeros."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type, size: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    values = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(values.reshape(width, size).T).view(kind).ravel()
 
 
 def token_runs(texts_: list[str | None], size: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -119,81 +160,114 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mixed(tokens[:-1] * np.uint64(BASE) + mixed(tokens[1:]))
 
 
-def counted_ngrams(docs: DataFrame) -> DataFrame:
-    """How often each word follows each context in a text: pair (if the context is one), context, next, n.
-
-    Every word is followed by another or an end, so a word's count is the sum over its successors.
+def counted(contexts: np.ndarray, following: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different contexts and next words, sorted, and how often each two occur; ``times`` are counts so far."""
+    order = np.argsort(contexts)
+    contexts = contexts[order]
+    begin = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+    rank = np.repeat(np.arange(len(begin), dtype=np.uint64), np.diff(begin, append=len(contexts)))
+    keys = rank << np.uint64(32) | following[order]
+    if times is None:
+        keys.sort()
+    else:
+        again = np.argsort(keys)
+        keys, times = keys[again], times[order[again]]
+    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    n = np.diff(at, append=len(keys)) if times is None else np.add.reduceat(times, at) if len(at) else times
+    keys = keys[at]
+    return contexts[begin][keys >> np.uint64(32)], keys.astype(np.uint32), n
+
+
+def dropped_bits(bits: int) -> int:
+    """The low bits of a pair's hash that are not needed to tell the pairs of a shard apart."""
+    return max(0, 36 - SHARD_ROWS.bit_length() - bits)
+
+
+def counted_ngrams(docs: DataFrame, bits: int) -> DataFrame:
+    """How often each word follows each context in a text, as packed blocks for each shard and level.
+
+    Contexts and next words are sorted and stored as differences. A block counts what one task read, so
+    a shard has several. Every word is followed by another or an end, so a word's count is the sum over
+    its successors.
     """
 
+    def blocks_of(pair: bool, contexts: np.ndarray, following: np.ndarray) -> Iterator[pa.RecordBatch]:
+        contexts, following, n = counted(contexts, following)
+        width = 64 - bits - (dropped_bits(bits) if pair else 0)
+        shards = contexts >> np.uint64(width) if bits else np.zeros(len(contexts), np.uint64)
+        edges = [*np.flatnonzero(np.diff(shards, prepend=~shards[:1])).tolist(), len(shards)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            mine = contexts[a:b]
+            begin = np.flatnonzero(np.diff(mine, prepend=~mine[:1]))
+            sizes = np.diff(begin, append=b - a).astype(np.uint32)
+            columns = np.diff(mine[begin], prepend=np.uint64(0)), sizes, np.diff(following[a:b], prepend=np.uint32(0)), n[a:b].astype(np.uint32)
+            row = {"shard": int(shards[a]), "pair": pair, "n_contexts": len(begin), "n_rows": b - a}
+            yield pa.RecordBatch.from_pylist([row | dict(zip(("contexts", "sizes", "next", "n"), map(packed, columns), strict=True))])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
 
         def summed() -> Iterator[pa.RecordBatch]:
             for pair, parts in held.items():
                 if parts:
-                    contexts, following = (np.concatenate(c) for c in zip(*parts, strict=True))
-                    _, at, n = np.unique(mixed(contexts + following * np.uint64(BASE)), return_index=True, return_counts=True)
-                    columns = np.full(len(at), pair), contexts[at].view(np.int64), following[at].astype(np.uint32).view(np.int32), n.astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "next", "n"])
+                    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
                     parts.clear()
+                    yield from blocks_of(pair, *columns)
 
         size = 0
         for batch in slices(batches):
             for tokens, sizes in token_runs(batch.column(0).to_pylist()):
                 inside = np.ones(len(tokens), bool)
                 inside[np.cumsum(sizes) - 1] = False
-                following, both = tokens >> np.uint64(32), inside[:-2] & inside[1:-1]
+                following, both = (tokens >> np.uint64(32)).astype(np.uint32), inside[:-2] & inside[1:-1]
                 held[False].append((tokens[:-1][inside[:-1]], following[1:][inside[:-1]]))
-                held[True].append((pair_hashes(tokens)[:-1][both], following[2:][both]))
+                held[True].append((pair_hashes(tokens)[:-1][both] >> np.uint64(dropped_bits(bits)), following[2:][both]))
                 size += len(tokens)
             if size > TOKENS_AT_ONCE:
                 yield from summed()
                 size = 0
         yield from summed()
 
-    counts = docs.select("text").mapInArrow(count, "pair boolean, context long, next int, n long")
-    return counts.groupBy("pair", "context", "next").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, BLOCKS)
 
 
-def write_shard(folder: str, contexts: np.ndarray, following: np.ndarray, times: np.ndarray) -> None:
-    """Both levels of the trie for one range of hashes; the rows are sorted by context and next word."""
+def write_shard(folder: str, contexts: np.ndarray, following: np.ndarray, times: np.ndarray, low_bits: int = 48) -> None:
+    """Contexts and their successors for one range of hashes; the rows are sorted by context and next word."""
     os.makedirs(folder)
     begin = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
-    sizes = np.diff(begin, append=len(contexts))
-    counts = np.add.reduceat(times, begin)
-    Rising.write(folder, "contexts", contexts[begin], 48)
-    Rising.write(folder, "pointers", np.append(begin, len(contexts)).astype(np.uint64), 16)
-    np.save(f"{folder}/counts.npy", counts)
-    np.save(f"{folder}/rest.npy", quantized(DISCOUNT * sizes / counts))
+    Rising.write(folder, "contexts", contexts[begin], low_bits)
+    Rising.write(folder, "pointers", np.append(begin, len(contexts)).astype(np.uint64), 8)
+    Counts.write(folder, "counts", np.add.reduceat(times, begin))
+    Counts.write(folder, "times", times)
     np.save(f"{folder}/successors.npy", following)
-    np.save(f"{folder}/shares.npy", quantized((times - DISCOUNT) / np.repeat(counts, sizes)))
 
 
 def written_trie(ngrams: DataFrame, folder: str, bits: int) -> tuple[int, int]:
-    """Writes the trie in 2^``bits`` shards, each by one task; an attempt's files appear by one rename.
+    """Writes the trie in 2^``bits`` shards a level, each by one task; an attempt's files appear by one rename.
 
     Returns the number of tokens and of different words.
     """
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.concatenate(c) for c in zip(*([x.to_numpy(zero_copy_only=False) for x in b.columns] for b in batches), strict=True)]
-        total = words = 0
-        for shard in np.unique(columns[0]) if columns else []:
-            mine = columns[0] == shard
-            pair, context, following, n = (c[mine] for c in columns[1:])
-            context, following = context.view(np.uint64), following.view(np.uint32)
-            total += int(n[~pair.astype(bool)].sum())
-            words += len(np.unique(context[~pair.astype(bool)]))
-            order = np.lexsort((following, context))
-            attempt = f"{folder}/attempt-{os.urandom(8).hex()}"
-            write_shard(attempt, context[order], following[order], n[order])
-            if not os.path.exists(f"{folder}/{shard}"):
-                os.rename(attempt, f"{folder}/{shard}")
-        yield pa.RecordBatch.from_pydict({"total": pa.array([total], pa.int64()), "words": pa.array([words], pa.int64())})
-
-    shard = F.shiftrightunsigned("context", 64 - bits) if bits else F.lit(0).cast("long")
-    rows = ngrams.select(shard.alias("shard"), "pair", "context", "next", "n").repartition(1 << bits, "shard")
-    return tuple(rows.mapInArrow(write, "total long, words long").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
+    def write(blocks_: pa.Table) -> pa.Table:
+        parts = []
+        for block in blocks_.to_batches():
+            for row in block.to_pylist():
+                sizes = unpacked(row["sizes"], np.uint32, row["n_contexts"])
+                contexts = np.cumsum(unpacked(row["contexts"], np.uint64, row["n_contexts"]), dtype=np.uint64)
+                following = np.cumsum(unpacked(row["next"], np.uint32, row["n_rows"]), dtype=np.uint32)
+                parts.append((np.repeat(contexts, sizes), following, unpacked(row["n"], np.uint32, row["n_rows"]).astype(np.int64)))
+        contexts, following, n = counted(*(np.concatenate(c) for c in zip(*parts, strict=True)))
+        pair, shard = row["pair"], row["shard"]
+        attempt = f"{folder}/attempt-{os.urandom(8).hex()}"
+        write_shard(attempt, contexts, following, n, 32 if pair else 48)
+        final = f"{folder}/{PAIRS if pair else ''}{shard}"
+        if not os.path.exists(final):
+            os.rename(attempt, final)
+        words = np.count_nonzero(np.diff(contexts)) + 1
+        return pa.table({"total": pa.array([0 if pair else int(n.sum())], pa.int64()), "words": pa.array([0 if pair else words], pa.int64())})
+
+    written = ngrams.repartition(2 << bits, "shard", "pair").groupBy("shard", "pair").applyInArrow(write, "total long, words long")
+    return tuple(written.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
 
 
 class Shard:
@@ -201,9 +275,8 @@ class Shard:
 
     def __init__(self, folder: str):
         self.contexts, self.pointers = Rising(folder, "contexts"), Rising(folder, "pointers")
-        self.counts, self.rest, self.successors, self.shares = (
-            mapped(f"{folder}/{name}.npy") for name in ("counts", "rest", "successors", "shares")
-        )
+        self.counts, self.times = Counts(folder, "counts"), Counts(folder, "times")
+        self.successors = mapped(f"{folder}/successors.npy")
 
 
 class Trie:
@@ -211,15 +284,15 @@ class Trie:
 
     def __init__(self, folder: str, bits: int, total: int, words: int):
         self.folder, self.bits, self.total, self.words = folder, bits, total, words
-        self.shards: dict[int, Shard | None] = {}
+        self.shards: dict[str, Shard | None] = {}
 
-    def shard(self, number: int) -> Shard | None:
-        if number not in self.shards:
-            folder = f"{self.folder}/{number}"
-            self.shards[number] = Shard(folder) if os.path.exists(folder) else None
-        return self.shards[number]
+    def shard(self, name: str) -> Shard | None:
+        if name not in self.shards:
+            folder = f"{self.folder}/{name}"
+            self.shards[name] = Shard(folder) if os.path.exists(folder) else None
+        return self.shards[name]
 
-    def look_up(self, contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, contexts: np.ndarray, following: np.ndarray, level: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each context's count, the share of the token after it among its successors, and what those leave over."""
         counts, shares, rest = np.zeros(len(contexts), np.int64), np.zeros(len(contexts)), np.ones(len(contexts))
         following = following >> np.uint64(32)
@@ -227,15 +300,18 @@ class Trie:
         numbers = (contexts[order] >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(contexts), np.int64)
         edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(contexts)]
         for a, b in zip(edges, edges[1:], strict=False):
-            shard = self.shard(int(numbers[a])) if a < b else None
+            shard = self.shard(f"{level}{numbers[a]}") if a < b else None
             if shard is None:
                 continue
-            place = shard.contexts.find(contexts[order[a:b]])
+            wanted = contexts[order[a:b]] >> np.uint64(dropped_bits(self.bits) if level else 0)
+            place = shard.contexts.find(wanted)
             at, place = order[a:b][place >= 0], place[place >= 0]
+            begin, end = shard.pointers[place], shard.pointers[place + 1]
             counts[at] = shard.counts[place]
-            rest[at] = 10 ** (shard.rest[place] / -LEVELS)
-            found = successor(shard.successors, shard.pointers[place], shard.pointers[place + 1], following[at])
-            shares[at[found >= 0]] = 10 ** (shard.shares[found[found >= 0]] / -LEVELS)
+            rest[at] = rounded(DISCOUNT * (end - begin) / counts[at])
+            found = successor(shard.successors, begin, end, following[at])
+            at, found = at[found >= 0], found[found >= 0]
+            shares[at] = rounded((shard.times[found] - DISCOUNT) / counts[at])
         return counts, shares, rest
 
     def score(self, tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -244,7 +320,7 @@ class Trie:
         base = (counts + ADDED) / (self.total + ADDED * (self.words + 1))
         model = shares[:-1] + rest[:-1] * base[1:]
         # The ends of two texts in a row are no known pair, so a first word is judged by the end before it.
-        _, shares, rest = self.look_up(pair_hashes(tokens)[:-1], tokens[2:])
+        _, shares, rest = self.look_up(pair_hashes(tokens)[:-1], tokens[2:], PAIRS)
         model[1:] = shares + rest * model[1:]
         starts = np.cumsum(sizes) - sizes
         values = np.stack([counts > 0, np.log10(base), np.log10(np.append(1.0, model))])
@@ -263,14 +339,15 @@ def text_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
     """
     spark = docs.sparkSession
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
-    ngrams = stored(counted_ngrams(texts(docs).where(fold != 0)), "ngrams")
-    bits = max(0, (ngrams.count() // SHARD_ROWS).bit_length())
+    learned = texts(docs).where(fold != 0)
+    characters = learned.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    bits = (characters // CHARACTERS // SHARD_ROWS).bit_length()
     folder = new_run_folder(spark, "ngram-trie")
     scheme, _, path = folder.rpartition(":")
     if scheme not in ("", "file"):
         raise ValueError(f"the trie is mapped into memory, which {folder} does not allow; name a mounted folder in spark.checkpoint.dir")
     path = "/" + path.lstrip("/")
-    total, words = written_trie(ngrams, path, bits)
+    total, words = written_trie(counted_ngrams(learned, bits), path, bits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(path, bits, total, words)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from coursegrid.llm import ngram_model
-from coursegrid.llm.ngram_model import Rising, Trie, text_scores, write_shard
+from coursegrid.llm.ngram_model import Rising, Trie, counted_ngrams, text_scores, write_shard
 from tests.llm.rows import SCHEMA, docs
 
 
@@ -74,5 +74,14 @@ def test_shares_after_a_very_frequent_word_add_up_to_one(tmp_path):
     assert isclose(shares.sum() + rest[0], 1, rel_tol=1e-3)
 
 
+def test_ngrams_are_passed_on_in_few_small_blocks(spark):
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(500)) for _ in range(100)]
+    blocks = counted_ngrams(docs(spark, texts).coalesce(1), 2).collect()
+    assert len(blocks) == 8
+    packed = sum(len(b[name]) for b in blocks for name in ("contexts", "sizes", "next", "n"))
+    assert packed < 12 * sum(b.n_rows for b in blocks)
+
+
 def test_empty_table(spark):
     assert text_scores(spark.createDataFrame([], SCHEMA)).count() == 0
