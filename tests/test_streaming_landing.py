@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursegrid.operators import analyses
 from coursegrid.schema import CHANGES_SCHEMA, LINES_SCHEMA, SCHEDULE_FIELDS
-from coursegrid.streaming import changes, reports
+from coursegrid.streaming import changes, landing, reports
 
 T0 = dt.datetime(2015, 1, 1)
 
@@ -212,3 +212,19 @@ def test_stored_extractions_keep_each_field_once(spark):
     assert {(r.col0, r.enrolled) for r in table.collect()} == {("S1", "2"), ("S2", "9"), ("S3", "4")}
     stored = spark.read.parquet(f"{root}/state/latest")
     assert sorted(stored.columns) == sorted(["t", "kind", "tie", "op", *SCHEDULE_FIELDS])
+
+
+def test_several_outputs_of_a_batch_share_the_chosen_lines(spark, tmp_path):
+    # Made-up lines for the test.
+    lines = spark.sql("SELECT 'a.csv' AS file_name, id AS line_no, 'x' AS line, timestamp_seconds(id) AS landed_at FROM range(3)")
+    lines.write.parquet(str(tmp_path / "in"))
+    plans = []
+
+    def output(parsed):
+        plans.append(parsed._jdf.queryExecution().withCachedData().toString())
+        return parsed.select("line_no")
+
+    landing.run_landing_stream(spark, str(tmp_path / "in"), str(tmp_path / "state"), {"one": output, "two": output})
+    assert len(plans) == 2
+    assert all("InMemoryRelation" in p and "Aggregate" not in p.split("InMemoryRelation")[0] for p in plans)
+    assert landing.committed(spark, str(tmp_path / "state"), "two").count() == 3
