@@ -157,3 +157,29 @@ def test_only_sections_in_the_way_of_others_move(spark):
     room_list = spark.createDataFrame([(1, "B 1", 20), (2, "B 2", 40), (3, "B 2", 10), (4, "B 3", None)], "room_id long, location string, seats int")
     moves = {m.col0: m.room_id for m in reassign_double_bookings(sections, room_list).collect()}
     assert moves in ({"R1": 2, "R5": None}, {"R1": None, "R5": 2})
+
+
+def test_full_rooms_are_not_tried_again_for_the_same_times():
+    import numpy as np
+    import pandas as pd
+
+    from coursegrid.operators.rooms import _DAY, _placing
+
+    class Seen(str):
+        """A room that counts how often its bookings are looked up."""
+
+        looked_up = 0
+        __eq__ = str.__eq__
+
+        def __hash__(self):
+            Seen.looked_up += 1
+            return str.__hash__(self)
+
+    room_list = [(10 + i // 25, i, Seen(f"A {i}")) for i in range(50)]
+    times = [np.array([start * (_DAY + 1) + 60], np.int64) for start in (540, 570)]
+    movers = [(f"R{i:04d}", "Fall 2014", "B 1", 11 if i < 1000 else 10, True, times[i % 2]) for i in range(2000)]
+    columns = ["col0", "term", "location", "need", "moves", "meetings"]
+    placed = pd.concat(_placing(room_list)(iter([pd.DataFrame(movers, columns=columns)])))
+    assert placed["room_id"].dropna().tolist() == [*range(25, 50), *range(25)]
+    assert placed["col0"][placed["room_id"].notna()].tolist() == [f"R{i:04d}" for i in [*range(25), *range(1000, 1025)]]
+    assert Seen.looked_up <= 4 * len(room_list)
