@@ -71,3 +71,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = d.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("src").alias("node"), "component", "size")
+
+
+def connected_groups(members: DataFrame) -> DataFrame:
+    """``[node, component, size]`` for every node of groups that are connected where they share a node.
+
+    ``members`` has a row ``[node, head]`` for each group of a node; the head is the group's smallest node.
+    Only heads that share a node are linked to each other, so the graph that is contracted round by round
+    grows with the groups, and the nodes are read only before and after it.
+    """
+    storage.ensure_checkpoint_dir(members.sparkSession)
+    nodes = members.groupBy("node").agg(F.collect_set("head").alias("heads")).select("node", F.array_min("heads").alias("head"), "heads").checkpoint()
+    shared = nodes.where(F.size("heads") > 1).select(F.explode("heads").alias("src"), F.col("head").alias("dst"))
+    found = connected_components(shared).select(F.col("node").alias("head"), "component")
+    labels = nodes.select("node", "head").join(found, "head", "left").select("node", F.coalesce("component", "head").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

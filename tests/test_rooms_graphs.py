@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from coursegrid.operators import graph
 from coursegrid.plans import analytics, rooms
 from coursegrid.plans import rooms_sql as sql
+from coursegrid.schema import SCHEDULE_FIELDS
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -67,6 +69,23 @@ def test_room_conflict_components(spark, request, which):
     assert got == want
 
 
+def test_only_runs_that_share_a_record_are_linked(spark, monkeypatch, tmp_path):
+    # Made-up records for the test: a chain of overlapping meetings in each of three rooms, two of which share R9.
+    slots = [f"{h}:{m:02d}AM - {h + 1}:{m + 10:02d}AM" for h in range(7, 10) for m in (0, 20, 40)]
+    rows = [(f"R{i + 20 * room}", f"North {room}", "MW", slot) for room in range(3) for i, slot in enumerate(slots)]
+    rows += [("R9", "North 0", "M", slots[0]), ("R9", "North 1", "W", slots[-1]), ("R99", "North 2", "F", slots[0]), ("R99", "North 2", "F", slots[1])]
+    sections = spark.createDataFrame(rows, "col0 string, location string, days string, time_slot string")
+    others = [F.lit("Fall 2014" if c == "term" else "1").alias(c) for c in SCHEDULE_FIELDS if c not in sections.columns]
+    sections.select("*", *others, F.current_timestamp().alias("extracted_at")).write.parquet(str(tmp_path / "class_sections.parquet"))
+    linked, components = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: linked.append(edges.count()) or components(edges))
+    got = {r.col0: (r.component, r.size) for r in rooms.room_conflict_components(spark, str(tmp_path)).collect()}
+    chains = [[f"R{i + 20 * room}" for i in range(len(slots))] for room in range(3)]
+    both = [*chains[0], *chains[1], "R9"]
+    assert got == {r: (min(both), len(both)) for r in both} | {r: (min(chains[2]), len(chains[2])) for r in chains[2]}
+    assert linked[0] <= 4
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_cross_listing_clusters(spark, request, which):
     tables_dir = request.getfixturevalue(which)
