@@ -228,3 +228,15 @@ def test_several_outputs_of_a_batch_share_the_chosen_lines(spark, tmp_path):
     assert len(plans) == 2
     assert all("InMemoryRelation" in p and "Aggregate" not in p.split("InMemoryRelation")[0] for p in plans)
     assert landing.committed(spark, str(tmp_path / "state"), "two").count() == 3
+
+
+def test_only_repeated_lines_are_shuffled(spark, tmp_path):
+    from coursegrid.sources.lines import first_deliveries
+
+    # Made-up lines for the test: b.csv lands twice, changed the second time.
+    rows = [("a.csv", 1, "x", T0), ("c.csv", 1, "y", T0), ("b.csv", 1, "old", T0), ("b.csv", 1, "new", T0 + dt.timedelta(days=1)), ("b.csv", 2, "z", T0)]
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    first = first_deliveries(spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted(r.line for r in first.collect()) == ["old", "x", "y", "z"]
+    once = first._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in once and "Aggregate" not in once
