@@ -240,3 +240,13 @@ def test_only_repeated_lines_are_shuffled(spark, tmp_path):
     assert sorted(r.line for r in first.collect()) == ["old", "x", "y", "z"]
     once = first._jdf.queryExecution().optimizedPlan().children().head().toString()
     assert "LeftAnti" in once and "Aggregate" not in once
+
+
+def test_a_batch_counts_copies_once_and_lists_each_line_once(spark, tmp_path):
+    # Made-up lines for the test: the same file lands twice in one batch.
+    for name, day in (("d1", 0), ("d2", 9)):
+        _land(spark, tmp_path / "in", "a.csv", FILE_A, T0 + dt.timedelta(days=day), name)
+    meetings = reports.stream_weekday_meetings(spark, f"{tmp_path}/in/*", str(tmp_path / "state"))
+    assert {r.weekday: r.meetings for r in meetings.collect()} == {"Monday": 1, "Tuesday": 1, "Wednesday": 1, "Thursday": 1, "Friday": 1}
+    listed = landing.committed(spark, str(tmp_path / "state"), "lines").collect()
+    assert sorted((r.file_name, r.line_no, r["_n"]) for r in listed) == [("a.csv", 1, 2), ("a.csv", 2, 2)]
